@@ -100,14 +100,42 @@ LISTING_MARKER = Present("ready", "table", "class", "table")
 PAGE_KEEP = ("page_id", "url", "attempt", "fetched_at")
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (planning only, nothing runs)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a small page set over every core before the Python pass.
+
+    A large input already arrives in at least one scan split per core, so it is
+    left as it is (no shuffle of raw pages). A small one -- fewer bytes than
+    one split per core -- may sit in a single split; parsing is far costlier
+    per byte than moving it, so it is repartitioned round-robin to use all cores.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB")
+    split_bytes = int(split) if split.isdigit() else 128 * 1024 * 1024
+    est = estimated_bytes(df)
+    if est is not None and est >= cores * split_bytes:
+        return df
+    return df.repartition(cores * 2)
+
+
 def scan_pages(pages: DataFrame, extracts: Sequence, keep: Sequence[str] = PAGE_KEEP,
-               html_column: str = "html") -> DataFrame:
+               html_column: str = "html", spread: bool = True) -> DataFrame:
     """Parse every page once and add one column per extract; ``html`` is dropped."""
     keep = [k for k in keep if k in pages.columns and k != html_column]
     names = [e.name for e in extracts]
     if len(set(names)) != len(names) or set(names) & set(keep):
         raise ValueError(f"extract names must be unique and differ from kept columns: {names}")
     src = pages.select(*keep, html_column)
+    if spread:
+        src = spread_small_input(src)
     schema = T.StructType([src.schema[k] for k in keep]
                           + [T.StructField(e.name, e.spark_type()) for e in extracts])
     specs = [e.spec() for e in extracts]

@@ -203,7 +203,7 @@ def project_transactions(exploded: DataFrame, keys: Sequence[str] = ("page_id",)
     keys = [k for k in keys if k not in ("txn_pos", "url")]
     return exploded.select(
         *keys, "txn_pos",
-        F.try_to_date(F.col("published"), F.lit("yyyy-MM-dd")).alias("date"),
+        F.try_to_date(F.col("published"), "yyyy-MM-dd").alias("date"),
         F.col("symbol"),
         plain_decimal("shares").alias("number_of_shares"),
         F.col("code").alias("acquired_or_disposed"),
