@@ -241,13 +241,15 @@ def table_links(pages: DataFrame, base_url: str, tag: str = "table", key: str =
     return table_link_rows(scanned, "table", keys, base_url)
 
 
-def attach_links(scanned: DataFrame, column: str, keys: Sequence[str], base_url: str,
-                 field: str) -> tuple[DataFrame, DataFrame]:
+def attach_links(scanned: DataFrame, column: str, keys: Sequence[str],
+                 base_url: str) -> tuple[DataFrame, DataFrame]:
     """Pair the n-th link with the n-th data row of each page's table.
 
-    Returns ``(paired, rejected)``: pages whose link count differs from their
-    data-row count give no paired rows and one rejected row with both counts.
-    Pairing is positional inside each page's arrays, so it needs no join.
+    Returns ``(paired, rejected)``. ``paired`` has ``row_pos``, the row's
+    ``cells`` keyed by header and its absolute ``link``. Pages whose link count
+    differs from their data-row count give no paired rows and one rejected row
+    with both counts. Pairing is positional inside each page's arrays, so it
+    needs no join.
     """
     headers = unique_headers(F.col(f"{column}.headers"))
     tbl = scanned.where(F.col(column).isNotNull()).select(
@@ -257,13 +259,19 @@ def attach_links(scanned: DataFrame, column: str, keys: Sequence[str], base_url:
     rejected = tbl.where(~equal).select(*keys, F.size("_rows").alias("data_rows"),
                                         F.size("_links").alias("links"),
                                         F.lit("unequal_links").alias("reason"))
+    width = F.least(F.size("_headers"), F.size("pair.cells"))
     paired = (tbl.where(equal)
               .select(*keys, "_headers",
                       F.posexplode(F.arrays_zip(F.col("_rows").alias("cells"),
                                                 F.col("_links").alias("href"))).alias("row_pos", "pair"))
               .select(*keys, F.col("row_pos").cast("int").alias("row_pos"),
-                      strip_text(F.get(F.col("pair.cells"),
-                                       F.array_position("_headers", F.lit(field)).cast("int") - 1)
-                                 ).alias(field.lower()),
+                      F.map_from_arrays(F.slice("_headers", 1, width),
+                                        F.slice(F.transform("pair.cells", lambda c: strip_text(c)), 1, width)
+                                        ).alias("cells"),
                       F.concat(F.lit(base_url), F.col("pair.href")).alias("link")))
     return paired, rejected
+
+
+def cell(cells: str, header: str) -> F.Column:
+    """The cell under ``header``, NULL when the row lacks it."""
+    return F.try_element_at(F.col(cells), F.lit(header))

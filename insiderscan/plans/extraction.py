@@ -19,6 +19,7 @@ from insiderscan.operators import ledger as L
 from insiderscan.operators import manifest as M
 from insiderscan.operators import pages as P
 from insiderscan.operators import records as R
+from insiderscan.operators.joins import materialize
 from insiderscan.schemas import EXTRACTED_COLUMNS
 from insiderscan.session import new_output_path
 from insiderscan.sources import sinks
@@ -145,11 +146,14 @@ class Extraction:
     rejected_records: DataFrame
 
 
-def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str = "all") -> Extraction:
+def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str = "all",
+                    materialize_records: bool = False) -> Extraction:
     """Manifest entries plus fetched filing pages -> one typed row per reported transaction.
 
     Each distinct URL is parsed once, from its first ready attempt (else its
-    last attempt, parsed anyway); rows are keyed by ``(url, txn_pos)``.
+    last attempt, parsed anyway); rows are keyed by ``(url, txn_pos)``. When
+    several outputs are consumed (rows, rejections, refetch list), set
+    ``materialize_records`` so the parse is not repeated for each.
     """
     parsed = M.parse_manifest(manifest_lines)
     entries = M.filter_proc_date(M.well_formed(parsed), proc_date)
@@ -157,10 +161,12 @@ def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str
     candidates = pages.join(wanted.select("url"), "url", "left_semi")
     scanned = P.scan_pages(candidates, RECORD_EXTRACTS)
     chosen = M.choose_attempt(scanned)
-    records = R.filing_records(chosen, key="url", page_columns=("url", "page_id"))
+    records = R.filing_records(chosen, key="url", page_columns=("url", "page_id", "ready", "attempts"))
+    if materialize_records:
+        records = materialize(records)
     rows = R.project_transactions(R.explode_aligned(records, keys=("url", "page_id")), keys=("page_id",))
     refetch = M.refetch_list(
-        wanted.select("url").join(chosen.select("url", "page_id", "ready", "attempts"), "url", "left")
+        wanted.select("url").join(records.select("url", "page_id", "ready", "attempts"), "url", "left")
         .select("url", "page_id", F.coalesce("ready", F.lit(False)).alias("ready"),
                 F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
     rejected = (records.where(F.col("error").isNotNull())
@@ -204,7 +210,7 @@ def append_extracted(extracted: DataFrame, stored: DataFrame, table_path: str) -
 def append_new_transactions_job(manifest_lines: DataFrame, pages: DataFrame, stored: DataFrame,
                                 table_path: str, archive_path: str, run_date: str = RUN_DATE) -> AppendReport:
     """Batch load: extract, reject clashing filings whole, append with new ids, archive the manifest."""
-    ext = extract_filings(manifest_lines, pages, "all")
+    ext = extract_filings(manifest_lines, pages, "all", materialize_records=True)
     appended, bad, written = append_extracted(ext.transactions, stored, table_path)
     sinks.archive_manifest(manifest_lines, archive_path, run_date)
     return AppendReport(appended, bad, table_path, archive_path, written)
