@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     the line), so numbering is exact; crawl files are small, one per run.
     Lines that end the file with a newline do not produce an extra empty line.
     """
-    files = spark.read.option("wholetext", "true").text(path) \
+    files = spark.read.text(path, wholetext=True) \
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     body = F.regexp_replace("value", "\\n\\z", "")
     return (files.where(F.col("value") != "")
