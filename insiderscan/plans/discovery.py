@@ -106,3 +106,11 @@ def write_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_path(spark, "manifest")
     textfiles.write_manifest(listing_to_manifest(spark, data_dir), path)
     return textfiles.read_text(spark, path)
+
+
+def listing_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded listing URLs that gave no manifest entries, with the reason: absent, unready
+    (no attempt holds the listing table) or unequal_links (links and rows do not pair)."""
+    found = discover(read_table(spark, data_dir, "url_lines"), _listing_pages(spark, data_dir))
+    unequal = found.rejected_pages.select("url", F.col("reason"))
+    return found.refetch.select("url", "reason").unionByName(unequal)

@@ -91,3 +91,16 @@ def join_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = P.scan_pages(_quote_pages(spark, data_dir), [P.Select("cells", "td")], keep=("page_id",))
     return (scanned.where(F.size("cells") > 0)
             .select("page_id", F.size("cells").alias("n_matches"), join_texts_expr(F.col("cells")).alias("joined")))
+
+
+def quote_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worklist quote URLs to fetch again: no page at all (absent), or no page that yields a quote (unusable)."""
+    url_lines = read_table(spark, data_dir, "url_lines")
+    pages = _quote_pages(spark, data_dir)
+    worklist = M.url_list(url_lines.where(F.col("file_name").startswith(WORKLIST_FILES))).select("url").distinct()
+    attempts = pages.join(worklist, "url", "left_semi").groupBy("url").agg(F.count(F.lit(1)).alias("attempts"))
+    usable, _missing = worklist_quotes(url_lines, pages)
+    return (worklist.join(usable.select("url").distinct(), "url", "left_anti")
+            .join(attempts, "url", "left")
+            .select("url", F.when(F.col("attempts").isNull(), F.lit("absent")).otherwise(F.lit("unusable"))
+                    .alias("reason"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))

@@ -80,3 +80,20 @@ def test_quote_symbol_presets(spark):
     pages = page_table(spark, [(1, "q", html)])
     assert pages_to_quotes_df(pages).first().symbol == ""
     assert pages_to_quotes_df(pages, LOOSE_SYMBOL_FIELDS).first().symbol == "ABC"
+
+
+def test_quote_refetch_list(spark, tmp_path):
+    from insiderscan.plans.quotes import quote_refetch_list
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    lines = spark.createDataFrame(
+        [(1, "worklist/q.txt", 1, " https://q/abc "), (2, "worklist/q.txt", 2, "https://q/bad"),
+         (3, "worklist/q.txt", 3, "https://q/none"), (4, "seeds/l.txt", 1, "https://q/none2")],
+        "line_id bigint, file_name string, line_no bigint, line string")
+    pages = page_table(spark, [(1, "https://q/abc", QUOTE), (2, "https://q/bad", "<p>bot check</p>"),
+                               (3, "https://q/bad", QUOTE.replace("120,500", "N/A"))])
+    lines.write.parquet(str(folder / "url_lines.parquet"))
+    pages.write.parquet(str(folder / "quote_pages.parquet"))
+    got = sorted(tuple(r) for r in quote_refetch_list(spark, str(folder)).collect())
+    assert got == [("https://q/bad", "unusable", 2), ("https://q/none", "absent", 0)]
