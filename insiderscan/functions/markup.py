@@ -1,23 +1,25 @@
 """Small HTML tree helper used inside Spark tasks.
 
 Spark has no HTML reader, so each page is parsed once inside a ``mapInArrow``
-task with the standard library's ``html.parser``. This module only builds a
-light element tree and answers the selector questions the extraction jobs ask
-(find elements by tag and attribute, by sole text, by href). Everything after
-the raw texts -- stripping, joining, splitting, typing -- runs as native Spark
-expressions.
-
-Tree rules: tag and attribute names are lower-cased, character references are
-decoded, void elements (``br``, ``img`` ...) never hold children, an end tag
-closes the nearest open element of that name and is ignored when none is open,
-comments are dropped, and ``script``/``style`` text is kept out of the text of
-their ancestors.
+task. This module only builds a light element tree -- one regular-expression
+scan over the page, with elements indexed by tag as they are created -- and
+answers the selector questions the extraction jobs ask (find elements by tag
+and attribute, by sole text, by href). Everything after the raw texts --
+stripping, joining, splitting, typing -- runs as native Spark expressions.
+
+Tree rules (those of the standard library's ``html.parser`` tokenizer): tag
+and attribute names are lower-cased, character references are decoded in text
+and attribute values, void elements (``br``, ``img`` ...) and ``<x/>`` never
+hold children, an end tag closes the nearest open element of that name and is
+ignored when none is open, comments and declarations are dropped, adjacent
+text is one text node, ``script``/``style`` content is raw text kept out of
+the text of their ancestors.
 """
 
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 # HTML void elements: they never take children, with or without "/>".
 VOID_TAGS = frozenset(
@@ -66,44 +68,105 @@ class Element:
         return None
 
 
-class _Builder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Element("[document]", {})
-        self.stack = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        node = Element(tag, {k: ("" if v is None else v) for k, v in attrs})
-        self.stack[-1].children.append(node)
-        if tag not in VOID_TAGS:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        node = Element(tag, {k: ("" if v is None else v) for k, v in attrs})
-        self.stack[-1].children.append(node)
-
-    def handle_endtag(self, tag):
-        stack = self.stack
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag == tag:
-                del stack[i:]
-                return
+class Document(Element):
+    """The root of a parsed page, with every element indexed by tag in document order."""
 
-    def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+    __slots__ = ("by_tag",)
 
-
-def parse(html: str | None) -> Element:
+    def __init__(self):
+        super().__init__("[document]", {})
+        self.by_tag: dict[str, list[Element]] = {}
+
+
+# One scan over the page: comments, declarations, processing instructions, end tags
+# (group 1: name) and start tags (group 2: name, group 3: raw attributes).
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*>?"
+    r"|<\?[^>]*>?"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+# Elements whose content is raw text up to their end tag.
+RAW_TEXT_TAGS = ("script", "style")
+
+
+def _attributes(raw: str, cache: dict) -> dict[str, str]:
+    """Attribute dict of a start tag's raw attribute text (memoised: pages repeat the same few)."""
+    found = cache.get(raw)
+    if found is not None:
+        return found
+    attrs = {}
+    for m in _ATTR.finditer(raw):
+        name, dq, sq, bare = m.groups()
+        value = dq if dq is not None else sq if sq is not None else bare if bare is not None else ""
+        if "&" in value:
+            value = unescape(value)
+        attrs[name.lower()] = value
+    if len(cache) < 4096:
+        cache[raw] = attrs
+    return attrs
+
+
+def parse(html: str | None) -> Document:
     """Parse a whole page into an element tree; malformed markup never raises."""
-    builder = _Builder()
-    if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:  # html.parser can raise on pathological input; keep what was built
-            pass
-    return builder.root
+    doc = Document()
+    if not html:
+        return doc
+    stack: list[Element] = [doc]
+    index = doc.by_tag
+    cache: dict = {}
+    pos, n = 0, len(html)
+    for m in _TOKEN.finditer(html):
+        start = m.start()
+        if start < pos:
+            continue
+        if start > pos:
+            text = html[pos:start]
+            if "&" in text:
+                text = unescape(text)
+            kids = stack[-1].children
+            if kids and isinstance(kids[-1], str):
+                kids[-1] += text
+            else:
+                kids.append(text)
+        pos = m.end()
+        end_name, start_name, raw = m.group(1, 2, 3)
+        if end_name is not None:
+            tag = end_name.lower()
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    del stack[i:]
+                    break
+        elif start_name is not None:
+            tag = start_name.lower()
+            node = Element(tag, _attributes(raw, cache) if raw else {})
+            stack[-1].children.append(node)
+            bucket = index.get(tag)
+            if bucket is None:
+                index[tag] = [node]
+            else:
+                bucket.append(node)
+            if tag in RAW_TEXT_TAGS:
+                close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
+                stop = close.start() if close else n
+                if stop > pos:
+                    node.children.append(html[pos:stop])
+                pos = close.end() if close else n
+            elif tag not in VOID_TAGS and not (raw and raw.rstrip().endswith("/")):
+                stack.append(node)
+    if pos < n:
+        text = html[pos:]
+        if "&" in text:
+            text = unescape(text)
+        kids = stack[-1].children
+        if kids and isinstance(kids[-1], str):
+            kids[-1] += text
+        else:
+            kids.append(text)
+    return doc
 
 
 def attr_matches(el: Element, key: str, value: str) -> bool:
@@ -131,14 +194,15 @@ def find_all(root: Element, tag: str, key: str = "", value: str = "",
     attribute test must both hold.
     """
     tag = tag.lower()
+    candidates = root.by_tag.get(tag, []) if isinstance(root, Document) else \
+        [el for el in root.iter() if el.tag == tag]
     if href:
         rx = re.compile(href)
-        return [el for el in root.iter()
-                if el.tag == tag and "href" in el.attrs and rx.search(el.attrs["href"])]
+        return [el for el in candidates if "href" in el.attrs and rx.search(el.attrs["href"])]
     rx = re.compile(pattern) if pattern else None
     out = []
-    for el in root.iter():
-        if el.tag != tag or not attr_matches(el, key, value):
+    for el in candidates:
+        if not attr_matches(el, key, value):
             continue
         if rx is not None:
             text = el.sole_text()

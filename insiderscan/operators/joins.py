@@ -13,19 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insiderscan.session import new_output_path
+
 # Largest small side, in rows, that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 # Number of salt buckets a hot key is split into when the small side is too big to broadcast.
 SALT_BUCKETS = 32
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and continue from the written files.
 
-    Reliable checkpoints survive executor loss; the folder comes from
+    One job computes and writes the rows; the read-back plan starts at the
+    files, which cuts lineage (a lost executor never recomputes upstream work)
+    and gives exact row counts from file footers. The folder is
     ``spark.checkpoint.dir``.
     """
-    return df.checkpoint(eager=True)
+    path = new_output_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def measured_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
