@@ -35,8 +35,9 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def measured_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise a join side and report whether it is small enough to broadcast."""
-    df = materialize(df)
+    """Checkpoint a join side (one job, files under ``spark.checkpoint.dir``) and report
+    whether its exact row count allows a broadcast."""
+    df = df.checkpoint(eager=True)
     small = df.limit(max_rows + 1).count() <= max_rows
     return df, small
 
@@ -51,7 +52,8 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str
     row gets a deterministic salt in ``[0, buckets)`` computed from
     ``salt_from`` (columns unique per row, so a retried task computes the same
     salt) and the small side is replicated once per salt, so each hot key is
-    spread over ``buckets`` tasks.
+    spread over ``buckets`` tasks. Without ``salt_from`` (keys known to have no
+    hot values) the fallback is a plain shuffle join.
     """
     on = list(on)
     semi = how in ("left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti")
@@ -59,10 +61,9 @@ def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str
     small, is_small = measured_side(small, max_rows)
     if is_small:
         return big.join(F.broadcast(small), on=on, how=how).select(*order)
-    if not semi and how not in ("inner", "left", "left_outer", "leftouter"):
+    if salt_from is None or (not semi and how not in ("inner", "left", "left_outer", "leftouter")):
+        # Keys without hot values (or join types salting cannot serve): a plain shuffle join.
         return big.join(small, on=on, how=how).select(*order)
-    if salt_from is None:
-        raise ValueError("salt_from is required to salt a join whose small side is large")
     salt_cols = [F.col(c) for c in salt_from] if not isinstance(salt_from, Column) else [salt_from]
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))

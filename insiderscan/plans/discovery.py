@@ -11,6 +11,7 @@ from insiderscan.functions.text import date_token as date_token_expr
 from insiderscan.functions.text import reformat_date as reformat_date_expr
 from insiderscan.operators import manifest as M
 from insiderscan.operators import pages as P
+from insiderscan.operators.joins import skew_safe_join
 from insiderscan.session import new_output_path
 from insiderscan.sources import textfiles
 from insiderscan.sources.tables import read_table
@@ -79,7 +80,7 @@ def discover(url_lines: DataFrame, pages: DataFrame, base_url: str = FILINGS_BAS
     """
     seeds = (M.url_list(url_lines.where(F.col("file_name").startswith(seed_prefix)))
              .groupBy("url").agg(F.min("line_id").alias("seq")))
-    candidates = pages.join(seeds.select("url"), "url", "left_semi")
+    candidates = skew_safe_join(pages, seeds.select("url"), on=["url"], how="left_semi")
     scanned = P.scan_pages(candidates, [P.LISTING_MARKER, LISTING_TABLE])
     chosen = M.choose_attempt(scanned)
     ready = chosen.where(F.col("ready"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from insiderscan.functions.text import WHITESPACE_CHARS
 from insiderscan.operators import enrich as E
 from insiderscan.operators import screen as S
+from insiderscan.plans.screening import run_screen
 from insiderscan.schemas import TXN_COLUMNS
 from insiderscan.sources.sinks import write_snapshot
 from insiderscan.sources.tables import read_table
@@ -86,6 +87,15 @@ def enrich_then_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.screen_cluster_buys(updated, seen=read_table(spark, data_dir, "screened_txns"))
 
 
+def enrich_and_screen_run(txns: DataFrame, feed: DataFrame, snapshot_path: str, screened_path: str,
+                          signals_path: str):
+    """The enrichment entry point as a job: back-fill from the feed into a new snapshot, then
+    screen it and append the screened rows and signal keys (see ``screening.run_screen``)."""
+    updated = E.backfill_quotes(txns, E.choose_quotes(E.valid_feed_quotes(feed)))
+    snapshot = write_snapshot(updated.select(*TXN_COLUMNS), "txns-backfilled", path=snapshot_path)
+    return run_screen(snapshot, screened_path, signals_path)
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 _WS = WHITESPACE_CHARS.replace("'", "''")
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderscan.operators import screen as S
+from insiderscan.operators.joins import materialize, skew_safe_join
+from insiderscan.sources import sinks
 from insiderscan.sources.tables import read_table
 
 
@@ -82,3 +87,52 @@ def group_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.signal_keys(_seen(spark, data_dir))
+
+
+@dataclass
+class ScreenRun:
+    """Outcome of one screening run: what was kept and what each append wrote."""
+    kept: DataFrame
+    signals: DataFrame
+    screened_written: int
+    signals_written: int
+
+
+def _guarded_append(batch: DataFrame, path: str, key: list[str] | None) -> int:
+    """Append ``batch`` to the table at ``path``; when ``key`` is given and any batch key already
+    exists there (or repeats in the batch), the whole batch is dropped and 0 rows are written."""
+    spark = batch.sparkSession
+    if key:
+        try:
+            existing = spark.read.parquet(path).select(*key)
+        except AnalysisException:
+            existing = None
+        clash = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count() > 0
+        if not clash and existing is not None:
+            found = skew_safe_join(existing, batch.select(*key).distinct(), on=key, how="left_semi")
+            clash = found.limit(1).count() > 0
+        if clash:
+            return 0
+    return sinks.append_table(batch, path).rows_written
+
+
+def run_screen(txns: DataFrame, screened_path: str, signals_path: str,
+               screened_key: list[str] | None = None, signal_key: list[str] | None = None,
+               **thresholds) -> ScreenRun:
+    """Screen ``txns`` against the screened table at ``screened_path`` and append the results.
+
+    The kept rows are written out before either append, because the screen
+    reads the table it appends to. The screened rows and the signal keys are
+    appended independently; with a key, a conflicting batch is dropped whole
+    and only that append writes nothing.
+    """
+    spark = txns.sparkSession
+    try:
+        seen = spark.read.parquet(screened_path)
+    except AnalysisException:
+        seen = None
+    kept = materialize(S.screen_cluster_buys(txns, seen=seen, **thresholds), "screen-output")
+    signals = S.signal_keys(kept)
+    written = _guarded_append(kept, screened_path, screened_key)
+    signal_rows = _guarded_append(signals, signals_path, signal_key)
+    return ScreenRun(kept, signals, written, signal_rows)

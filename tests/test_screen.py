@@ -91,3 +91,22 @@ def test_signal_keys_and_sums(spark):
     assert ("SELL", "D") in keys and ("BLANK", "") in keys
     sums = {r.symbol: r.rows for r in S.group_sums(kept).collect()}
     assert sums["TWO"] == 2
+
+
+def test_screen_run_appends_and_guards(spark):
+    from insiderscan.plans.screening import run_screen
+    from insiderscan.session import new_output_path
+
+    t = case_table(spark)
+    screened, signals = new_output_path(spark, "screened"), new_output_path(spark, "signals")
+    first = run_screen(t, screened, signals, screened_key=["id"], signal_key=["date", "symbol",
+                       "common_stock_or_derivative", "acquired_or_disposed"])
+    assert first.screened_written == 20 and first.signals_written == first.signals.count() > 0
+    again = run_screen(t, screened, signals, screened_key=["id"])
+    assert again.kept.count() == 0 and again.screened_written == 0
+    assert spark.read.parquet(screened).count() == 20
+    # A clashing signal batch is dropped whole while the screened append still happens.
+    more = spark.createDataFrame([txn(100, "TWO", "A"), txn(101, "TWO", "A")], t.schema)
+    third = run_screen(more, screened, signals, screened_key=["id"],
+                       signal_key=["date", "symbol", "common_stock_or_derivative", "acquired_or_disposed"])
+    assert third.screened_written == 2 and third.signals_written == 0
