@@ -79,13 +79,17 @@ def resolved_rows(rows: DataFrame, key: str = "page_id") -> DataFrame:
 
 
 def collect_by_label(rows: DataFrame, key: str = "page_id") -> DataFrame:
-    """Per page, a map of label to its non-NULL values in grid order."""
-    per_label = (rows.where(F.col("value").isNotNull())
-                 .groupBy(key, "label")
-                 .agg(F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("_vals")))
+    """Per page with grid rows, a map of label to its non-NULL values in grid order.
+
+    Labels seen only without a value are absent; a page whose rows all lack
+    values gets an empty map.
+    """
+    per_label = (rows.groupBy(key, "label")
+                 .agg(F.array_sort(F.collect_list(
+                     F.when(F.col("value").isNotNull(), F.struct("pos", "value")))).alias("_vals")))
+    entry = F.when(F.size("_vals") > 0, F.struct("label", F.transform("_vals", lambda v: v["value"])))
     return (per_label.groupBy(key)
-            .agg(F.map_from_entries(F.collect_list(
-                F.struct("label", F.transform("_vals", lambda v: v["value"])))).alias("values_by_label")))
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("values_by_label")))
 
 
 def _values_of(label: str, with_section: bool = False):
@@ -129,7 +133,7 @@ def filing_records(scanned: DataFrame, key: str = "page_id",
 
     return agg.select(
         *page_columns, "published",
-        F.array_join(vals("_symbol"), "|").alias("symbol"),
+        F.when(F.col("_rejected"), F.lit("")).otherwise(F.array_join(vals("_symbol"), "|")).alias("symbol"),
         F.when(~bad, vals("_shares")).alias("shares"),
         F.when(~bad, F.transform("_shares", lambda s: s["section"])).alias("sections"),
         F.when(~bad, vals("_prices")).alias("prices"),

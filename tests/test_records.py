@@ -113,3 +113,15 @@ def test_records_ignore_partitioning(spark):
     a = R.filing_records(P.scan_pages(pages.repartition(1), RECORD_EXTRACTS))
     b = R.filing_records(P.scan_pages(pages.repartition(7, F.rand(3)), RECORD_EXTRACTS))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_collect_by_label_keeps_pages_without_values(spark):
+    pages = page_table(spark, [(1, "u", grid_page([("Heading", None), ("Other", None)]))])
+    rows = R.collect_by_label(P.label_value_rows(pages)).collect()
+    assert len(rows) == 1 and rows[0]["values_by_label"] == {}
+
+
+def test_rejected_page_has_no_symbol(spark):
+    grid = [("Value", "5")] + GOLDEN_GRID
+    rec = records_of(spark, [grid]).first()
+    assert rec["error"] == "rejected" and rec["symbol"] == ""
