@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from insiderscan.operators.pages import spread_small_input
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -19,9 +21,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Sequence[str] | None = None,
-               where: Column | str | None = None) -> DataFrame:
-    """Scan ``name`` under ``data_dir`` with an optional projection and predicate."""
+               where: Column | str | None = None, spread: bool = True) -> DataFrame:
+    """Scan ``name`` under ``data_dir`` with an optional projection and predicate.
+
+    With ``spread``, a table too small to fill one scan split per core (it may
+    sit in a single Parquet row group) is spread over the cores; filters and
+    column pruning still reach the scan. Large tables are left as scanned.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        df = spread_small_input(df)
     if where is not None:
         df = df.where(where)
     if columns is not None:
