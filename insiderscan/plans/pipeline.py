@@ -127,7 +127,8 @@ def screen_replay(txns: DataFrame, seen: DataFrame | None = None, min_volume: in
     """
     k = S.ratio_threshold(min_ratio)
     cand = S.candidates(txns, seen)
-    cand = skew_safe_join(cand, arrival_days(txns), on=["id"], how="inner", salt_from=["id"])
+    # Ids are unique, so this join has no hot keys: a plain equi-join on id.
+    cand = cand.join(arrival_days(txns), "id")
     liquid = (F.col("average_volume") > min_volume) & (F.col("market_cap") > min_cap)
     cand = cand.withColumn("_liquid", liquid)
     counts = (cand.groupBy("date", "symbol", "acquired_or_disposed", "arrival_day")

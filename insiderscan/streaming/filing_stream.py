@@ -64,7 +64,7 @@ def start_filing_extract(pages: DataFrame, base: str, checkpoint: str, available
         prior = read_log(spark, choices_path, CHOICE_SCHEMA, before=batch_id)
         beaten = (skew_safe_join(prior.select("url", _order().alias("_prior")),
                                  best.select("url", _order().alias("_new")),
-                                 on=["url"], how="inner", salt_from=["url"])
+                                 on=["url"], how="inner")
                   .where(F.col("_prior") <= F.col("_new")).select("url"))
         fresh = best.join(beaten, "url", "left_anti")
         # One parse per batch: the records feed three writes, so they are materialised once.

@@ -39,7 +39,7 @@ def start_manifest_entries(lines: DataFrame, out_path: str, quarantine_path: str
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch_entries(batch)
         seen = read_log(spark, out_path, ENTRY_SCHEMA, before=batch_id).select("entry")
-        known = skew_safe_join(seen, new.select("entry"), on=["entry"], how="left_semi", salt_from=["entry"])
+        known = skew_safe_join(seen, new.select("entry"), on=["entry"], how="left_semi")
         emitted = new.join(known, "entry", "left_anti")
         write_batch(emitted, out_path, batch_id)
         write_batch(emitted.where(F.col("error").isNotNull()).select("entry", "first_line_id", "error"),
