@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from insiderscan.session import new_output_path
@@ -37,9 +37,12 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 def measured_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """Checkpoint a join side (one job, files under ``spark.checkpoint.dir``) and report
     whether its exact row count allows a broadcast."""
-    df = df.checkpoint(eager=True)
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return df, small
+    obs = Observation("join_side")
+    df = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    rows = obs.get.get("rows") if obs.get else None
+    if rows is None:
+        rows = df.count()
+    return df, rows <= max_rows
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
