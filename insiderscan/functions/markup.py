@@ -263,6 +263,7 @@ def first_table(root: Element, tag: str = "table", key: str = "class", value: st
 
 
 def evaluate(root: Element, extract: tuple):
+    """Answer one extract on a parsed page."""
     kind = extract[0]
     if kind == "select":
         _, tag, key, value, pattern, href = extract
@@ -281,6 +282,7 @@ def evaluate(root: Element, extract: tuple):
 
 
 def arrow_type(extract: tuple, string_type):
+    """Arrow type of one extract's answers."""
     import pyarrow as pa
 
     kind = extract[0]

@@ -44,10 +44,12 @@ def is_pending(symbol: str = "symbol", volume: str = "average_volume") -> Column
 
 
 def pending_rows(txns: DataFrame) -> DataFrame:
+    """Rows still waiting for market data whose symbol can be looked up."""
     return txns.where(is_pending())
 
 
 def is_recent(as_of, days: int = 1, date: str = "date") -> Column:
+    """Dated on or after ``as_of - days``, or undated."""
     return F.col(date).isNull() | (F.col(date) >= F.date_sub(_as_date(as_of), days))
 
 
@@ -62,6 +64,7 @@ def newest_rows(df: DataFrame, n: int = ROUND_BATCH) -> DataFrame:
 
 
 def quote_url(symbol: Column | str = "symbol", prefix: str = QUOTE_URL_PREFIX) -> Column:
+    """The quote-page URL of a symbol: the prefix and the stripped, lower-cased symbol."""
     return F.concat(F.lit(prefix), F.lower(strip_text(symbol)))
 
 
@@ -229,4 +232,5 @@ def backfill_until_stable(txns: DataFrame, quotes: DataFrame, as_of, batch: int
 
 
 def txn_columns(df: DataFrame) -> DataFrame:
+    """Just the stored transaction columns, in their stored order."""
     return df.select(*TXN_COLUMNS)

@@ -84,6 +84,7 @@ def html_chain(texts: Column, field: Field) -> Column:
 
 def field_columns(scanned: DataFrame, fields: Sequence[Field], grid: str = "_grid",
                   url: str = "url") -> list[Column]:
+    """One Column per field spec over a page scan made by ``scan_for_fields``."""
     cols = []
     for f in fields:
         if f.type == "url":

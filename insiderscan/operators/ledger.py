@@ -94,6 +94,7 @@ def assign_ids(rows: DataFrame, after: int, order: Sequence[str]) -> DataFrame:
 
 
 def max_id(table: DataFrame) -> int:
+    """Largest id of a stored table (0 when empty)."""
     value = table.agg(F.max("id")).first()[0]
     return int(value) if value is not None else 0
 

@@ -37,6 +37,7 @@ def parse_manifest(lines: DataFrame, line: str = "line", sep: str = MANIFEST_SEP
 
 
 def well_formed(manifest: DataFrame) -> DataFrame:
+    """Manifest entries that split into exactly a date and a URL."""
     return manifest.where(F.col("error").isNull())
 
 

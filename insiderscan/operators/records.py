@@ -165,6 +165,7 @@ def explode_aligned(records: DataFrame, keys: Sequence[str] = ("page_id",),
 
 
 def short_condition():
+    """A record with share counts whose price, code or owned list is shorter than its share list."""
     n = F.size("shares")
     return (n > 0) & ((F.size("prices") < n) | (F.size("codes") < n) | (F.size("owned") < n))
 

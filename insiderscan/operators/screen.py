@@ -103,10 +103,12 @@ def with_counts(cand: DataFrame, columns: Sequence[str] = ("n", "a", "d")) -> Da
 
 
 def same_side_count(cand: DataFrame) -> DataFrame:
+    """Candidates with ``n``: rows sharing their date, symbol and code."""
     return with_counts(cand, ["n"])
 
 
 def acquisition_ratio(cand: DataFrame) -> DataFrame:
+    """Candidates with the day's ``a`` and ``d`` counts for their symbol and the 5-place ratio."""
     return with_counts(cand, ["a", "d"]).withColumn("ratio", acquisition_ratio_value())
 
 

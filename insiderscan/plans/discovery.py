@@ -37,6 +37,7 @@ def html_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First link of every listing-table cell, made absolute with the filings host."""
     return P.table_links(_listing_pages(spark, data_dir), FILINGS_BASE_URL)
 
 
@@ -53,11 +54,13 @@ def select_by_href(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing Date cells cut at the first space, the date part a manifest entry carries."""
     rows = html_table(spark, data_dir)
     return rows.select("page_id", "row_pos", date_token_expr(P.cell("cells", "Date")).alias("date"))
 
 
 def reformat_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing Date cells parsed with the listing formats and printed as ``yyyyMMdd``."""
     rows = html_table(spark, data_dir)
     formatted = reformat_date_expr(P.cell("cells", "Date"), LISTING_DATE_FORMATS, COMPACT_DATE_FORMAT)
     return rows.select("page_id", "row_pos", formatted.alias("formatted"))

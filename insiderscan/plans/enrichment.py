@@ -39,6 +39,7 @@ def scan_unenriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows dated from the day before the as-of day on, and undated rows."""
     return E.filter_recent(read_table(spark, data_dir, "insider_txns", ["id", "date"]), AS_OF)
 
 

@@ -61,6 +61,7 @@ def select_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label/value grid of every filing page, one row per grid row."""
     return P.label_value_rows(_filing_pages(spark, data_dir))
 
 
@@ -78,6 +79,7 @@ def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carry_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid rows tagged with the section heading in force."""
     return R.carry_section(label_value_rows(spark, data_dir)).select("page_id", "pos", "label", "value", "section")
 
 
@@ -89,6 +91,7 @@ def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filing page, each label's values in grid order."""
     return R.collect_by_label(label_value_rows(spark, data_dir))
 
 
@@ -103,14 +106,17 @@ def filing_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filing records as one row per transaction position."""
     return R.explode_aligned(filing_records(spark, data_dir))
 
 
 def split_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Section-tagged share counts split into security type and share count."""
     return R.split_tagged(filing_records(spark, data_dir))
 
 
 def project_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploded filing fields typed into the stored transaction columns."""
     return R.project_transactions(explode_aligned(spark, data_dir))
 
 

@@ -26,6 +26,7 @@ def read_url_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URL-list lines with Unicode white space stripped at both ends."""
     return _lines(spark, data_dir, "url_lines").select("line_id", T.strip_text("line").alias("stripped"))
 
 
@@ -42,6 +43,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_proc_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed manifest entries of the processing date, compared as text."""
     parsed = M.well_formed(M.parse_manifest(_lines(spark, data_dir, "manifest_lines")))
     return M.filter_proc_date(parsed, PROC_DATE).select("line_id", "date", "url")
 
@@ -59,6 +61,7 @@ def remove_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed market caps in thousands turned into dollars; non-integer text gives NULL."""
     feed = read_table(spark, data_dir, "quote_feed", ["quote_id", "market_cap_1k"])
     return feed.select("quote_id", T.scale_thousands("market_cap_1k").alias("market_cap"))
 

@@ -49,10 +49,12 @@ def _quote_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market data of every fetched quote page (main symbol preset)."""
     return pages_to_quotes_df(_quote_pages(spark, data_dir))
 
 
 def pages_to_quotes_loose_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market data of every fetched quote page, symbol from any div with the symbol-name class token."""
     return pages_to_quotes_df(_quote_pages(spark, data_dir), LOOSE_SYMBOL_FIELDS)
 
 
@@ -83,6 +85,7 @@ def worklist_quotes(url_lines: DataFrame, pages: DataFrame, prefix: str = WORKLI
 
 
 def worklist_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market data of the quote pages fetched for the worklist URLs."""
     quotes, _missing = worklist_quotes(read_table(spark, data_dir, "url_lines"), _quote_pages(spark, data_dir))
     return quotes
 

@@ -16,6 +16,7 @@ NEW_BATCH_FROM = "2023-12-01"
 
 
 def in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows ranked by arrival (ascending id), in that order."""
     return L.in_arrival_order(read_table(spark, data_dir, "insider_txns", ["id", "date"]))
 
 
@@ -26,14 +27,17 @@ def dedup_stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_insider_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and issuer: acquisitions, disposals and the shares each moved."""
     return ST.daily_insider_activity(read_table(spark, data_dir, "insider_txns"))
 
 
 def approx_distinct_symbols_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct issuers per day, for dashboards over the full history."""
     return ST.approx_distinct_symbols_per_day(read_table(spark, data_dir, "insider_txns", ["date", "symbol"]))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issuer: row count and approximate median and 90th-percentile share count."""
     txns = read_table(spark, data_dir, "insider_txns", ["symbol", "number_of_shares"])
     return ST.approx_trade_size_quantiles(txns)
 

@@ -33,6 +33,7 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_null_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and codes of stored rows whose acquired-or-disposed code is set (blank kept)."""
     return S.drop_null_code(read_table(spark, data_dir, "insider_txns", ["id", "acquired_or_disposed"]))
 
 
@@ -47,6 +48,7 @@ def acquisition_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liquidity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids, caps and volumes of stored rows in liquid, large stocks."""
     txns = read_table(spark, data_dir, "insider_txns", ["id", "market_cap", "average_volume"])
     return S.liquidity_filter(txns)
 
@@ -82,10 +84,12 @@ def cluster_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and sums of the screened table per signal key."""
     return S.group_sums(_seen(spark, data_dir))
 
 
 def signal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct signal keys of the screened table."""
     return S.signal_keys(_seen(spark, data_dir))
 
 

@@ -16,6 +16,7 @@ from insiderscan.operators.pages import spread_small_input
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` under a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

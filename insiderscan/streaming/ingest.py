@@ -57,4 +57,5 @@ def appended_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def appended_output(spark: SparkSession, base: str) -> DataFrame:
+    """Appended rows without their ids, in the extracted-transaction layout."""
     return appended_rows(spark, base).select(*EXTRACTED_COLUMNS, "market_cap", "average_volume")
