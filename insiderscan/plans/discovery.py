@@ -28,7 +28,7 @@ LISTING_TABLE = P.Table("table", "table", "class", "table")
 
 
 def _listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_pages")
+    return read_table(spark, data_dir, "listing_pages", spread=False)
 
 
 def html_table(spark: SparkSession, data_dir: str) -> DataFrame:

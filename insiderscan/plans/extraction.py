@@ -47,7 +47,7 @@ RECORD_EXTRACTS = (
 
 
 def _filing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "filing_pages")
+    return read_table(spark, data_dir, "filing_pages", spread=False)
 
 
 def select_by_attr(spark: SparkSession, data_dir: str) -> DataFrame:

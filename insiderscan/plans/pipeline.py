@@ -28,7 +28,7 @@ def pages_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier screened rows and its signal keys are returned.
     """
     manifest_lines = read_table(spark, data_dir, "manifest_lines")
-    found = discover(read_table(spark, data_dir, "url_lines"), read_table(spark, data_dir, "listing_pages"))
+    found = discover(read_table(spark, data_dir, "url_lines"), read_table(spark, data_dir, "listing_pages", spread=False))
     next_line = manifest_lines.agg(F.max("line_id")).first()[0] or 0
     discovered = found.entries.select(
         (F.lit(next_line + 1) + F.monotonically_increasing_id()).alias("line_id"),
@@ -36,11 +36,11 @@ def pages_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws("|", "date", "url").alias("line"))
     lines = manifest_lines.unionByName(discovered)
     stored = read_table(spark, data_dir, "insider_txns")
-    ext = extract_filings(lines, read_table(spark, data_dir, "filing_pages"), "all", materialize_records=True)
+    ext = extract_filings(lines, read_table(spark, data_dir, "filing_pages", spread=False), "all", materialize_records=True)
     accepted, _rejected = L.reject_conflicts(ext.transactions, stored.select("url", "txn_pos"))
     additions = L.as_stored(L.assign_ids(accepted, L.max_id(stored), ["seq", "txn_pos"]))
     additions = sinks.write_snapshot(additions, "txns-additions")
-    quotes = page_quotes(pages_to_quotes_df(read_table(spark, data_dir, "quote_pages")))
+    quotes = page_quotes(pages_to_quotes_df(read_table(spark, data_dir, "quote_pages", spread=False)))
     enriched = E.backfill_quotes(stored.unionByName(additions), quotes)
     kept = S.screen_cluster_buys(enriched, seen=read_table(spark, data_dir, "screened_txns"))
     return S.signal_keys(kept)

@@ -45,7 +45,7 @@ def pages_to_quotes_df(pages: DataFrame, fields=QUOTE_FIELDS) -> DataFrame:
 
 
 def _quote_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_pages")
+    return read_table(spark, data_dir, "quote_pages", spread=False)
 
 
 def pages_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
