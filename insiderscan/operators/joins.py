@@ -30,7 +30,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     ``spark.checkpoint.dir``.
     """
     path = new_output_path(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

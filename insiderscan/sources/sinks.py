@@ -17,9 +17,13 @@ from insiderscan.session import new_output_path
 
 
 def write_snapshot(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as a new Parquet snapshot (a fresh folder unless ``path`` is given) and read it back."""
+    """Write ``df`` as a new Parquet snapshot and read it back.
+
+    The snapshot goes to a fresh folder under the shared folder, or to ``path``,
+    which must not exist yet: snapshots are never written over.
+    """
     path = path or new_output_path(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

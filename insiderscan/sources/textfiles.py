@@ -8,6 +8,8 @@ order, which is the append order the crawl relies on.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,24 @@ def write_manifest(entries: DataFrame, path: str, sep: str = MANIFEST_SEPARATOR)
      .write.mode("append").text(path))
 
 
-def write_url_list(urls: DataFrame, path: str, column: str = "url") -> None:
-    """Replace the URL list at ``path`` with one URL per line, in no set order."""
-    urls.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+def write_url_list(urls: DataFrame, path: str, column: str = "url") -> str:
+    """Replace the URL list at ``path`` with one URL per line, in no set order.
+
+    The list is versioned: each write adds ``version=<n>`` under ``path`` and
+    readers (``read_url_list_version``) see only the newest version, so the
+    earlier content is gone for them without any file being deleted. Returns
+    the new version's folder.
+    """
+    folder = f"{path.rstrip('/')}/version={time.time_ns()}"
+    urls.select(F.col(column).alias("value")).write.mode("errorifexists").text(folder)
+    return folder
+
+
+def read_url_list_version(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the newest version of the URL list at ``path`` (``line``)."""
+    versions = spark.read.text(path).select(F.col("value").alias("line"), F.col("version"))
+    newest = versions.agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(newest), "version", "left_semi").select("line")
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

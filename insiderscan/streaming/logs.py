@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +28,25 @@ def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the log partition ``batch_id=<id>``, replacing a partial earlier try."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows as a new write of the log partition ``batch_id=<id>``.
 
+    Nothing is replaced: a micro-batch replayed after a stop writes a further
+    ``write_id=<n>`` folder, and readers keep only the latest write of each
+    batch. A write that failed before its commit leaves no data files behind.
+    """
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={batch_id}/write_id={time.time_ns()}")
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All logged rows with their ``batch_id`` (only batches before ``before`` when given).
 
-    A log that has no batch yet reads as empty.
-    """
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All logged rows with their ``batch_id``, from the latest write of each batch
+    (only batches before ``before`` when given). A log that has no batch yet reads as empty."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
+                                               T.StructField("write_id", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop("write_id")
     if before is not None:
         df = df.where(F.col("batch_id") < before)
-    return df
+    latest = df.groupBy("batch_id").agg(F.max("write_id").alias("write_id"))
+    return df.join(F.broadcast(latest), ["batch_id", "write_id"], "left_semi").drop("write_id")

@@ -20,7 +20,7 @@ def test_write_url_list_overwrites(spark):
     path = new_output_path(spark, "worklist-test")
     textfiles.write_url_list(spark.createDataFrame([("old1",), ("old2",)], "url string"), path)
     textfiles.write_url_list(spark.createDataFrame([("new",)], "url string"), path)
-    assert [r.line for r in textfiles.read_text(spark, path).collect()] == ["new"]
+    assert [r.line for r in textfiles.read_url_list_version(spark, path).collect()] == ["new"]
 
 
 def test_read_lines_numbers_lines(spark):
