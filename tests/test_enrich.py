@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 
 from insiderscan.operators import enrich as E
 from insiderscan.plans import enrichment as EN
@@ -100,9 +101,13 @@ def python_rounds(txns: pd.DataFrame, chosen: dict, as_of: dt.date, batch: int =
         before = after
 
 
-def test_backfill_until_stable_matches_plain_loop(spark, sf0001):
-    txns = spark.read.parquet(os.path.join(sf0001, "insider_txns.parquet"))
-    chosen_df = EN.feed_quotes(spark, sf0001)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backfill_until_stable_matches_plain_loop(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    if not os.path.isdir(d):
+        pytest.skip("folder not present")
+    txns = spark.read.parquet(os.path.join(d, "insider_txns.parquet"))
+    chosen_df = EN.feed_quotes(spark, d)
     result = E.backfill_until_stable(txns, chosen_df, "2023-12-29")
     pdf = txns.toPandas()
     pdf["average_volume"] = pdf["average_volume"].astype("Int64")
