@@ -22,7 +22,7 @@ from insiderscan.operators import records as R
 from insiderscan.operators.joins import materialize, skew_safe_join
 from insiderscan.schemas import EXTRACTED_COLUMNS
 from insiderscan.session import new_output_path
-from insiderscan.sources import sinks
+from insiderscan.sources import sinks, textfiles
 from insiderscan.sources.tables import read_table
 
 # Base of relative filing links on listing pages.
@@ -155,7 +155,8 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Extraction:
-    """Outputs of the extract job besides the transactions themselves."""
+    """Outputs of the extract job: the transactions, and what needs attention (malformed
+    manifest lines, URLs to fetch again, filings whose grid could not be read)."""
     transactions: DataFrame
     malformed_lines: DataFrame
     refetch: DataFrame
@@ -204,8 +205,11 @@ def filings_to_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class AppendReport:
+    """Outcome of a batch load: rows appended, filings rejected, and where things were written."""
     appended: DataFrame
     rejected_filings: DataFrame
+    refetch: DataFrame
+    malformed_lines: DataFrame
     table_path: str
     archive_path: str
     rows_written: int
@@ -224,12 +228,16 @@ def append_extracted(extracted: DataFrame, stored: DataFrame, table_path: str) -
 
 
 def append_new_transactions_job(manifest_lines: DataFrame, pages: DataFrame, stored: DataFrame,
-                                table_path: str, archive_path: str, run_date: str = RUN_DATE) -> AppendReport:
-    """Batch load: extract, reject clashing filings whole, append with new ids, archive the manifest."""
+                                table_path: str, archive_path: str, run_date: str = RUN_DATE,
+                                refetch_path: str | None = None) -> AppendReport:
+    """Batch load: extract, reject clashing filings whole, append with new ids, archive the
+    consumed manifest lines, and write the URLs to fetch again when ``refetch_path`` is given."""
     ext = extract_filings(manifest_lines, pages, "all", materialize_records=True)
     appended, bad, written = append_extracted(ext.transactions, stored, table_path)
     sinks.archive_manifest(manifest_lines, archive_path, run_date)
-    return AppendReport(appended, bad, table_path, archive_path, written)
+    if refetch_path:
+        textfiles.write_url_list(ext.refetch, refetch_path)
+    return AppendReport(appended, bad, ext.refetch, ext.malformed_lines, table_path, archive_path, written)
 
 
 def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,5 +245,6 @@ def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     report = append_new_transactions_job(
         _manifest_lines(spark, data_dir), _filing_pages(spark, data_dir),
         read_table(spark, data_dir, "insider_txns"),
-        new_output_path(spark, "txns-appended"), new_output_path(spark, "manifest-archive"))
+        new_output_path(spark, "txns-appended"), new_output_path(spark, "manifest-archive"),
+        refetch_path=new_output_path(spark, "filing-refetch"))
     return report.appended.select(*EXTRACTED_COLUMNS, "market_cap", "average_volume")
