@@ -220,7 +220,7 @@ def backfill_until_stable(txns: DataFrame, quotes: DataFrame, as_of, batch: int
         picked = newest_rows(pending, batch) if batch is not None else pending
         symbols = (filter_recent(picked, as_of, days).select("sym").distinct()
                    .join(q_sym, "sym", "left_semi"))
-        done = materialize(done.unionByName(symbols).distinct())
+        done = materialize(done.unionByName(symbols).distinct(), small=True)
         after = recent_count(done)
         result.pending_after_round.append(after)
         if after == current:

@@ -21,14 +21,17 @@ BROADCAST_MAX_ROWS = 200_000
 SALT_BUCKETS = 32
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and continue from the written files.
+def materialize(df: DataFrame, label: str = "stage", small: bool = False) -> DataFrame:
+    """Write ``df`` under the shared folder and continue from what was written.
 
-    One job computes and writes the rows; the read-back plan starts at the
-    files, which cuts lineage (a lost executor never recomputes upstream work)
-    and gives exact row counts from file footers. The folder is
-    ``spark.checkpoint.dir``.
+    One job computes and writes the rows, which cuts lineage: a lost executor
+    never recomputes upstream work. Large data is written as compressed Parquet
+    (exact row counts come from file footers); ``small`` data -- a few
+    thousand rows -- as a reliable checkpoint, which costs less per write. The
+    folder is ``spark.checkpoint.dir``.
     """
+    if small:
+        return df.checkpoint(eager=True)
     path = new_output_path(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -74,7 +74,7 @@ def reject_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str
     A batch (one filing) is rejected whole when any of its keys exists already
     or repeats inside it; accepted and rejected rows add up to ``new``.
     """
-    bad = materialize(conflicting_batches(new, existing_keys, key, batch_key))
+    bad = materialize(conflicting_batches(new, existing_keys, key, batch_key), small=True)
     accepted = skew_safe_join(new, bad.select(*batch_key), on=list(batch_key), how="left_anti")
     return accepted, bad
 
@@ -82,7 +82,7 @@ def reject_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str
 def mark_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str] = ("url", "txn_pos"),
                    batch_key: Sequence[str] = ("url",)) -> DataFrame:
     """``new`` with ``accepted``: false for every row of a rejected batch."""
-    bad = materialize(conflicting_batches(new, existing_keys, key, batch_key)).select(
+    bad = materialize(conflicting_batches(new, existing_keys, key, batch_key), small=True).select(
         *batch_key, F.lit(True).alias("_bad"))
     marked = skew_safe_join(new, bad, on=list(batch_key), how="left")
     return marked.withColumn("accepted", F.col("_bad").isNull()).drop("_bad")
