@@ -18,6 +18,7 @@ def row(i, symbol, date, vol, cap=0):
 
 
 def table(spark):
+    # Made-up stored rows and quotes for the test.
     d = dt.date
     rows = [row(1, "ABC", d(2020, 9, 10), 0), row(2, "ABC", d(2020, 9, 9), 0), row(3, "ABC", d(2020, 9, 11), 5000),
             row(4, "ABC", d(2020, 9, 11), None), row(5, "XYZ", d(2020, 9, 11), 0)]

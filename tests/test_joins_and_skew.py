@@ -13,7 +13,7 @@ from insiderscan.schemas import TXN_SCHEMA
 
 
 def hot_table(spark, n=3000):
-    # A third of all rows share one key.
+    # Made-up rows for the test: a third of all rows share one key.
     rows = [(i, "HOT" if i % 3 == 0 else f"K{i % 97}", i * 2) for i in range(n)]
     return spark.createDataFrame(rows, "id bigint, k string, v bigint")
 

@@ -29,6 +29,7 @@ def txn(i, symbol, code, vol=VOL, cap=CAP, date=DAY, url=None):
 
 
 def case_table(spark):
+    # Made-up transactions for the test.
     rows, i = [], 0
     for symbol, (codes, vol, cap, _) in CASES.items():
         for code in codes:

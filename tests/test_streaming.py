@@ -28,6 +28,7 @@ def run(query):
 
 
 def test_manifest_entries_any_batching(spark):
+    # Made-up manifest lines, quotes and pages for the test.
     lines = [(1, "m/1", 1, "2020-09-11|u1 "), (2, "m/1", 2, "2020-09-11|u1"), (3, "m/1", 3, "bad line"),
              (4, "m/2", 1, "\t"), (5, "m/2", 2, "2020-09-10|u1"), (6, "m/3", 1, "2020-09-11|u1\r"),
              (7, "m/3", 2, "a|b|c")]
