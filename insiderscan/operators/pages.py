@@ -108,20 +108,22 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a small page set over every core before the Python pass.
+def spread_small_input(df: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Spread a small input over every core.
 
     A large input already arrives in at least one scan split per core, so it is
-    left as it is (no shuffle of raw pages). A small one -- fewer bytes than
-    one split per core -- may sit in a single split; parsing is far costlier
-    per byte than moving it, so it is repartitioned round-robin to use all cores.
+    left as it is (no shuffle of raw data). A small one -- fewer bytes than
+    one split per core -- may sit in a single split (one Parquet row group);
+    it is repartitioned round-robin to use all cores, unless it is below
+    ``min_bytes``, where one task is quicker than a shuffle. Page parsing is
+    far costlier per byte than moving pages, so pages are always spread.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split = spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB")
     split_bytes = int(split) if split.isdigit() else 128 * 1024 * 1024
     est = estimated_bytes(df)
-    if est is not None and est >= cores * split_bytes:
+    if est is not None and (est >= cores * split_bytes or est < min_bytes):
         return df
     return df.repartition(cores * 2)
 

@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from insiderscan.operators.pages import spread_small_input
 
 
+# Tables below this size are read by one task: spreading them costs more than it saves.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -26,12 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """Scan ``name`` under ``data_dir`` with an optional projection and predicate.
 
     With ``spread``, a table too small to fill one scan split per core (it may
-    sit in a single Parquet row group) is spread over the cores; filters and
-    column pruning still reach the scan. Large tables are left as scanned.
+    sit in a single Parquet row group) but not tiny is spread over the cores;
+    filters and column pruning still reach the scan. Large tables are left as
+    scanned.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
-        df = spread_small_input(df)
+        df = spread_small_input(df, min_bytes=SPREAD_MIN_BYTES)
     if where is not None:
         df = df.where(where)
     if columns is not None:
