@@ -97,3 +97,16 @@ def test_quote_refetch_list(spark, tmp_path):
     pages.write.parquet(str(folder / "quote_pages.parquet"))
     got = sorted(tuple(r) for r in quote_refetch_list(spark, str(folder)).collect())
     assert got == [("https://q/bad", "unusable", 2), ("https://q/none", "absent", 0)]
+
+
+def test_listing_rejections(spark, tmp_path):
+    from insiderscan.plans.discovery import listing_rejections
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    unequal = LISTING.replace('<a href="/doc/2">Bolt</a>', "Bolt")
+    line_rows(spark, ["L-ok", "L-unequal", "L-bot", "L-absent"]).write.parquet(str(folder / "url_lines.parquet"))
+    page_table(spark, [(1, "L-ok", LISTING), (2, "L-unequal", unequal), (3, "L-bot", "<p>bot check</p>")]) \
+        .write.parquet(str(folder / "listing_pages.parquet"))
+    got = sorted(tuple(r) for r in listing_rejections(spark, str(folder)).collect())
+    assert got == [("L-absent", "absent"), ("L-bot", "unready"), ("L-unequal", "unequal_links")]
