@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from insiderscan.functions import replay
+from insiderscan.functions.replay import replay_batches
 from insiderscan.operators import enrich as E
 from insiderscan.operators import ledger as L
 from insiderscan.operators import screen as S
@@ -18,6 +20,9 @@ from insiderscan.schemas import TXN_COLUMNS
 from insiderscan.sources import sinks
 from insiderscan.sources.tables import read_table
 
+# The per-group replay runs in Python workers; it travels by value, so executors need no install.
+cloudpickle.register_pickle_by_value(replay)
+
 
 def pages_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing pages -> manifest, filing pages -> transactions, quote pages -> market data -> signals.
@@ -77,44 +82,12 @@ def arrival_days(txns: DataFrame, partitions: int | None = None) -> DataFrame:
     return ordered.select("id", F.greatest(F.max("date").over(w), carry_in).alias("arrival_day"))
 
 
-_COUNTS_SCHEMA = T.StructType([
-    T.StructField("date", T.DateType()), T.StructField("symbol", T.StringType()),
-    T.StructField("acquired_or_disposed", T.StringType()), T.StructField("arrival_day", T.DateType()),
-    T.StructField("rows", T.LongType()), T.StructField("liquid", T.LongType()),
-])
 _EMIT_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("symbol", T.StringType()),
     T.StructField("acquired_or_disposed", T.StringType()), T.StructField("emit_day", T.DateType()),
 ])
 
 
-def replay_group(counts: pd.DataFrame, k: int, min_count: int) -> pd.DataFrame:
-    """Replay one (date, symbol) group day by day from its per-arrival-day counts.
-
-    State per code: rows arrived, liquid rows arrived, liquid rows already
-    emitted. On each arrival day the screen sees the arrived rows not yet
-    emitted; when the day's ratio passes, every code with at least
-    ``min_count`` such rows emits its pending liquid rows.
-    """
-    date, symbol = counts["date"].iloc[0], counts["symbol"].iloc[0]
-    arrived, liquid, emitted = {}, {}, {}
-    out = []
-    for day, part in counts.sort_values("arrival_day").groupby("arrival_day", sort=True):
-        for code, rows, liq in zip(part["acquired_or_disposed"], part["rows"], part["liquid"]):
-            arrived[code] = arrived.get(code, 0) + int(rows)
-            liquid[code] = liquid.get(code, 0) + int(liq)
-            emitted.setdefault(code, 0)
-        live = {c: arrived[c] - emitted[c] for c in arrived}
-        a, d = live.get("A", 0), live.get("D", 0)
-        if not (d == 0 or 200_000 * a > k * (a + d)):
-            continue
-        for code, n in live.items():
-            if n >= min_count and liquid[code] > emitted[code]:
-                out.append((date, symbol, code, day))
-                emitted[code] = liquid[code]
-    return pd.DataFrame(out, columns=["date", "symbol", "acquired_or_disposed", "emit_day"])
-
-
 def screen_replay(txns: DataFrame, seen: DataFrame | None = None, min_volume: int = S.MIN_VOLUME,
                   min_cap: int = S.MIN_CAP, min_ratio: float = S.MIN_RATIO,
                   min_count: int = S.MIN_COUNT) -> DataFrame:
@@ -122,8 +95,9 @@ def screen_replay(txns: DataFrame, seen: DataFrame | None = None, min_volume: in
     joining the seen rows of the next; adds ``replay_day``.
 
     Groups (date, symbol) evolve independently, so the sequential part runs on
-    per-group counts by arrival day and code -- a handful of rows per group --
-    while rows are counted and matched back natively.
+    per-group counts by arrival day and code -- a handful of entries per group,
+    however many rows the group holds -- in one ``mapInPandas`` pass, while rows
+    are counted and matched back natively.
     """
     k = S.ratio_threshold(min_ratio)
     cand = S.candidates(txns, seen)
@@ -134,10 +108,13 @@ def screen_replay(txns: DataFrame, seen: DataFrame | None = None, min_volume: in
     counts = (cand.groupBy("date", "symbol", "acquired_or_disposed", "arrival_day")
               .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_liquid").alias("liquid")))
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        return replay_group(pdf, k, min_count)
+    groups = counts.groupBy("date", "symbol").agg(F.collect_list(
+        F.struct("acquired_or_disposed", "arrival_day", "rows", "liquid")).alias("entries"))
+
+    def replay_all(batches):
+        return replay_batches(batches, k, min_count)
 
-    emits = counts.select(*_COUNTS_SCHEMA.names).groupBy("date", "symbol").applyInPandas(replay, _EMIT_SCHEMA)
+    emits = groups.mapInPandas(replay_all, _EMIT_SCHEMA)
     w = Window.partitionBy("date", "symbol", "acquired_or_disposed").orderBy("emit_day")
     spans = emits.withColumn("_after", F.lag("emit_day").over(w))
     keys = ["date", "symbol", "acquired_or_disposed"]
