@@ -44,3 +44,17 @@ def test_replay_matches_day_by_day_loop(spark, sf0001):
             emitted.add(idx)
             want.add((rid, str(day)))
     assert got == want
+
+
+def test_replay_group_step_by_step():
+    from insiderscan.functions.replay import replay_group
+
+    # Made-up counts for the test. Day 1: one liquid A -- too few. Day 2: a second liquid A
+    # arrives -- both are emitted. Day 3: a third liquid A alone never reaches two again.
+    entries = [("A", 1, 1, 1), ("A", 2, 1, 1), ("A", 3, 1, 1)]
+    assert replay_group("d", "S", entries, K, 2) == [("d", "S", "A", 2)]
+    # Disposals hold the ratio down until enough acquisitions arrive; then D rows pass too.
+    entries = [("A", 1, 4, 4), ("D", 1, 1, 1), ("A", 2, 1, 1)]
+    assert replay_group("d", "S", entries, K, 2) == [("d", "S", "A", 2)]
+    entries = [("A", 1, 4, 4), ("D", 1, 2, 2), ("A", 2, 5, 5)]
+    assert replay_group("d", "S", entries, K, 2) == [("d", "S", "A", 2), ("d", "S", "D", 2)]
