@@ -10,6 +10,7 @@ from insiderscan.operators import enrich as E
 from insiderscan.operators import screen as S
 from insiderscan.plans.screening import run_screen
 from insiderscan.schemas import TXN_COLUMNS
+from insiderscan.sources import textfiles
 from insiderscan.sources.sinks import write_snapshot
 from insiderscan.sources.tables import read_table
 
@@ -59,6 +60,12 @@ def quote_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.quote_worklist(txns, AS_OF, E.ROUND_BATCH)
 
 
+def write_quote_worklist(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Replace the quote worklist at ``path`` with the current enrichment round's URLs; return what readers now see."""
+    textfiles.write_url_list(quote_worklist(spark, data_dir), path)
+    return textfiles.read_url_list_version(spark, path)
+
+
 def validate_quote_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed feed records with the reason each rejected one fails."""
     return E.validate_quote_feed(read_table(spark, data_dir, "quote_feed")).select(
