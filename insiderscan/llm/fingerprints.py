@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bound(value: Column, use) -> Column:
+def bound(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)
 
@@ -30,7 +30,7 @@ def fingerprint(text: Column, size: int = 128, width: int = 5) -> Column:
         return (F.when(F.size(words) >= width, many).when(F.get(words, F.lit(0)) != "", F.array(F.xxhash64(words)))
                 .otherwise(F.array().cast("array<bigint>")))
 
-    return _smallest(F.array_distinct(_bound(F.split(plain, r"[ \t\n\x0B\f\r]+"), hashes)), size)
+    return _smallest(F.array_distinct(bound(F.split(plain, r"[ \t\n\x0B\f\r]+"), hashes)), size)
 
 
 def _smallest(values: Column, size: int) -> Column:
@@ -55,7 +55,7 @@ def merge_rows(parts: DataFrame, key: str, column: str, size: int = 128) -> Data
 
 def resemblance(a: Column, b: Column, size: int = 128) -> Column:
     """Estimated Jaccard similarity, from 0 to 1; two empty fingerprints are alike, and a null one is like nothing."""
-    share = _bound(merge(a, b, size), lambda union: F.when(F.size(union) == 0, 1.0).otherwise(
+    share = bound(merge(a, b, size), lambda union: F.when(F.size(union) == 0, 1.0).otherwise(
         F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)))
     return F.when(a == b, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insiderscan.llm import language, neardup, packing, pseudonyms, topk, warc
+from insiderscan.llm import language, licenses, neardup, packing, pieces, pseudonyms, topk, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all fetched pages and list the records read back from the archives."""
     return warc.archive_and_read(_table(spark, data_dir, "pages"))
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices found in all documents."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled subword ids of all documents, with the vocabulary in the folder that TOKENIZER_DIR names."""
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_documents(_table(spark, data_dir, "documents"), vocabulary)

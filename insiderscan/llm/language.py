@@ -138,6 +138,13 @@ def fit_model(examples: list[tuple[np.ndarray, np.ndarray, str]], idf: np.ndarra
     return model
 
 
+def _predicted(model: LanguageModel, text: str | None) -> tuple[str, float]:
+    if not text or not model.languages or not any(c.isalpha() for c in text):
+        return "und", 0.0
+    p = model.probabilities(text)
+    return model.languages[int(p.argmax())], float(p.max())
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row's whole text.
 
@@ -147,15 +154,30 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = LanguageModel(**shared.value)
+        known = LanguageModel(**shared.value)
         for batch in batches:
-            names, scores = [], []
-            for text, letters in zip(batch.column(1), batch.column(2)):
-                p = m.probabilities(text.as_py()) if letters.as_py() and m.languages else None
-                names.append("und" if p is None else m.languages[int(p.argmax())])
-                scores.append(0.0 if p is None else float(p.max()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("text").rlike(r"\p{L}").alias("letters"))
+            found = [_predicted(known, text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x for x, _ in found], pa.string()),
+                                              pa.array([y for _, y in found], pa.float64())], ["doc_id", "lang_pred", "score"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the rows whose language is ``und``; a null ``lang`` becomes the predicted one.
+
+    All other columns stay as they are. A model that knows no language rejects nothing.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    at, text = docs.columns.index("lang"), docs.columns.index("text")
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LanguageModel(**shared.value)
+        for batch in batches:
+            found = [_predicted(known, x.as_py())[0] for x in batch.column(text)]
+            langs = [old or new for old, new in zip(batch.column(at).to_pylist(), found)]
+            batch = pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(langs, pa.string()), *batch.columns[at + 1:]], batch.schema.names)
+            yield batch.filter(pa.array([x != "und" for x in found], pa.bool_()))
+
+    return docs.mapInArrow(label, docs.schema) if model.languages else docs

@@ -84,6 +84,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, width: int = 5, sk
             .withColumn("kept", F.col("component_id") == F.col("doc_id")))
 
 
+def keep_one(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group that ``near_duplicates`` found; rows without an id all stay."""
+    rest = docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return rest.select(docs.columns)
+    once = rest.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(x.as_py(), width) for x in batch.column(1)]
