@@ -52,15 +52,15 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.85, width: int = 5, sketch_size: int = 48,
-                    block_rows: int = 256, filter_bits: int = 1 << 24) -> DataFrame:
+                    block_rows: int = 1024, filter_bits: int = 1 << 24) -> DataFrame:
     """One row per document with its component of near duplicates.
 
     Reads ``doc_id`` (long) and ``text`` of ``docs`` and ignores all other columns. Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest document id that links reach, itself included) and
     ``kept`` (true for that document). A null, empty or blank text has an empty set and no links. Rows
     without an id are left out; rows that repeat an id count as copies of one document, which keeps its
-    largest set. ``block_rows`` bounds how many texts of one list are compared at a time, and
-    ``filter_bits`` the size of the filter sent to executors.
+    largest set. ``block_rows`` bounds how many texts of one list are compared at a time, or
+    fewer where they average over 1,000 shingles, and ``filter_bits`` the size of the filter sent to executors.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     sketched = stored(texts.mapInArrow(
@@ -214,10 +214,11 @@ def _links_across(lists: DataFrame, roots: DataFrame, sets: DataFrame, threshold
     Of the links found there, only those that join two components are returned.
     """
     placed = (lists.join(roots.select(F.col("node").alias("doc"), "root"), "doc", "left")
-              .select("value", "doc", F.coalesce("root", "doc").alias("root")))
-    mixed = (placed.groupBy("value").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .select("value", "doc", "n", F.coalesce("root", "doc").alias("root")))
+    size = F.greatest(F.count("*"), F.sum("n") / 1000)
+    mixed = (placed.groupBy("value").agg(F.count("*").alias("members"), size.alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
              .where("members > 2 and low <> high")
-             .select("value", F.ceil(F.col("members") / block_rows).cast("int").alias("blocks")))
+             .select("value", F.ceil(F.col("size") / block_rows).cast("int").alias("blocks")))
     tiled = (placed.join(mixed, "value")
              .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
