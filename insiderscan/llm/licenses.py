@@ -40,8 +40,9 @@ def _pairs(text: Column) -> Column:
 
 def _smallest(pairs: Column, bands: int) -> Column:
     """The smallest value of the pairs under each of ``bands`` hash functions."""
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)), lambda seed: F.array_min(
-        F.transform(pairs, lambda x: F.xxhash64(x, seed))))
+    def least(p: Column, seed: int) -> Column:
+        return F.array_min(F.transform(p, lambda x: F.xxhash64(x, F.lit(seed))))
+    return bound(pairs, lambda p: F.array(*[least(p, seed) for seed in range(bands)]))
 
 
 def _blocks(pairs: Column, bands: int) -> Column:
