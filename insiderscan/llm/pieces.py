@@ -18,7 +18,7 @@ from insiderscan.llm.hashing import PrefixHash, mix
 
 SPACE = 0x2581  # the mark that stands for a space in pieces
 LITERAL = 1 << 21  # added to that character where the text itself has it
-SEGMENT = 1 << 20
+SEGMENT = 1 << 21
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -52,10 +52,16 @@ class PieceSampler:
                     known.append((i, piece, -np.log(10 - score) if ranked else score))
         codes = [np.frombuffer(p.encode("utf-32-le"), np.uint32) for _, p, _ in known]
         ends = np.cumsum([len(c) for c in codes])
-        keys = PrefixHash(np.concatenate(codes)).spans(ends - [len(c) for c in codes], ends)
+        sizes = np.array([len(c) for c in codes])
+        hashes = PrefixHash(np.concatenate(codes))
+        keys = hashes.spans(ends - sizes, ends)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array([i for i, _, _ in known])[order]
         self.logs = sharpness * np.array([s for _, _, s in known])[order]
+        self.opens = np.zeros(1 << 22, bool)  # by the first bits of a key: whether a piece may begin so
+        for n in range(1, int(sizes.max()) + 1):
+            first = (ends - sizes)[sizes >= n]
+            self.opens[hashes.spans(first, first + n) >> np.uint64(42)] = True
         self.longest = max(len(c) for c in codes)
         self.single = np.zeros(2 * LITERAL, bool)
         self.single[[int(c[0]) for c in codes if len(c) == 1]] = True
@@ -78,12 +84,14 @@ class PieceSampler:
                 start = end
         out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in texts]
         held: list[int] = []
+        size = 0
         for i in range(len(parts)):
             held.append(i)
-            if i + 1 == len(parts) or sum(len(parts[j]) for j in held) >= SEGMENT:
+            size += len(parts[i])
+            if i + 1 == len(parts) or size >= SEGMENT:
                 for j, ids in zip(held, self._encode([parts[j] for j in held], keys[[owner[j] for j in held]], np.array([at[j] for j in held]))):
                     out[owner[j]].append(ids)
-                held = []
+                held, size = [], 0
         return [np.concatenate(x) for x in out]
 
     def _encode(self, parts: list[np.ndarray], seeds: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
@@ -146,11 +154,13 @@ class PieceSampler:
                 break
             left = starts[row] + offset
             key = hashes.spans(left, left + n)
+            open_still = self.opens[key >> np.uint64(42)]
+            row, offset, key = row[open_still], offset[open_still], key[open_still]
             i = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             hit = self.keys[i] == key
             found.append((base[row[hit]] + offset[hit], np.full(hit.sum(), n), offset[hit] + n, i[hit]))
         source, size, level, piece = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((source + size, level))
+        order = np.argsort((level << 42) + ((source + size) << 5) - size)  # by level and node, the longest piece first
         source, target, level, piece = source[order], (source + size)[order], level[order], piece[order]
         total = np.full(base[-1], -np.inf)
         total[base[:-1]] = 0
@@ -171,15 +181,20 @@ class PieceSampler:
         run -= np.repeat(run[heads] - chance[heads], width)
         number = np.zeros(base[-1], np.int64)
         number[target[heads]] = np.arange(len(heads))
-        run = np.minimum(run, 1) + np.repeat(np.arange(len(heads)), width)
         last = heads + width - 1
+        inner = np.ones(base[-1] + 1, bool)
+        inner[base] = False
+        ids = self.ids[piece]
 
         def draw(words, node, chance):
             node = base[words + 1] - 1 if node is None else node
             group = number[node]
-            edge = np.minimum(np.searchsorted(run, group + chance, side="right"), last[group])
-            edge = np.maximum(edge, heads[group])
-            return self.ids[piece[edge]], source[edge], ~np.isin(source[edge], base[:-1])
+            edge, end = heads[group], last[group]
+            late = np.flatnonzero((run[edge] <= chance) & (edge < end))
+            while len(late):
+                edge[late] += 1
+                late = late[(run[edge[late]] <= chance[late]) & (edge[late] < end[late])]
+            return ids[edge], source[edge], inner[source[edge]]
 
         return draw
 
@@ -199,8 +214,8 @@ def encode_documents(docs: DataFrame, vocabulary: list[tuple[str, float]], seed:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = PieceSampler(shared.value, **options)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 1500):
+                rows = batch.slice(start, 1500)
                 texts = [x or "" for x in rows.column(1).to_pylist()]
                 found = sampler.encode(texts, rows.column(2).to_numpy().view(np.uint64))
                 same = [sampler.decode(ids) == text for ids, text in zip(found, texts)]
