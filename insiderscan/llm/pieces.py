@@ -160,12 +160,16 @@ class PieceSampler:
             hit = self.keys[i] == key
             found.append((base[row[hit]] + offset[hit], np.full(hit.sum(), n), offset[hit] + n, i[hit]))
         source, size, level, piece = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort((level << 42) + ((source + size) << 5) - size)  # by level and node, the longest piece first
+        # By level, then node, the longest piece first. Both sorts are stable: the first merges runs in order, and
+        # the second counts, as short numbers allow that.
+        order = np.argsort(((source + size) << 5) - size, kind="stable")
+        level = level.astype(np.uint16) if level.max() < 1 << 16 else level
+        order = order[np.argsort(level[order], kind="stable")]
         source, target, level, piece = source[order], (source + size)[order], level[order], piece[order]
         total = np.full(base[-1], -np.inf)
         total[base[:-1]] = 0
         chance = np.zeros(len(source))
-        cuts = np.flatnonzero(np.diff(level, prepend=0, append=level[-1] + 1))
+        cuts = np.append(np.flatnonzero(np.diff(level.astype(np.int64), prepend=0)), len(level))
         for low, high in zip(cuts[:-1], cuts[1:]):  # all words' first characters, then their second ones, and so on
             reach = total[source[low:high]] + self.logs[piece[low:high]]
             heads = np.flatnonzero(np.diff(target[low:high], prepend=-1))
