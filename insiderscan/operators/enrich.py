@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insiderscan.functions.text import normalize_symbol, plain_integer, strip_text
-from insiderscan.operators.joins import materialize, measured_side, skew_safe_join
+from insiderscan.operators.joins import materialize, keyed_join
 from insiderscan.schemas import TXN_COLUMNS
 
 # Quote pages are addressed by lower-case symbol under this prefix.
@@ -164,7 +164,7 @@ def backfill_quotes(txns: DataFrame, quotes: DataFrame) -> DataFrame:
     q = quotes.select(F.col("symbol").alias("_qsym"), F.col("average_volume").alias("_qvol"),
                       F.col("market_cap").alias("_qcap"))
     keyed = txns.withColumn("_qsym", normalize_symbol("symbol"))
-    joined = skew_safe_join(keyed, q, on=["_qsym"], how="left", salt_from=["id"])
+    joined = keyed_join(keyed, q, on=["_qsym"], how="left")
     hit = (F.col("average_volume") == 0) & F.col("_qvol").isNotNull()
     out = (joined.withColumn("market_cap", F.when(hit, F.col("_qcap")).otherwise(F.col("market_cap")))
            .withColumn("average_volume", F.when(hit, F.col("_qvol")).otherwise(F.col("average_volume"))))
@@ -184,7 +184,7 @@ class BackfillResult:
 
 
 def backfill_until_stable(txns: DataFrame, quotes: DataFrame, as_of, batch: int | None = ROUND_BATCH,
-                          days: int = 1, max_rounds: int = 10_000) -> BackfillResult:
+                          days: int = 1) -> BackfillResult:
     """Repeat enrichment rounds until a round leaves the recent pending count unchanged.
 
     One round takes the ``batch`` pending rows with the highest id, keeps the
@@ -195,19 +195,17 @@ def backfill_until_stable(txns: DataFrame, quotes: DataFrame, as_of, batch: int
     once at the end. ``batch=None`` lifts the limit (one semi-join round).
     """
     quotes = quotes.select("symbol", "average_volume", "market_cap")
-    q_sym, quotes_small = measured_side(
-        quotes.select(F.col("symbol").alias("sym"), (F.col("average_volume") != 0).alias("resolves")))
-    work = skew_safe_join(
+    q_sym = materialize(
+        quotes.select(F.col("symbol").alias("sym"), (F.col("average_volume") != 0).alias("resolves")), "quote-symbols")
+    work = keyed_join(
         pending_rows(txns).select("id", "date", normalize_symbol("symbol").alias("sym")),
-        q_sym, on=["sym"], how="left", salt_from=["id"])
+        q_sym, on=["sym"], how="left")
     work = materialize(work.select("id", "date", "sym", F.coalesce("resolves", F.lit(False)).alias("resolves")))
     spark = txns.sparkSession
     done = spark.createDataFrame([], "sym string")
 
     def still_pending(enriched: DataFrame) -> DataFrame:
-        # Enriched symbols are a subset of the quote symbols, so they are small when the quotes are.
-        resolved = enriched.join(q_sym.where("resolves"), "sym", "left_semi")
-        return work.join(F.broadcast(resolved) if quotes_small else resolved, "sym", "left_anti")
+        return work.join(enriched.join(q_sym.where("resolves"), "sym", "left_semi"), "sym", "left_anti")
 
     def recent_count(enriched: DataFrame) -> int:
         return still_pending(enriched).where(is_recent(as_of, days)).count()
@@ -215,7 +213,7 @@ def backfill_until_stable(txns: DataFrame, quotes: DataFrame, as_of, batch: int
     before = recent_count(done)
     result = BackfillResult(table=txns, pending_before=before)
     current = before
-    for _ in range(max_rounds):
+    while True:
         pending = still_pending(done)
         picked = newest_rows(pending, batch) if batch is not None else pending
         symbols = (filter_recent(picked, as_of, days).select("sym").distinct()
@@ -229,8 +227,3 @@ def backfill_until_stable(txns: DataFrame, quotes: DataFrame, as_of, batch: int
     enriched_quotes = quotes.join(done.withColumnRenamed("sym", "symbol"), "symbol", "left_semi")
     result.table = backfill_quotes(txns, enriched_quotes)
     return result
-
-
-def txn_columns(df: DataFrame) -> DataFrame:
-    """Just the stored transaction columns, in their stored order."""
-    return df.select(*TXN_COLUMNS)

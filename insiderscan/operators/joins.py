@@ -1,25 +1,13 @@
-"""Join helpers for skewed keys.
-
-Issuer symbols are skewed: one symbol can hold a large share of all
-transactions. Joins keyed on such columns either broadcast the small side --
-only after its row count has been measured -- or salt the hot keys so that no
-single task receives a whole hot group.
-"""
+"""Joins on skewed keys, and intermediate results that cut lineage."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from insiderscan.session import new_output_path
 
-# Largest small side, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-# Number of salt buckets a hot key is split into when the small side is too big to broadcast.
-SALT_BUCKETS = 32
-
 
 def materialize(df: DataFrame, label: str = "stage", small: bool = False) -> DataFrame:
     """Write ``df`` under the shared folder and continue from what was written.
@@ -37,40 +25,14 @@ def materialize(df: DataFrame, label: str = "stage", small: bool = False) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def measured_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Checkpoint a join side (one job, files under ``spark.checkpoint.dir``) and report
-    whether its exact row count allows a broadcast."""
-    obs = Observation("join_side")
-    df = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
-    rows = obs.get.get("rows") if obs.get else None
-    if rows is None:
-        rows = df.count()
-    return df, rows <= max_rows
-
-
-def skew_safe_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                   salt_from: Sequence[str] | Column | None = None,
-                   max_rows: int = BROADCAST_MAX_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Join a large side to a side expected to be small, safely under key skew.
+def keyed_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join that keeps the left side's column order, followed by the right side's other columns.
 
-    The small side is materialised and counted first. Up to ``max_rows`` rows it
-    is broadcast, so the large side is never shuffled. Beyond that, every large
-    row gets a deterministic salt in ``[0, buckets)`` computed from
-    ``salt_from`` (columns unique per row, so a retried task computes the same
-    salt) and the small side is replicated once per salt, so each hot key is
-    spread over ``buckets`` tasks. Without ``salt_from`` (keys known to have no
-    hot values) the fallback is a plain shuffle join.
+    One issuer can hold a large share of all rows. Spark broadcasts the right side when its measured size
+    is below ``spark.sql.autoBroadcastJoinThreshold``; otherwise adaptive execution splits the shuffle
+    partitions that a hot key makes too large. No key is copied unless its partition is measured as skewed.
     """
     on = list(on)
-    semi = how in ("left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti")
-    order = list(big.columns) + ([] if semi else [c for c in small.columns if c not in on])
-    small, is_small = measured_side(small, max_rows)
-    if is_small:
-        return big.join(F.broadcast(small), on=on, how=how).select(*order)
-    if salt_from is None or (not semi and how not in ("inner", "left", "left_outer", "leftouter")):
-        # Keys without hot values (or join types salting cannot serve): a plain shuffle join.
-        return big.join(small, on=on, how=how).select(*order)
-    salt_cols = [F.col(c) for c in salt_from] if not isinstance(salt_from, Column) else [salt_from]
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_big.join(salted_small, on=on + ["_salt"], how=how).select(*order)
+    only_left = how.removeprefix("left").strip("_") in ("semi", "anti")
+    order = list(left.columns) + ([] if only_left else [c for c in right.columns if c not in on])
+    return left.join(right, on=on, how=how).select(*order)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insiderscan.operators.joins import materialize, skew_safe_join
+from insiderscan.operators.joins import materialize, keyed_join
 from insiderscan.schemas import TXN_COLUMNS
 
 
@@ -60,7 +60,7 @@ def conflicting_batches(new: DataFrame, existing_keys: DataFrame, key: Sequence[
     """
     key, batch_key = list(key), list(batch_key)
     new_keys = new.select(*key).dropDuplicates()
-    clash = skew_safe_join(existing_keys.select(*key), new_keys, on=key, how="left_semi")
+    clash = keyed_join(existing_keys.select(*key), new_keys, on=key, how="left_semi")
     repeated = new.groupBy(*key).count().where(F.col("count") > 1)
     return (clash.select(*batch_key).withColumn("reason", F.lit("existing_key"))
             .unionByName(repeated.select(*batch_key).withColumn("reason", F.lit("repeated_key")))
@@ -75,7 +75,7 @@ def reject_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str
     or repeats inside it; accepted and rejected rows add up to ``new``.
     """
     bad = materialize(conflicting_batches(new, existing_keys, key, batch_key), small=True)
-    accepted = skew_safe_join(new, bad.select(*batch_key), on=list(batch_key), how="left_anti")
+    accepted = keyed_join(new, bad.select(*batch_key), on=list(batch_key), how="left_anti")
     return accepted, bad
 
 
@@ -84,7 +84,7 @@ def mark_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str]
     """``new`` with ``accepted``: false for every row of a rejected batch."""
     bad = materialize(conflicting_batches(new, existing_keys, key, batch_key), small=True).select(
         *batch_key, F.lit(True).alias("_bad"))
-    marked = skew_safe_join(new, bad, on=list(batch_key), how="left")
+    marked = keyed_join(new, bad, on=list(batch_key), how="left")
     return marked.withColumn("accepted", F.col("_bad").isNull()).drop("_bad")
 
 

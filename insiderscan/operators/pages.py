@@ -100,44 +100,24 @@ LISTING_MARKER = Present("ready", "table", "class", "table")
 PAGE_KEEP = ("page_id", "url", "attempt", "fetched_at")
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (planning only, nothing runs)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def spread_small_input(df: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Spread a small input over every core.
-
-    A large input already arrives in at least one scan split per core, so it is
-    left as it is (no shuffle of raw data). A small one -- fewer bytes than
-    one split per core -- may sit in a single split (one Parquet row group);
-    it is repartitioned round-robin to use all cores, unless it is below
-    ``min_bytes``, where one task is quicker than a shuffle. Page parsing is
-    far costlier per byte than moving pages, so pages are always spread.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the number of partitions that ``spark.insiderscan.partitions`` names.
+
+    Unset, as for tables of many files, rows stay in their scan splits and nothing is shuffled. Set it where
+    small tables sit in single files and should still keep all cores busy.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB")
-    split_bytes = int(split) if split.isdigit() else 128 * 1024 * 1024
-    est = estimated_bytes(df)
-    if est is not None and (est >= cores * split_bytes or est < min_bytes):
-        return df
-    return df.repartition(cores * 2)
+    partitions = df.sparkSession.conf.get("spark.insiderscan.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def scan_pages(pages: DataFrame, extracts: Sequence, keep: Sequence[str] = PAGE_KEEP,
-               html_column: str = "html", spread: bool = True) -> DataFrame:
+               html_column: str = "html") -> DataFrame:
     """Parse every page once and add one column per extract; ``html`` is dropped."""
     keep = [k for k in keep if k in pages.columns and k != html_column]
     names = [e.name for e in extracts]
     if len(set(names)) != len(names) or set(names) & set(keep):
         raise ValueError(f"extract names must be unique and differ from kept columns: {names}")
-    src = pages.select(*keep, html_column)
-    if spread:
-        src = spread_small_input(src)
+    src = spread(pages.select(*keep, html_column))
     schema = T.StructType([src.schema[k] for k in keep]
                           + [T.StructField(e.name, e.spark_type()) for e in extracts])
     specs = [e.spec() for e in extracts]
@@ -193,15 +173,16 @@ def grid_to_rows(scanned: DataFrame, column: str, keys: Sequence[str]) -> DataFr
 
 
 def unique_headers(headers) -> F.Column:
-    """Stripped header texts, repeated ones suffixed ``.1``, ``.2`` ... so they can key a map."""
+    """Stripped header texts as map keys: a repeated one gets the first of ``.1``, ``.2`` ... that is still free."""
     stripped = F.transform(headers, lambda h: strip_text(h))
-    return F.transform(
-        stripped,
-        lambda h, i: F.when(
-            F.size(F.filter(F.slice(stripped, 1, i), lambda p: p == h)) == 0, h
-        ).otherwise(F.concat(h, F.lit("."),
-                             F.size(F.filter(F.slice(stripped, 1, i), lambda p: p == h)).cast("string"))),
-    )
+
+    def free(taken, header):
+        numbered = F.transform(F.sequence(F.lit(1), F.size(taken) + F.size(stripped) + 1), lambda n: F.concat(header, F.lit("."), n.cast("string")))
+        # Names that stand in the table as they are count as taken too.
+        return F.get(F.filter(numbered, lambda name: ~F.array_contains(taken, name) & ~F.array_contains(stripped, name)), F.lit(0))
+
+    return F.aggregate(stripped, F.array().cast("array<string>"), lambda taken, h: F.array_append(
+        taken, F.when(F.array_contains(taken, h), free(taken, h)).otherwise(h)))
 
 
 def table_rows(scanned: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

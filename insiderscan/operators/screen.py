@@ -7,8 +7,8 @@ mostly acquisitions, and the stock is liquid and large.
 
 Plan shape: the counts are one aggregation with map-side partial counts, so a
 hot symbol is reduced before it is shuffled; the per-(date, symbol) split is
-computed on that small aggregate; the qualifying keys are measured and
-broadcast (or salted) back onto the liquid candidates. No window function
+computed on that small aggregate; the qualifying keys are joined back onto the
+liquid candidates. No window function
 ever holds a whole (date, symbol) group in one task.
 """
 
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from insiderscan.operators.joins import skew_safe_join
+from insiderscan.operators.joins import keyed_join, materialize
 from insiderscan.schemas import SIGNAL_KEYS, TXN_COLUMNS
 
 # Default thresholds of the screen.
@@ -99,7 +99,7 @@ def acquisition_ratio_value() -> Column:
 def with_counts(cand: DataFrame, columns: Sequence[str] = ("n", "a", "d")) -> DataFrame:
     """Attach group counts to every candidate (skew-safe join on the group key)."""
     counts = group_counts(cand).select(*GROUP, *columns)
-    return skew_safe_join(cand, counts, on=GROUP, how="inner", salt_from=["id"])
+    return keyed_join(cand, counts, on=GROUP, how="inner")
 
 
 def same_side_count(cand: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def cluster_filter(cand: DataFrame, min_ratio: float = MIN_RATIO, min_count: int
     """Candidates (or ``rows`` drawn from them) whose group qualifies; no helper columns added."""
     keys = qualifying_groups(cand, min_ratio, min_count)
     target = cand if rows is None else rows
-    return skew_safe_join(target, keys, on=GROUP, how="left_semi", salt_from=["id"])
+    return keyed_join(target, keys, on=GROUP, how="left_semi")
 
 
 def screen_cluster_buys(txns: DataFrame, seen: DataFrame | None = None, min_volume: int = MIN_VOLUME,
@@ -142,6 +142,8 @@ def screen_cluster_buys(txns: DataFrame, seen: DataFrame | None = None, min_volu
     stored rows.
     """
     cand = candidates(txns, seen)
+    if seen is not None:
+        cand = materialize(cand, "candidates")  # counted, then filtered: the comparison with seen rows runs once
     liquid = liquidity_filter(cand, min_volume, min_cap)
     if acquisitions_only:
         liquid = liquid.where(F.col("acquired_or_disposed") == "A")

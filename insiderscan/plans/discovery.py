@@ -11,7 +11,7 @@ from insiderscan.functions.text import date_token as date_token_expr
 from insiderscan.functions.text import reformat_date as reformat_date_expr
 from insiderscan.operators import manifest as M
 from insiderscan.operators import pages as P
-from insiderscan.operators.joins import skew_safe_join
+from insiderscan.operators.joins import keyed_join
 from insiderscan.session import new_output_path
 from insiderscan.sources import textfiles
 from insiderscan.sources.tables import read_table
@@ -28,7 +28,7 @@ LISTING_TABLE = P.Table("table", "table", "class", "table")
 
 
 def _listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_pages", spread=False)
+    return read_table(spark, data_dir, "listing_pages")
 
 
 def html_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,7 @@ def discover(url_lines: DataFrame, pages: DataFrame, base_url: str = FILINGS_BAS
     """
     seeds = (M.url_list(url_lines.where(F.col("file_name").startswith(seed_prefix)))
              .groupBy("url").agg(F.min("line_id").alias("seq")))
-    candidates = skew_safe_join(pages, seeds.select("url"), on=["url"], how="left_semi")
-    scanned = P.scan_pages(candidates, [P.LISTING_MARKER, LISTING_TABLE])
+    scanned = keyed_join(P.scan_pages(pages, [P.LISTING_MARKER, LISTING_TABLE]), seeds.select("url"), on=["url"], how="left_semi")
     chosen = M.choose_attempt(scanned)
     ready = chosen.where(F.col("ready"))
     paired, rejected = P.attach_links(ready, "table", ["url", "page_id"], base_url)

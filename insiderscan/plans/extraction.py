@@ -19,7 +19,7 @@ from insiderscan.operators import ledger as L
 from insiderscan.operators import manifest as M
 from insiderscan.operators import pages as P
 from insiderscan.operators import records as R
-from insiderscan.operators.joins import materialize, skew_safe_join
+from insiderscan.operators.joins import materialize, keyed_join
 from insiderscan.schemas import EXTRACTED_COLUMNS
 from insiderscan.session import new_output_path
 from insiderscan.sources import sinks, textfiles
@@ -47,7 +47,7 @@ RECORD_EXTRACTS = (
 
 
 def _filing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "filing_pages", spread=False)
+    return read_table(spark, data_dir, "filing_pages")
 
 
 def select_by_attr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +125,12 @@ def _manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_for(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetched pages of the wanted URLs, chosen before any parsing.
+    """Fetched pages of the wanted URLs, as parsed rows.
 
-    The URL list is measured and broadcast when small, so the page table is
-    filtered where it is read and raw HTML is never shuffled; a very long list
-    falls back to a shuffle join on the URL (URLs have no hot values).
+    Call this after the pages are parsed: the join may shuffle its rows, and
+    extracted values are far smaller than raw HTML.
     """
-    return skew_safe_join(pages, wanted.select("url").distinct(), on=["url"], how="left_semi")
+    return keyed_join(pages, wanted.select("url").distinct(), on=["url"], how="left_semi")
 
 
 def marked_filing_pages(pages: DataFrame) -> DataFrame:
@@ -142,15 +141,15 @@ def marked_filing_pages(pages: DataFrame) -> DataFrame:
 def ready_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wanted filing URL: the chosen attempt's page id and whether it is ready."""
     wanted = M.wanted_urls(_manifest_lines(spark, data_dir))
-    pages = pages_for(_filing_pages(spark, data_dir), wanted)
-    return M.ready_pages(wanted, marked_filing_pages(pages)).select("url", "page_id", "ready")
+    pages = pages_for(marked_filing_pages(_filing_pages(spark, data_dir)), wanted)
+    return M.ready_pages(wanted, pages).select("url", "page_id", "ready")
 
 
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wanted filing URLs with no page (absent) or only unready attempts, for the next crawl."""
     wanted = M.wanted_urls(_manifest_lines(spark, data_dir))
-    pages = pages_for(_filing_pages(spark, data_dir), wanted)
-    return M.refetch_list(M.ready_pages(wanted, marked_filing_pages(pages)))
+    pages = pages_for(marked_filing_pages(_filing_pages(spark, data_dir)), wanted)
+    return M.refetch_list(M.ready_pages(wanted, pages))
 
 
 @dataclass
@@ -175,8 +174,7 @@ def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str
     parsed = M.parse_manifest(manifest_lines)
     entries = M.filter_proc_date(M.well_formed(parsed), proc_date)
     wanted = entries.groupBy("url").agg(F.min("line_id").alias("seq"))
-    candidates = pages_for(pages, wanted)
-    scanned = P.scan_pages(candidates, RECORD_EXTRACTS)
+    scanned = pages_for(P.scan_pages(pages, RECORD_EXTRACTS), wanted)
     chosen = M.choose_attempt(scanned)
     records = R.filing_records(chosen, key="url", page_columns=("url", "page_id", "ready", "attempts"))
     if materialize_records:

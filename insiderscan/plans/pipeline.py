@@ -12,7 +12,7 @@ from insiderscan.functions.replay import replay_batches
 from insiderscan.operators import enrich as E
 from insiderscan.operators import ledger as L
 from insiderscan.operators import screen as S
-from insiderscan.operators.joins import materialize, skew_safe_join
+from insiderscan.operators.joins import materialize, keyed_join
 from insiderscan.plans.discovery import discover
 from insiderscan.plans.extraction import extract_filings
 from insiderscan.plans.quotes import page_quotes, pages_to_quotes_df
@@ -33,20 +33,21 @@ def pages_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier screened rows and its signal keys are returned.
     """
     manifest_lines = read_table(spark, data_dir, "manifest_lines")
-    found = discover(read_table(spark, data_dir, "url_lines"), read_table(spark, data_dir, "listing_pages", spread=False))
+    found = discover(read_table(spark, data_dir, "url_lines"), read_table(spark, data_dir, "listing_pages"))
     next_line = manifest_lines.agg(F.max("line_id")).first()[0] or 0
     discovered = found.entries.select(
         (F.lit(next_line + 1) + F.monotonically_increasing_id()).alias("line_id"),
         F.lit("discovered").alias("file_name"), F.col("row_pos").cast("bigint").alias("line_no"),
-        F.concat_ws("|", "date", "url").alias("line"))
+        F.concat(F.coalesce("date", F.lit("")), F.lit("|"), "url").alias("line"))
+    discovered = materialize(discovered, "discovered")
     lines = manifest_lines.unionByName(discovered)
     stored = read_table(spark, data_dir, "insider_txns")
-    ext = extract_filings(lines, read_table(spark, data_dir, "filing_pages", spread=False), "all", materialize_records=True)
+    ext = extract_filings(lines, read_table(spark, data_dir, "filing_pages"), "all", materialize_records=True)
     accepted, _rejected = L.reject_conflicts(ext.transactions, stored.select("url", "txn_pos"))
     additions = L.as_stored(L.assign_ids(accepted, L.max_id(stored), ["seq", "txn_pos"]))
     additions = sinks.write_snapshot(additions, "txns-additions")
-    quotes = page_quotes(pages_to_quotes_df(read_table(spark, data_dir, "quote_pages", spread=False)))
-    enriched = E.backfill_quotes(stored.unionByName(additions), quotes)
+    quotes = page_quotes(pages_to_quotes_df(read_table(spark, data_dir, "quote_pages")))
+    enriched = materialize(E.backfill_quotes(stored.unionByName(additions), quotes), "enriched")
     kept = S.screen_cluster_buys(enriched, seen=read_table(spark, data_dir, "screened_txns"))
     return S.signal_keys(kept)
 
@@ -118,7 +119,7 @@ def screen_replay(txns: DataFrame, seen: DataFrame | None = None, min_volume: in
     w = Window.partitionBy("date", "symbol", "acquired_or_disposed").orderBy("emit_day")
     spans = emits.withColumn("_after", F.lag("emit_day").over(w))
     keys = ["date", "symbol", "acquired_or_disposed"]
-    matched = skew_safe_join(cand.where("_liquid"), spans, on=keys, how="inner", salt_from=["id"])
+    matched = keyed_join(cand.where("_liquid"), spans, on=keys, how="inner")
     kept = matched.where((F.col("arrival_day") <= F.col("emit_day"))
                          & (F.col("_after").isNull() | (F.col("arrival_day") > F.col("_after"))))
     return kept.select(*TXN_COLUMNS, F.col("emit_day").alias("replay_day"))

@@ -13,7 +13,7 @@ from insiderscan.operators import enrich as E
 from insiderscan.operators import fields as FS
 from insiderscan.operators import manifest as M
 from insiderscan.operators import pages as P
-from insiderscan.operators.joins import skew_safe_join
+from insiderscan.operators.joins import keyed_join
 from insiderscan.schemas import TXN_COLUMNS
 from insiderscan.sources.sinks import write_snapshot
 from insiderscan.sources.tables import read_table
@@ -45,7 +45,7 @@ def pages_to_quotes_df(pages: DataFrame, fields=QUOTE_FIELDS) -> DataFrame:
 
 
 def _quote_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_pages", spread=False)
+    return read_table(spark, data_dir, "quote_pages")
 
 
 def pages_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def pages_to_quotes_loose_symbol(spark: SparkSession, data_dir: str) -> DataFram
 
 def page_quotes(quotes: DataFrame) -> DataFrame:
     """One quote per upper-cased symbol from page quotes: earliest non-zero by (fetched_at, page_id), else latest."""
-    q = (quotes.where(F.col("symbol") != "")
+    q = (quotes.where(normalize_symbol("symbol") != "")
          .select(normalize_symbol("symbol").alias("symbol"), "average_volume", "market_cap",
                  F.col("fetched_at").alias("seen_at"), F.col("page_id").alias("seen_seq")))
     return E.choose_quotes(q)
@@ -77,8 +77,7 @@ def worklist_quotes(url_lines: DataFrame, pages: DataFrame, prefix: str = WORKLI
                     ) -> tuple[DataFrame, DataFrame]:
     """Quotes of the pages fetched for the worklist URLs, and worklist URLs without a page."""
     worklist = M.url_list(url_lines.where(F.col("file_name").startswith(prefix))).select("url").distinct()
-    fetched = skew_safe_join(pages, worklist, on=["url"], how="left_semi")
-    quotes = pages_to_quotes_df(fetched).select("url", "page_id", "fetched_at", "symbol",
+    quotes = keyed_join(pages_to_quotes_df(pages), worklist, on=["url"], how="left_semi").select("url", "page_id", "fetched_at", "symbol",
                                                 "average_volume", "market_cap")
     missing = worklist.join(pages.select("url"), "url", "left_anti")
     return quotes, missing
@@ -102,7 +101,7 @@ def quote_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     url_lines = read_table(spark, data_dir, "url_lines")
     pages = _quote_pages(spark, data_dir)
     worklist = M.url_list(url_lines.where(F.col("file_name").startswith(WORKLIST_FILES))).select("url").distinct()
-    attempts = skew_safe_join(pages.select("url"), worklist, on=["url"], how="left_semi").groupBy("url").agg(F.count(F.lit(1)).alias("attempts"))
+    attempts = keyed_join(pages.select("url"), worklist, on=["url"], how="left_semi").groupBy("url").agg(F.count(F.lit(1)).alias("attempts"))
     usable, _missing = worklist_quotes(url_lines, pages)
     return (worklist.join(usable.select("url").distinct(), "url", "left_anti")
             .join(attempts, "url", "left")

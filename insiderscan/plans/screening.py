@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderscan.operators import screen as S
-from insiderscan.operators.joins import materialize, skew_safe_join
+from insiderscan.operators.joins import materialize, keyed_join
 from insiderscan.sources import sinks
 from insiderscan.sources.tables import read_table
 
@@ -109,11 +109,13 @@ def _guarded_append(batch: DataFrame, path: str, key: list[str] | None) -> int:
     if key:
         try:
             existing = spark.read.parquet(path).select(*key)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             existing = None
         clash = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count() > 0
         if not clash and existing is not None:
-            found = skew_safe_join(existing, batch.select(*key).distinct(), on=key, how="left_semi")
+            found = keyed_join(existing, batch.select(*key).distinct(), on=key, how="left_semi")
             clash = found.limit(1).count() > 0
         if clash:
             return 0
@@ -133,7 +135,9 @@ def run_screen(txns: DataFrame, screened_path: str, signals_path: str,
     spark = txns.sparkSession
     try:
         seen = spark.read.parquet(screened_path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         seen = None
     kept = materialize(S.screen_cluster_buys(txns, seen=seen, **thresholds), "screen-output")
     signals = S.signal_keys(kept)

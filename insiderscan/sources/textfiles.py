@@ -16,33 +16,9 @@ from pyspark.sql import functions as F
 from insiderscan.operators.manifest import MANIFEST_SEPARATOR
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every text file under ``path``: ``file_name``, ``line_no`` (1-based), ``line``.
-
-    Each file is read whole and split on ``\\n`` (a trailing ``\\r`` stays in
-    the line), so numbering is exact; crawl files are small, one per run.
-    Lines that end the file with a newline do not produce an extra empty line.
-    """
-    files = spark.read.text(path, wholetext=True) \
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", "\\n\\z", "")
-    return (files.where(F.col("value") != "")
-            .select("file_name", F.posexplode(F.split(body, "\\n", -1)).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
-
-
-def with_sequence(lines: DataFrame) -> DataFrame:
-    """Add ``line_id``: rank of (file_name, line_no), i.e. file order then line order.
-
-    Uses a range-partitioned sort, not a single-partition window.
-    """
-    ordered = lines.orderBy("file_name", "line_no")
-    return ordered.withColumn("line_id", F.monotonically_increasing_id())
-
-
 def write_manifest(entries: DataFrame, path: str, sep: str = MANIFEST_SEPARATOR) -> None:
     """Append ``date<sep>url`` lines, headerless and unquoted, to the manifest folder ``path``."""
-    (entries.select(F.concat_ws(sep, F.col("date"), F.col("url")).alias("value"))
+    (entries.select(F.concat(F.coalesce("date", F.lit("")), F.lit(sep), F.coalesce("url", F.lit(""))).alias("value"))
      .write.mode("append").text(path))
 
 
@@ -51,11 +27,14 @@ def write_url_list(urls: DataFrame, path: str, column: str = "url") -> str:
 
     The list is versioned: each write adds ``version=<n>`` under ``path`` and
     readers (``read_url_list_version``) see only the newest version, so the
-    earlier content is gone for them without any file being deleted. Returns
-    the new version's folder.
+    earlier content is gone for them without any file being deleted. An empty
+    list is one blank line, which readers skip. Returns the new version's folder.
     """
     folder = f"{path.rstrip('/')}/version={time.time_ns()}"
-    urls.select(F.col(column).alias("value")).write.mode("errorifexists").text(folder)
+    lines = urls.select(F.col(column).alias("value"))
+    if lines.isEmpty():
+        lines = urls.sparkSession.range(1).select(F.lit("").alias("value"))
+    lines.write.mode("errorifexists").text(folder)
     return folder
 
 
@@ -63,7 +42,7 @@ def read_url_list_version(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the newest version of the URL list at ``path`` (``line``)."""
     versions = spark.read.text(path).select(F.col("value").alias("line"), F.col("version"))
     newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(newest), "version", "left_semi").select("line")
+    return versions.join(newest, "version", "left_semi").where("line <> ''").select("line")
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from insiderscan.operators import pages as P
 from insiderscan.operators import records as R
-from insiderscan.operators.joins import materialize, skew_safe_join
+from insiderscan.operators.joins import materialize, keyed_join
 from insiderscan.operators.manifest import choose_attempt
 from insiderscan.schemas import PAGE_SCHEMA, SHARES_TYPE
 from insiderscan.session import new_output_path
@@ -62,7 +62,7 @@ def start_filing_extract(pages: DataFrame, base: str, checkpoint: str, available
         scanned = P.scan_pages(batch, RECORD_EXTRACTS).where(F.col("ready"))
         best = choose_attempt(scanned).drop("attempts")
         prior = read_log(spark, choices_path, CHOICE_SCHEMA, before=batch_id)
-        beaten = (skew_safe_join(prior.select("url", _order().alias("_prior")),
+        beaten = (keyed_join(prior.select("url", _order().alias("_prior")),
                                  best.select("url", _order().alias("_new")),
                                  on=["url"], how="inner")
                   .where(F.col("_prior") <= F.col("_new")).select("url"))

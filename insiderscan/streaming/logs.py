@@ -12,11 +12,8 @@ from pyspark.sql import types as T
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<name>.parquet`` under ``data_dir``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(data_dir)
+    """Stream table ``name`` (``<name>.parquet`` under ``data_dir``), a single file or a folder of them."""
+    return folder_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schema, max_files)
 
 
 def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -44,9 +41,11 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int |
                                                T.StructField("write_id", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full).drop("write_id")
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     latest = df.groupBy("batch_id").agg(F.max("write_id").alias("write_id"))
-    return df.join(F.broadcast(latest), ["batch_id", "write_id"], "left_semi").drop("write_id")
+    return df.join(latest, ["batch_id", "write_id"], "left_semi").drop("write_id")

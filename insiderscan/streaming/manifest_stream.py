@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderscan.functions.text import WHITESPACE_CHARS, strip_text
-from insiderscan.operators.joins import skew_safe_join
+from insiderscan.operators.joins import keyed_join
 from insiderscan.operators.manifest import parse_manifest
 from insiderscan.schemas import LINE_SCHEMA
 from insiderscan.session import new_output_path
@@ -38,9 +38,10 @@ def start_manifest_entries(lines: DataFrame, out_path: str, quarantine_path: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch_entries(batch)
-        seen = read_log(spark, out_path, ENTRY_SCHEMA, before=batch_id).select("entry")
-        known = skew_safe_join(seen, new.select("entry"), on=["entry"], how="left_semi")
-        emitted = new.join(known, "entry", "left_anti")
+        # An entry seen again with a smaller line id is logged again; the table keeps the smallest.
+        seen = read_log(spark, out_path, ENTRY_SCHEMA, before=batch_id).select("entry", F.col("first_line_id").alias("known"))
+        known = keyed_join(seen, new.select("entry"), on=["entry"], how="left_semi").groupBy("entry").agg(F.min("known").alias("known"))
+        emitted = (new.join(known, "entry", "left").where("known is null or first_line_id < known").select(new.columns))
         write_batch(emitted, out_path, batch_id)
         write_batch(emitted.where(F.col("error").isNotNull()).select("entry", "first_line_id", "error"),
                     quarantine_path, batch_id)

@@ -1,14 +1,13 @@
-"""Skew handling: salted and broadcast joins agree, and the screen ignores partitioning and key skew."""
+"""Joins on hot keys, and the screen, which ignores partitioning and key skew."""
 
 import datetime as dt
 
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from insiderscan.operators import screen as S
-from insiderscan.operators.joins import skew_safe_join
+from insiderscan.operators.joins import keyed_join
 from insiderscan.schemas import TXN_SCHEMA
 
 
@@ -18,39 +17,13 @@ def hot_table(spark, n=3000):
     return spark.createDataFrame(rows, "id bigint, k string, v bigint")
 
 
-def test_salted_and_broadcast_joins_agree(spark):
+def test_join_keeps_rows_and_column_order(spark):
     big = hot_table(spark)
     small = spark.createDataFrame([("HOT", 1)] + [(f"K{j}", j) for j in range(0, 97, 2)], "k string, w bigint")
     for how in ("inner", "left", "left_semi", "left_anti"):
-        broadcast = skew_safe_join(big, small, on=["k"], how=how, salt_from=["id"])
-        salted = skew_safe_join(big, small, on=["k"], how=how, salt_from=["id"], max_rows=0, buckets=8)
-        plain = big.join(small, on="k", how=how).select(*broadcast.columns)
-        want = sorted(map(tuple, plain.collect()))
-        assert sorted(map(tuple, broadcast.collect())) == want, how
-        assert sorted(map(tuple, salted.collect())) == want, how
-
-
-def test_salted_join_spreads_the_hot_key(spark):
-    # Act as if the small side were too large for any broadcast, as on a big cluster.
-    settings_off = {"spark.sql.autoBroadcastJoinThreshold": "-1",
-                    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-                    "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {k: spark.conf.get(k, None) for k in settings_off}
-    for k, v in settings_off.items():
-        spark.conf.set(k, v)
-    try:
-        big = hot_table(spark)
-        small = spark.createDataFrame([("HOT", 1)], "k string, w bigint")
-        salted = skew_safe_join(big, small, on=["k"], how="inner", salt_from=["id"], max_rows=0, buckets=8)
-        per_task = [r["count"] for r in salted.groupBy(F.spark_partition_id().alias("p")).count().collect()]
-        assert sum(per_task) == 1000
-        assert max(per_task) < 1000 and len(per_task) > 1
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        got = keyed_join(big, small, on=["k"], how=how)
+        assert got.columns == ["id", "k", "v"] + (["w"] if how in ("inner", "left") else [])
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, big.join(small, "k", how).select(*got.columns).collect())), how
 
 
 def plain_screen(rows):

@@ -1,5 +1,7 @@
 """The in-task HTML tree helper on small hand-made pages."""
 
+import time
+
 from insiderscan.functions import markup
 
 LISTING = """<table class="table striped">
@@ -56,3 +58,9 @@ def test_grid_rows_one_and_two_cells():
 def test_malformed_markup_never_raises():
     for html in ["", None, "<<<>>>", "<div", "</div></div>", "<a href=>x</a"]:
         markup.parse(html)
+
+
+def test_unclosed_quote_takes_no_extra_time():
+    start = time.perf_counter()
+    markup.parse('<p>a</p><a href="x ' + "b' \" " * 30_000)
+    assert time.perf_counter() - start < 1

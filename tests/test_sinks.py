@@ -23,13 +23,6 @@ def test_write_url_list_overwrites(spark):
     assert [r.line for r in textfiles.read_url_list_version(spark, path).collect()] == ["new"]
 
 
-def test_read_lines_numbers_lines(spark):
-    path = new_output_path(spark, "lines-test")
-    spark.createDataFrame([("a\n\nb\r",)], "value string").coalesce(1).write.text(path)
-    rows = sorted((r.line_no, r.line) for r in textfiles.read_lines(spark, path).collect())
-    assert rows == [(1, "a"), (2, ""), (3, "b\r")]
-
-
 def test_archive_appends_on_same_run_date(spark):
     lines = spark.createDataFrame([("f", 1, "2020-09-11|u"), ("f", 2, " ")], "file_name string, line_no bigint, line string")
     path = new_output_path(spark, "archive-test")
@@ -52,3 +45,12 @@ def test_snapshot_reads_back(spark):
     df = spark.range(4).withColumn("x", F.col("id") * 2)
     back = sinks.write_snapshot(df, "snapshot-test")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_emptied_url_list_and_undated_manifest_line(spark):
+    base = new_output_path(spark, "text")
+    textfiles.write_url_list(spark.createDataFrame([("old",)], "url string"), base + "/urls")
+    textfiles.write_url_list(spark.createDataFrame([], "url string"), base + "/urls")
+    assert textfiles.read_url_list_version(spark, base + "/urls").count() == 0
+    textfiles.write_manifest(spark.createDataFrame([(None, "u")], "date string, url string"), base + "/manifest")
+    assert [r.value for r in spark.read.text(base + "/manifest").collect()] == ["|u"]
