@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked node the smallest node that it can reach.
 
-    ``links`` has columns ``a`` and ``b`` (long). Returns ``node`` and ``root`` for every node with a
-    link to another one; nodes without one are absent. Rows with a null end, self-links and repeats
+    ``links`` has columns ``a`` and ``b`` (long). Returns ``node`` and ``root`` for every node that
+    reaches a smaller one; all others are their own root and absent. Rows with a null end, self-links and repeats
     change nothing. Alternates two steps until the links stay the same: each node first points its
     larger neighbours, then its smaller ones, at the smallest of them. This takes about as many
     rounds as the logarithm of the longest path. Neighbours are only ever aggregated to a minimum, so

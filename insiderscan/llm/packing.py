@@ -49,11 +49,11 @@ def pack(docs: DataFrame, length: Column, longest: int = 2048, buckets: int = 16
     ``length`` gives a document's tokens. One with more than ``longest`` is cut into pieces of that size and a rest, so
     nothing is lost; one without tokens has a row with length 0 and no batch. A batch holds texts of one bucket,
     padded to ``padded_length``, and at most ``budget`` tokens with padding; only the last batch of a bucket may have
-    room left. Repeated rows are placed each. Places are counted in shards of about ``rows_per_shard``
+    room left. A null length counts as 0. Repeated rows are placed each. Places are counted in shards of about ``rows_per_shard``
     rows, so a length that most documents share is spread over many tasks.
     """
     budget = max(budget, longest)
-    sized = docs.select("doc_id", length.cast("long").alias("tokens")).checkpoint()
+    sized = docs.select("doc_id", F.coalesce(length.cast("long"), F.lit(0)).alias("tokens")).checkpoint()
     pieces = (sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.col("tokens") - 1) / longest)).cast("int"))))
               .select("doc_id", "piece", (F.col("piece").cast("long") * longest).alias("start"),
                       F.least(F.lit(longest), F.col("tokens") - F.col("piece") * longest).cast("int").alias("length")))
