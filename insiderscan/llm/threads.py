@@ -91,10 +91,10 @@ def _ancestors(whole: DataFrame) -> tuple[list[tuple[int, DataFrame]], DataFrame
         steps.append((distance, reach.where("ancestor is not null").select("tree", "id", "ancestor")))
         above = reach.select("tree", F.col("id").alias("ancestor"), F.col("ancestor").alias("next"),
                              F.col("depth").alias("more"), F.col("total").alias("added"))
-        reach = (reach.join(above, ["tree", "ancestor"], "left")
-                 .select("tree", "id", F.col("next").alias("ancestor"),
-                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                         (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")).checkpoint())
+        further = (reach.where("ancestor is not null").join(above, ["tree", "ancestor"])
+                   .select("tree", "id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"),
+                           (F.col("total") + F.col("added")).alias("total")))
+        reach = reach.where("ancestor is null").unionByName(further).checkpoint()
         distance *= 2
         open_rows = reach.agg(F.count("ancestor")).first()[0]
     return steps, reach.where("ancestor is null")
