@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
     """Stream table ``name`` (``<name>.parquet`` under ``data_dir``), a single file or a folder of them."""
-    return folder_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schema, max_files)
+    # As a pattern, the path may also be a single file; a plain path must be a folder.
+    return folder_stream(spark, f"{data_dir.rstrip('/')}/{name}[.]parquet", schema, max_files)
 
 
 def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
