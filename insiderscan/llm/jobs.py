@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,13 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+@cache
 def pseudonym_key() -> bytes:
-    """The secret key of the pseudonyms, from PSEUDONYM_KEY; a fixed one for trials where that is unset."""
-    return os.environ.get("PSEUDONYM_KEY", "trial key, not secret").encode()
+    """The secret key of the pseudonyms, from PSEUDONYM_KEY.
+
+    Where that is unset, a random one for this process: its pseudonyms match each other, but nobody can undo them.
+    """
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Pseudonyms for personal data that keep each value's format.
 
-Card and phone numbers, network addresses, dates, email addresses and quoted credentials are found, checked and
-replaced by another value of the same form. A keyed Feistel permutation does this, so equal values get equal
+Card, phone, account and social security numbers, network addresses, dates, email addresses and credentials are found,
+checked and replaced by another value of the same form. A keyed Feistel permutation does this, so equal values get equal
 pseudonyms in all documents, different ones stay different, and the holder of the key can undo them.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
-_CHARACTERS = {"digits": "0123456789", "hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "lower": "abcdefghijklmnopqrstuvwxyz",
+_CHARACTERS = {"digits": "0123456789", "hex": "abcdef", "HEX": "ABCDEF", "lower": "abcdefghijklmnopqrstuvwxyz",
                "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 200 * 365
 
@@ -26,8 +26,13 @@ PATTERN = re.compile(
     r"|(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}([.-])\d{3}\4\d{4}(?!\d)|(?<!\w)\+\d{8,15}(?!\d))"
     r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d)"
-    r"|(?<!\d)(?P<card>\d{4}([ -])\d{4}\7\d{4}\7\d{1,7}|\d{13,19})(?!\d)"
-    r"|(?i:\b(?:token|secret|password|passwd|api_?key)\b\s*[:=]\s*[\"'])(?P<credential>[A-Za-z0-9]{8,})(?=[\"'])")
+    r"|(?<![\w-])(?P<security>\d{3}-\d\d-\d{4})(?![\w-])"
+    r"|(?<!\w)(?P<account>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))(?!\w)"
+    r"|(?<!\d)(?P<card>\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{13,19})(?!\d)"
+    # A credential without quotes has a digit, as "password: forgotten" holds none.
+    r"|(?i:(?:token|secret|password|passwd|api_?key)\b\s*[:=]\s*)(?:(?P<quote>[\"'])(?P<quoted>[\w/+=.-]{8,})(?=(?P=quote))"
+    r"|(?P<credential>(?=[A-Za-z_/+=-]*\d)[\w/+=-]{8,}))"
+    r"|(?<!\w)(?:AKIA|ASIA)(?P<key_id>[A-Z0-9]{16})(?!\w)")
 
 
 def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -120,17 +125,45 @@ def _email(text: str, key: bytes, back: bool) -> str:
     return f"{name}@{domain}"
 
 
+def _security(text: str, key: bytes, back: bool) -> str | None:
+    area, group, serial = (int(x) for x in text.split("-"))
+    if area in (0, 666) or area >= 900 or not group or not serial:
+        return None
+    number = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    rest, serial = divmod(permute(number, 898 * 99 * 9999, key, "security", back), 9999)
+    area, group = divmod(rest, 99)
+    return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
+
+
+def account_check(country: str, body: str) -> str:
+    """The two check digits of an international bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{body}{country}00'.replace(' ', ''))) % 97:02d}"
+
+
+def _account(text: str, key: bytes, back: bool) -> str | None:
+    country, check, body = text[:2], text[2:4], text[4:]
+    if account_check(country, body) != check:
+        return None
+    for kind in ("upper", "digits"):
+        body = _symbols(body, _CHARACTERS[kind], key, "account-" + kind, back)
+    return country + account_check(country, body) + body
+
+
 def _credential(text: str, key: bytes, back: bool) -> str:
-    for kind in ("hex", "HEX"):
-        if set(text) <= set(_CHARACTERS[kind]):
-            return _symbols(text, _CHARACTERS[kind], key, "credential", back)
-    for kind in ("lower", "upper", "digits"):
-        text = _symbols(text, _CHARACTERS[kind], key, "credential-" + kind, back)
-    return text
+    def hexadecimal(x: str) -> bool:
+        return bool(re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", x))
+
+    plain = not hexadecimal(text)
+    while True:
+        for kind in ("lower", "upper", "digits") if plain else ("hex", "HEX", "digits"):
+            text = _symbols(text, _CHARACTERS[kind], key, "credential-" + kind, back)
+        if plain != hexadecimal(text):  # else it would be undone as a hexadecimal one
+            return text
 
 
 _REPLACE: dict[str, Callable[[str, bytes, bool], str | None]] = {
-    "email": _email, "address": _address, "phone": _phone, "date": _date, "card": _card, "credential": _credential}
+    "email": _email, "address": _address, "phone": _phone, "date": _date, "card": _card,
+    "security": _security, "account": _account, "quoted": _credential, "credential": _credential, "key_id": _credential}
 
 
 def replace_values(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
