@@ -108,6 +108,8 @@ def filing_records(scanned: DataFrame, key: str = "page_id",
     the section in force for each share count. Pages whose labels cannot be
     resolved, or that give a share count before any heading, get
     ``error = 'rejected'`` and NULL lists. Pages without a grid get empty lists.
+    ``fault`` names the first thing that is wrong with a page: ``leading_value``, ``no_section`` or
+    ``short_list``, which all keep it from loading, or ``no_shares``, which loads as one blank row.
     """
     page_columns = list(dict.fromkeys([key, *page_columns]))
     pub_text = ascii_only(join_texts(F.col(published)))
@@ -128,6 +130,9 @@ def filing_records(scanned: DataFrame, key: str = "page_id",
     orphan = F.exists("_shares", lambda s: s["section"].isNull())
     bad = F.col("_rejected") | orphan
 
+    n = F.size("_shares")
+    short = (F.size("_prices") < n) | (F.size("_codes") < n) | (F.size("_owned") < n)
+
     def vals(c):
         return F.transform(c, lambda s: s["value"])
 
@@ -140,6 +145,8 @@ def filing_records(scanned: DataFrame, key: str = "page_id",
         F.when(~bad, vals("_codes")).alias("codes"),
         F.when(~bad, vals("_owned")).alias("owned"),
         F.when(bad, F.lit("rejected")).alias("error"),
+        F.when(F.col("_rejected"), "leading_value").when(orphan, "no_section").when(short, "short_list")
+        .when(n == 0, "no_shares").alias("fault"),
     )
 
 

@@ -11,9 +11,9 @@ from insiderscan.functions.text import date_token as date_token_expr
 from insiderscan.functions.text import reformat_date as reformat_date_expr
 from insiderscan.operators import manifest as M
 from insiderscan.operators import pages as P
-from insiderscan.operators.joins import keyed_join
+from insiderscan.operators.joins import keyed_join, materialize
 from insiderscan.session import new_output_path
-from insiderscan.sources import textfiles
+from insiderscan.sources import sinks, textfiles
 from insiderscan.sources.tables import read_table
 
 # Base of relative filing links on listing pages.
@@ -71,20 +71,25 @@ class Discovery:
     entries: DataFrame
     rejected_pages: DataFrame
     refetch: DataFrame
+    outcomes: DataFrame
 
 
 def discover(url_lines: DataFrame, pages: DataFrame, base_url: str = FILINGS_BASE_URL,
-             seed_prefix: str = SEED_FILES) -> Discovery:
+             seed_prefix: str = SEED_FILES, materialize_pages: bool = False) -> Discovery:
     """Listing pages named by the seed lists -> manifest entries ``(date, url)``.
 
     Each seed URL uses its first ready attempt (a page holding the listing
     table). Pages whose link count differs from their row count are rejected
-    whole; seeds without a ready attempt are listed for refetch.
+    whole; seeds without a ready attempt are listed for refetch. ``outcomes``
+    tells for each seed what came of it. Set ``materialize_pages`` when several
+    outputs are used, so that pages are parsed once.
     """
     seeds = (M.url_list(url_lines.where(F.col("file_name").startswith(seed_prefix)))
              .groupBy("url").agg(F.min("line_id").alias("seq")))
     scanned = keyed_join(P.scan_pages(pages, [P.LISTING_MARKER, LISTING_TABLE]), seeds.select("url"), on=["url"], how="left_semi")
     chosen = M.choose_attempt(scanned)
+    if materialize_pages:
+        chosen = materialize(chosen, "listings")
     ready = chosen.where(F.col("ready"))
     paired, rejected = P.attach_links(ready, "table", ["url", "page_id"], base_url)
     entries = paired.select(F.col("url").alias("listing_url"), "row_pos",
@@ -95,7 +100,32 @@ def discover(url_lines: DataFrame, pages: DataFrame, base_url: str = FILINGS_BAS
                .select("url", F.when(F.col("attempts").isNull(), F.lit("absent"))
                        .otherwise(F.lit("unready")).alias("reason"),
                        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
-    return Discovery(entries=entries, rejected_pages=rejected, refetch=refetch)
+    unequal = F.size("table.rows") != F.size("table.links")
+    outcome = (F.when(F.col("ready").isNull(), "absent").when(~F.col("ready"), "unready")
+               .when(unequal, "unequal_links").otherwise("listed"))
+    outcomes = (seeds.select("url").join(chosen.select("url", "page_id", "ready", "table"), "url", "left")
+                .select("url", outcome.alias("outcome"), F.when(F.col("ready"), F.col("page_id")).alias("page_id"),
+                        F.when(F.col("ready") & ~unequal, F.size("table.rows")).otherwise(0).cast("bigint").alias("entries")))
+    return Discovery(entries=entries, rejected_pages=rejected, refetch=refetch, outcomes=outcomes)
+
+
+def run_discovery(url_lines: DataFrame, pages: DataFrame, manifest_path: str, rejected_path: str,
+                  refetch_path: str) -> Discovery:
+    """Discovery run: append the entries to the manifest as text, file rejected pages with their reason
+    and replace the list of seeds to fetch again."""
+    found = discover(url_lines, pages, materialize_pages=True)
+    textfiles.write_manifest(found.entries, manifest_path)
+    sinks.append_table(found.rejected_pages, rejected_path)
+    textfiles.write_url_list(found.refetch, refetch_path)
+    return found
+
+
+def discover_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run discovery over the seeded listing pages; returns what came of each seed."""
+    found = run_discovery(read_table(spark, data_dir, "url_lines"), _listing_pages(spark, data_dir),
+                          new_output_path(spark, "manifest"), new_output_path(spark, "listing-rejections"),
+                          new_output_path(spark, "listing-refetch"))
+    return found.outcomes
 
 
 def listing_to_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from insiderscan.operators import enrich as E
 from insiderscan.operators import screen as S
 from insiderscan.plans.screening import run_screen
 from insiderscan.schemas import TXN_COLUMNS
+from insiderscan.session import new_output_path
 from insiderscan.sources import textfiles
 from insiderscan.sources.sinks import write_snapshot
 from insiderscan.sources.tables import read_table
@@ -95,6 +96,19 @@ def enrich_then_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.screen_cluster_buys(updated, seen=read_table(spark, data_dir, "screened_txns"))
 
 
+def enrich_until_stable_then_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full enrichment run: rounds until the recent pending count stops changing, then one screen.
+
+    Writes the enriched table, the pending count after each round, the kept rows and their signal keys.
+    """
+    result = E.backfill_until_stable(_txns(spark, data_dir), feed_quotes(spark, data_dir), AS_OF)
+    counts = enumerate([result.pending_before, *result.pending_after_round])
+    write_snapshot(spark.createDataFrame(list(counts), "round int, pending bigint"), "enrichment-rounds")
+    table = write_snapshot(result.table.select(*TXN_COLUMNS), "txns-stable")
+    return run_screen(table, new_output_path(spark, "screened"), new_output_path(spark, "signals"),
+                      earlier=read_table(spark, data_dir, "screened_txns")).kept
+
+
 def enrich_and_screen_run(txns: DataFrame, feed: DataFrame, snapshot_path: str, screened_path: str,
                           signals_path: str):
     """The enrichment entry point as a job: back-fill from the feed into a new snapshot, then

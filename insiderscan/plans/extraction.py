@@ -102,7 +102,7 @@ def scanned_filings(pages: DataFrame) -> DataFrame:
 
 def filing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per filing page: url, published, symbol and the four transaction lists."""
-    return R.filing_records(scanned_filings(_filing_pages(spark, data_dir)))
+    return R.filing_records(scanned_filings(_filing_pages(spark, data_dir))).drop("fault")
 
 
 def explode_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +155,13 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class Extraction:
     """Outputs of the extract job: the transactions, and what needs attention (malformed
-    manifest lines, URLs to fetch again, filings whose grid could not be read)."""
+    manifest lines, URLs to fetch again, filings whose grid could not be read). ``records`` has
+    one row for each wanted URL that was fetched."""
     transactions: DataFrame
     malformed_lines: DataFrame
     refetch: DataFrame
     rejected_records: DataFrame
+    records: DataFrame
 
 
 def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str = "all",
@@ -184,14 +186,13 @@ def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str
         wanted.select("url").join(records.select("url", "page_id", "ready", "attempts"), "url", "left")
         .select("url", "page_id", F.coalesce("ready", F.lit(False)).alias("ready"),
                 F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
-    rejected = (records.where(F.col("error").isNotNull())
-                .select("url", "page_id", F.col("error").alias("reason"))
-                .unionByName(R.short_records(records, keys=("url", "page_id")).select("url", "page_id", "reason")))
+    rejected = records.where(F.col("fault").isNotNull()).select("url", "page_id", F.col("fault").alias("reason"))
     return Extraction(
         transactions=rows.join(wanted, "url").select(*EXTRACTED_COLUMNS, "page_id", "seq"),
         malformed_lines=parsed.where(F.col("error").isNotNull()),
         refetch=refetch,
         rejected_records=rejected,
+        records=records,
     )
 
 
@@ -201,6 +202,29 @@ def filings_to_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ext.transactions.select(*EXTRACTED_COLUMNS)
 
 
+def filing_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wanted filings whose chosen page could not be read into transactions, with the page and the reason."""
+    return extract_filings(_manifest_lines(spark, data_dir), _filing_pages(spark, data_dir)).rejected_records
+
+
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each manifest date's filings got: listed, fetched, readable, extracted and stored."""
+    lines = _manifest_lines(spark, data_dir)
+    entries = M.well_formed(M.parse_manifest(lines)).select("date", "url").distinct()
+    records = extract_filings(lines, _filing_pages(spark, data_dir)).records
+    unread = F.col("fault").isin("leading_value", "no_section", "short_list")
+    states = records.select(
+        "url", F.when(~F.col("ready"), "unready").when(unread, "rejected").otherwise("extracted").alias("state"),
+        F.greatest(F.lit(1), F.size("shares")).alias("rows"))
+    stored = read_table(spark, data_dir, "insider_txns", ["url"]).distinct().withColumn("stored", F.lit(True))
+    state = F.coalesce("state", F.lit("absent"))
+    return (entries.join(states, "url", "left").join(stored, "url", "left").groupBy("date")
+            .agg(F.count("*").alias("listed"),
+                 *[F.count_if(state == s).alias(s) for s in ("absent", "unready", "rejected", "extracted")],
+                 F.coalesce(F.sum(F.when(state == "extracted", F.col("rows"))), F.lit(0)).alias("transactions"),
+                 F.count("stored").alias("stored")))
+
+
 @dataclass
 class AppendReport:
     """Outcome of a batch load: rows appended, filings rejected, and where things were written."""
@@ -208,6 +232,7 @@ class AppendReport:
     rejected_filings: DataFrame
     refetch: DataFrame
     malformed_lines: DataFrame
+    rejected_records: DataFrame
     table_path: str
     archive_path: str
     rows_written: int
@@ -227,15 +252,18 @@ def append_extracted(extracted: DataFrame, stored: DataFrame, table_path: str) -
 
 def append_new_transactions_job(manifest_lines: DataFrame, pages: DataFrame, stored: DataFrame,
                                 table_path: str, archive_path: str, run_date: str = RUN_DATE,
-                                refetch_path: str | None = None) -> AppendReport:
-    """Batch load: extract, reject clashing filings whole, append with new ids, archive the
-    consumed manifest lines, and write the URLs to fetch again when ``refetch_path`` is given."""
+                                refetch_path: str | None = None, rejections_path: str | None = None) -> AppendReport:
+    """Batch load: extract, reject clashing filings whole, append with new ids and archive the consumed
+    manifest lines. ``refetch_path`` takes the URLs to fetch again, ``rejections_path`` the filings that
+    could not be read, with the reason."""
     ext = extract_filings(manifest_lines, pages, "all", materialize_records=True)
     appended, bad, written = append_extracted(ext.transactions, stored, table_path)
     sinks.archive_manifest(manifest_lines, archive_path, run_date)
     if refetch_path:
         textfiles.write_url_list(ext.refetch, refetch_path)
-    return AppendReport(appended, bad, ext.refetch, ext.malformed_lines, table_path, archive_path, written)
+    if rejections_path:
+        sinks.append_table(ext.rejected_records, rejections_path)
+    return AppendReport(appended, bad, ext.refetch, ext.malformed_lines, ext.rejected_records, table_path, archive_path, written)
 
 
 def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,5 +272,6 @@ def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         _manifest_lines(spark, data_dir), _filing_pages(spark, data_dir),
         read_table(spark, data_dir, "insider_txns"),
         new_output_path(spark, "txns-appended"), new_output_path(spark, "manifest-archive"),
-        refetch_path=new_output_path(spark, "filing-refetch"))
+        refetch_path=new_output_path(spark, "filing-refetch"),
+        rejections_path=new_output_path(spark, "filing-rejections"))
     return report.appended.select(*EXTRACTED_COLUMNS, "market_cap", "average_volume")

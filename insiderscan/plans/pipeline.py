@@ -1,7 +1,9 @@
-"""End-to-end jobs: fetched pages to signals, and the daily replay of the incremental screen."""
+"""End-to-end jobs: fetched pages to signals, the daily load and screen, and the replay of the screen over history."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,11 +14,14 @@ from insiderscan.functions.replay import replay_batches
 from insiderscan.operators import enrich as E
 from insiderscan.operators import ledger as L
 from insiderscan.operators import screen as S
-from insiderscan.operators.joins import materialize, keyed_join
+from insiderscan.operators.joins import materialize
 from insiderscan.plans.discovery import discover
-from insiderscan.plans.extraction import extract_filings
+from insiderscan.plans.enrichment import feed_quotes
+from insiderscan.plans.extraction import AppendReport, append_new_transactions_job, extract_filings
 from insiderscan.plans.quotes import page_quotes, pages_to_quotes_df
+from insiderscan.plans.screening import ScreenRun, run_screen
 from insiderscan.schemas import TXN_COLUMNS
+from insiderscan.session import new_output_path
 from insiderscan.sources import sinks
 from insiderscan.sources.tables import read_table
 
@@ -91,11 +96,12 @@ _EMIT_SCHEMA = T.StructType([
 
 def screen_replay(txns: DataFrame, seen: DataFrame | None = None, min_volume: int = S.MIN_VOLUME,
                   min_cap: int = S.MIN_CAP, min_ratio: float = S.MIN_RATIO,
-                  min_count: int = S.MIN_COUNT) -> DataFrame:
+                  min_count: int = S.MIN_COUNT, arrivals: DataFrame | None = None) -> DataFrame:
     """Rows the incremental screen emits when run once per arrival day, each day's output
     joining the seen rows of the next; adds ``replay_day``.
 
-    Groups (date, symbol) evolve independently, so the sequential part runs on
+    ``arrivals`` gives the ``arrival_day`` of each ``id``; rows without one take no part. Where it is
+    absent, arrival days are derived from the ids. Groups (date, symbol) evolve independently, so the sequential part runs on
     per-group counts by arrival day and code -- a handful of entries per group,
     however many rows the group holds -- in one ``mapInPandas`` pass, while rows
     are counted and matched back natively.
@@ -103,7 +109,7 @@ def screen_replay(txns: DataFrame, seen: DataFrame | None = None, min_volume: in
     k = S.ratio_threshold(min_ratio)
     cand = S.candidates(txns, seen)
     # Ids are unique, so this join has no hot keys: a plain equi-join on id.
-    cand = cand.join(arrival_days(txns), "id")
+    cand = cand.join(arrival_days(txns) if arrivals is None else arrivals, "id")
     liquid = (F.col("average_volume") > min_volume) & (F.col("market_cap") > min_cap)
     cand = cand.withColumn("_liquid", liquid)
     counts = (cand.groupBy("date", "symbol", "acquired_or_disposed", "arrival_day")
@@ -118,13 +124,63 @@ def screen_replay(txns: DataFrame, seen: DataFrame | None = None, min_volume: in
     emits = groups.mapInPandas(replay_all, _EMIT_SCHEMA)
     w = Window.partitionBy("date", "symbol", "acquired_or_disposed").orderBy("emit_day")
     spans = emits.withColumn("_after", F.lag("emit_day").over(w))
-    keys = ["date", "symbol", "acquired_or_disposed"]
-    matched = keyed_join(cand.where("_liquid"), spans, on=keys, how="inner")
-    kept = matched.where((F.col("arrival_day") <= F.col("emit_day"))
-                         & (F.col("_after").isNull() | (F.col("arrival_day") > F.col("_after"))))
+    # The day range is part of the join, so a busy group's rows never meet all of its emissions in the output.
+    rows, spans = cand.where("_liquid").alias("rows"), spans.alias("spans")
+    same = [F.col(f"rows.{c}") == F.col(f"spans.{c}") for c in ("date", "symbol", "acquired_or_disposed")]
+    within = (F.col("arrival_day") <= F.col("emit_day")) & (F.col("_after").isNull() | (F.col("arrival_day") > F.col("_after")))
+    kept = rows.join(spans, same[0] & same[1] & same[2] & within).select("rows.*", "emit_day")
     return kept.select(*TXN_COLUMNS, F.col("emit_day").alias("replay_day"))
 
 
 def screen_replay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily replay over the stored history, starting from the earlier screened rows."""
     return screen_replay(read_table(spark, data_dir, "insider_txns"), read_table(spark, data_dir, "screened_txns"))
+
+
+def replay_signal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal keys that the screen would have produced, run on every arrival day, each with its first day."""
+    utc = F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone()))
+    arrivals = (read_table(spark, data_dir, "txn_arrivals").where("arrived_at is not null")
+                .groupBy("id").agg(F.min(utc).alias("arrival_day")))
+    kept = screen_replay(read_table(spark, data_dir, "insider_txns"), read_table(spark, data_dir, "screened_txns"),
+                         arrivals=arrivals)
+    key = ["date", "symbol", "common_stock_or_derivative", "acquired_or_disposed"]
+    return kept.dropna(subset=key).groupBy(*key).agg(F.min("replay_day").alias("first_day"))
+
+
+# ---------------------------------------------------------------------------
+# Daily load
+
+
+@dataclass
+class DailyRun:
+    """Outcome of a daily run: the load, the back-filled table, and the screen."""
+    load: AppendReport
+    table: DataFrame
+    screen: ScreenRun
+
+
+def daily_run(manifest_lines: DataFrame, pages: DataFrame, stored: DataFrame, quotes: DataFrame,
+              screened: DataFrame, base: str) -> DailyRun:
+    """Load new filings, back-fill market data, then screen old and loaded rows together.
+
+    Everything is written to new folders under ``base``: appended rows, archive, refetch list, rejections,
+    the whole back-filled ``table``, and the kept rows and signal keys. A second run over the tables that the
+    first one wrote loads nothing and keeps nothing.
+    """
+    base = base.rstrip("/")
+    load = append_new_transactions_job(
+        manifest_lines, pages, stored, f"{base}/appended", f"{base}/archive",
+        refetch_path=f"{base}/refetch", rejections_path=f"{base}/rejections")
+    sinks.append_table(load.rejected_filings, f"{base}/conflicts")
+    whole = stored.unionByName(load.appended)
+    table = sinks.write_snapshot(E.backfill_quotes(whole, quotes).select(*TXN_COLUMNS), "txns-daily", path=f"{base}/table")
+    return DailyRun(load, table, run_screen(table, f"{base}/screened", f"{base}/signals", earlier=screened))
+
+
+def load_then_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily run over the folder's tables; the kept rows, and whether this run loaded them."""
+    stored = read_table(spark, data_dir, "insider_txns")
+    run = daily_run(read_table(spark, data_dir, "manifest_lines"), read_table(spark, data_dir, "filing_pages"), stored,
+                    feed_quotes(spark, data_dir), read_table(spark, data_dir, "screened_txns"), new_output_path(spark, "daily"))
+    return run.screen.kept.select(*[c for c in TXN_COLUMNS if c != "id"], (F.col("id") > L.max_id(stored)).alias("loaded"))

@@ -73,6 +73,22 @@ def enrich_from_quote_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot(updated.select(*TXN_COLUMNS), "txns-page-enriched")
 
 
+def unfilled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols whose stored rows still wait for market data after all fetched quote pages are used.
+
+    Each comes with the rows it holds up and the reason: no page was fetched for it (absent), or none helps (unusable).
+    """
+    txns = read_table(spark, data_dir, "insider_txns", ["symbol", "date", "average_volume", "market_cap"])
+    waiting = (E.pending_rows(E.backfill_quotes(txns, page_quotes(pages_to_quotes(spark, data_dir))))
+               .groupBy(normalize_symbol("symbol").alias("symbol"))
+               .agg(F.count("*").alias("pending"), F.min("date").alias("first_date"))
+               .withColumn("url", F.concat(F.lit(E.QUOTE_URL_PREFIX), F.lower("symbol"))))
+    fetched = _quote_pages(spark, data_dir).groupBy("url").agg(F.count("*").alias("pages"))
+    return waiting.join(fetched, "url", "left").select(
+        "symbol", "pending", "first_date", F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
+        F.when(F.col("pages").isNull(), "absent").otherwise("unusable").alias("reason"))
+
+
 def worklist_quotes(url_lines: DataFrame, pages: DataFrame, prefix: str = WORKLIST_FILES
                     ) -> tuple[DataFrame, DataFrame]:
     """Quotes of the pages fetched for the worklist URLs, and worklist URLs without a page."""

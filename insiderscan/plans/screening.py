@@ -124,21 +124,23 @@ def _guarded_append(batch: DataFrame, path: str, key: list[str] | None) -> int:
 
 def run_screen(txns: DataFrame, screened_path: str, signals_path: str,
                screened_key: list[str] | None = None, signal_key: list[str] | None = None,
-               **thresholds) -> ScreenRun:
+               earlier: DataFrame | None = None, **thresholds) -> ScreenRun:
     """Screen ``txns`` against the screened table at ``screened_path`` and append the results.
 
     The kept rows are written out before either append, because the screen
     reads the table it appends to. The screened rows and the signal keys are
     appended independently; with a key, a conflicting batch is dropped whole
-    and only that append writes nothing.
+    and only that append writes nothing. ``earlier`` holds screened rows that are
+    kept elsewhere.
     """
     spark = txns.sparkSession
+    seen = earlier
     try:
-        seen = spark.read.parquet(screened_path)
+        here = spark.read.parquet(screened_path)
+        seen = here if earlier is None else earlier.unionByName(here)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        seen = None
     kept = materialize(S.screen_cluster_buys(txns, seen=seen, **thresholds), "screen-output")
     signals = S.signal_keys(kept)
     written = _guarded_append(kept, screened_path, screened_key)

@@ -72,8 +72,7 @@ def start_filing_extract(pages: DataFrame, base: str, checkpoint: str, available
         rows = R.project_transactions(R.explode_aligned(records, keys=("url", "page_id")), keys=("page_id",))
         write_batch(records.select(*CHOICE_SCHEMA.names), choices_path, batch_id)
         write_batch(rows.select(*ROW_SCHEMA.names), rows_path, batch_id)
-        rejected = (records.where(F.col("error").isNotNull()).select("url", "page_id", F.col("error").alias("reason"))
-                    .unionByName(R.short_records(records, keys=("url", "page_id")).select("url", "page_id", "reason")))
+        rejected = records.where(F.col("fault").isNotNull()).select("url", "page_id", F.col("fault").alias("reason"))
         write_batch(rejected, quarantine_path, batch_id)
 
     writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -13,14 +13,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderscan.operators import ledger as L
+from insiderscan.operators.joins import keyed_join
+from insiderscan.operators.manifest import wanted_urls
 from insiderscan.plans.extraction import extract_filings
 from insiderscan.schemas import EXTRACTED_COLUMNS, TXN_SCHEMA
 from insiderscan.streaming.logs import read_log, write_batch
 
 REJECTED_COLUMNS = ["url", "reason"]
+UNREADABLE_SCHEMA = "url string, page_id bigint, reason string"
+
+
+def pages_around(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The range of ``pages`` by id that holds all pages of the ``wanted`` URLs.
+
+    Only the narrow columns are read to find it; the range then reaches the scan of the HTML. Ids follow
+    fetch order, so the pages of newly listed filings lie close together.
+    """
+    found = keyed_join(pages.select("url", "page_id"), wanted.select("url"), on=["url"], how="left_semi")
+    low, high = found.agg(F.min("page_id"), F.max("page_id")).first()
+    return pages.where(F.col("page_id").between(low, high))
 
 
 def start_ingest(lines: DataFrame, pages: DataFrame, stored: DataFrame, base: str, checkpoint: str,
@@ -33,7 +48,7 @@ def start_ingest(lines: DataFrame, pages: DataFrame, stored: DataFrame, base: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier = read_log(spark, appended_path, TXN_SCHEMA, before=batch_id)
-        ext = extract_filings(batch, pages, "all", materialize_records=True)
+        ext = extract_filings(batch, pages_around(pages, wanted_urls(batch)), "all", materialize_records=True)
         existing = stored_keys.unionByName(earlier.select("url", "txn_pos"))
         accepted, bad = L.reject_conflicts(ext.transactions, existing)
         start = max(stored_max, L.max_id(earlier))
@@ -41,6 +56,7 @@ def start_ingest(lines: DataFrame, pages: DataFrame, stored: DataFrame, base: st
         write_batch(rows, appended_path, batch_id)
         write_batch(bad.select(*REJECTED_COLUMNS), f"{base}/rejected", batch_id)
         write_batch(ext.refetch, f"{base}/refetch", batch_id)
+        write_batch(ext.rejected_records, f"{base}/unreadable", batch_id)
         write_batch(ext.malformed_lines.select("line_id", "file_name", "line_no", "line", "error"),
                     f"{base}/quarantine", batch_id)
         write_batch(batch.select(F.lit(run_date).alias("run_date"), "file_name", "line_no", "line"),
@@ -56,6 +72,17 @@ def appended_rows(spark: SparkSession, base: str) -> DataFrame:
     return read_log(spark, f"{base}/appended", TXN_SCHEMA).drop("batch_id")
 
 
+def unreadable_filings(spark: SparkSession, base: str) -> DataFrame:
+    """Filings that the ingest could not read, once each, with the page and the reason."""
+    logged = read_log(spark, f"{base}/unreadable", T.StructType.fromDDL(UNREADABLE_SCHEMA))
+    return logged.drop("batch_id").distinct()
+
+
+def with_appended(stored: DataFrame, base: str) -> DataFrame:
+    """The stored transaction table together with all rows that the ingest appended under ``base``."""
+    return stored.unionByName(appended_rows(stored.sparkSession, base))
+
+
 def appended_output(spark: SparkSession, base: str) -> DataFrame:
     """Appended rows without their ids, in the extracted-transaction layout."""
     return appended_rows(spark, base).select(*EXTRACTED_COLUMNS, "market_cap", "average_volume")

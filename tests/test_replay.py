@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 from insiderscan.plans import pipeline as PL
 
@@ -21,13 +22,22 @@ def plain_screen(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[ok]
 
 
-def test_replay_matches_day_by_day_loop(spark, sf0001):
+@pytest.mark.parametrize("recorded", [False, True])
+def test_replay_matches_day_by_day_loop(spark, sf0001, recorded):
+    """With arrival days that are recorded, and with those that the ids imply."""
     txns = spark.read.parquet(os.path.join(sf0001, "insider_txns.parquet"))
     seen = spark.read.parquet(os.path.join(sf0001, "screened_txns.parquet"))
-    got = {(r.id, str(r.replay_day)) for r in PL.screen_replay(txns, seen).collect()}
-
-    arrivals = {r.id: r.arrival_day for r in PL.arrival_days(txns).collect()}
     pdf = txns.toPandas()
+    if recorded:
+        times = pd.read_parquet(os.path.join(sf0001, "txn_arrivals.parquet"))
+        arrivals = dict(zip(times["id"], times["arrived_at"].dt.date))
+        given = spark.createDataFrame(list(arrivals.items()), "id long, arrival_day date")
+    else:
+        newest, arrivals, given = None, {}, None
+        for i, day in sorted(zip(pdf["id"], pdf["date"])):
+            newest = day if newest is None or (pd.notna(day) and day > newest) else newest
+            arrivals[i] = newest
+    got = {(r.id, str(r.replay_day)) for r in PL.screen_replay(txns, seen, arrivals=given).collect()}
     pdf["arrival_day"] = pdf["id"].map(arrivals)
     seen_keys = {tuple(r) for r in seen.toPandas().astype(object).where(seen.toPandas().notna(), None).itertuples(index=False)}
     cols = list(txns.columns)
@@ -44,6 +54,11 @@ def test_replay_matches_day_by_day_loop(spark, sf0001):
             emitted.add(idx)
             want.add((rid, str(day)))
     assert got == want
+    if recorded:
+        key = ["date", "symbol", "common_stock_or_derivative", "acquired_or_disposed"]
+        days = pd.DataFrame(want, columns=["id", "day"]).merge(pdf, on="id").dropna(subset=key)
+        first = {(*k, d) for k, d in days.groupby(key)["day"].min().items()}
+        assert {(*r[:4], str(r.first_day)) for r in PL.replay_signal_keys(spark, sf0001).collect()} == first
 
 
 def test_replay_group_step_by_step():
