@@ -1,7 +1,8 @@
 """Licence notices in documents, with DataFrame functions only.
 
-Every text is read in overlapping windows. MinHash values of a window's word pairs retrieve templates, and the exact
-share of a template's word pairs near the window decides. All of this happens within a row, so nothing is shuffled.
+Every text is read in overlapping windows. MinHash values of a window's word pairs retrieve notices, and the exact share
+of a notice's word pairs near the window decides. Licences that are only named, as in "under the MIT License", have too
+few word pairs for that; their names are compared word by word. All of this happens within a row, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -30,6 +31,38 @@ NOTICES = {
 BLOCK = 4
 
 
+def _names() -> dict[str, list[str]]:
+    """The usual names of each licence, identifiers included."""
+    def versions(names: list[str], number: str) -> list[str]:
+        return [f"{name} {v}{number}" for name in names for v in ("", "v", "v. ", "version ")]
+
+    names = {
+        "Apache-2.0": versions(["Apache", "Apache License", "Apache Software License"], "2"),
+        "BSD": [f"{x} BSD {y}" for x in ("the", "a", "under") for y in ("License", "Licence", "style license")] + ["License: BSD"],
+        "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
+        "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"],
+        # A name of one word needs a neighbour; "mit" alone is a common German word.
+        "MIT": ["MIT License", "MIT Licence", "der MIT-Lizenz", "License: MIT", "Licence MIT", "licencia MIT", "Identifier: MIT",
+                "licensed under MIT", "released under MIT", "MIT licensed"],
+        "MPL-2.0": versions(["MPL", "Mozilla Public License"], "2"),
+    }
+    for short, long, number in (("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "2.1"),
+                                ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")):
+        full = f"GNU {long} Public License"
+        names[f"{short}-{number}" + ".0" * ("." not in number)] = versions([short, full, f"{full} ({short})"], number) + [
+            f"{x} {short}v{number}" for x in ("under", "the", "GNU", "License:", "Licence", "licencia", "der")]
+    spelled = {"NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share-Alike"), "ND": ("NoDerivatives", "NoDerivs")}
+    for terms in ([], ["SA"], ["NC"], ["ND"], ["NC", "SA"], ["NC", "ND"]):
+        short = "-".join(["CC-BY", *terms, "4.0"])
+        names[short] = [short, *{" ".join(["Creative Commons Attribution", *(spelled[t][i] for t in terms), "4.0"]) for i in (0, 1)}]
+    return names
+
+
+NAMES = _names()
+#: Said after a version where later ones are allowed too.
+LATER = ["or later", "any later", "or newer", "or higher"]
+
+
 def _pairs(text: Column) -> Column:
     """Hashes of the text's neighbouring words, in order."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -56,22 +89,36 @@ def retrieval_chance(template_pairs: int, bands: int) -> float:
     return 1 - (1 - min(template_pairs, BLOCK) / (2 * BLOCK)) ** bands
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, share: float = 0.9, bands: int = 10) -> DataFrame:
+def _literal(values) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<bigint>")
+
+
+def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, share: float = 0.9, bands: int = 10,
+                  names: dict[str, list[str]] | None = None) -> DataFrame:
     """Licence notices of each document: ``doc_id, license, share, word``.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. A notice is found where at least ``share`` of its word pairs
-    lie close together, whatever the letter case, punctuation and line breaks. ``word`` is about where, counted in words.
+    lie close together, or where one of the licence's ``names`` stands,
+    whatever the letter case, punctuation and line breaks. ``word`` is about where, counted in words.
     Each document and licence gives one row, for the place with the highest share, the first if several have it. Texts
     that are null, empty or shorter than two words hold none. Windows have 8 word pairs and start every 4. With 10 bands
-    of one value each, a notice of five words is retrieved with a probability of 0.999, a longer one nearly always.
+    of one value each, a notice of five words is retrieved with a probability of 0.999, a longer one nearly always; names
+    are always found. Where later versions are allowed too, only the ``-or-later`` licence is reported for that place.
     """
+    names = names or (NAMES if notices is None else {})
     notices = notices or NOTICES
-    # One row for each template.
-    texts = docs.sparkSession.createDataFrame(list(notices.items()), "license string, text string")
-    templates = (texts.select("license", _pairs(F.col("text")).alias("pairs"))
-                 .select("license", F.array_distinct("pairs").alias("pairs"), F.size("pairs").alias("n"),
-                         F.flatten(_blocks(F.col("pairs"), bands)).alias("keys")).collect())
+    # One row for each notice, name and ending.
+    rows = [("notice", k, v) for k, v in notices.items()] + [("name", k, v) for k, vs in names.items() for v in vs] + [("later", "", v) for v in LATER]
+    texts = docs.sparkSession.createDataFrame(rows, "kind string, license string, text string").coalesce(1)
+    read = texts.select("kind", "license", _pairs(F.col("text")).alias("all")).select(
+        "kind", "license", "all", F.array_distinct("all").alias("pairs"), F.size("all").alias("n"),
+        F.when(F.col("kind") == "notice", F.flatten(_blocks(F.col("all"), bands))).alias("keys")).collect()
+    templates, named, later = ([r for r in read if r["kind"] == kind] for kind in ("notice", "name", "later"))
     keys = sorted({k for t in templates for k in t["keys"]})
+    firsts = sorted({t["all"][0] for t in named})
+    endings = _literal(t["all"][0] for t in later)
+    known = F.array(*[F.struct(F.lit(t["license"]).alias("license"), _literal(t["all"]).alias("pairs")) for t in named])
+    none = F.array().cast("array<struct<license:string,share:double,word:int>>")
 
     def retrieved(blocks: Column) -> Column:
         """Numbers of the windows that share a value with a template."""
@@ -81,18 +128,39 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, share:
 
     def best(template, pairs: Column, windows: Column) -> Column:
         """The highest share of the template's pairs near one of the windows."""
-        wanted, n = F.array(*[F.lit(p) for p in template["pairs"]]), template["n"]
+        wanted, n = _literal(template["pairs"]), template["n"]
 
         def near(i: Column) -> Column:
             around = F.slice(pairs, F.greatest(F.lit(0), i * BLOCK - n) + 1, 2 * BLOCK + 2 * n)
-            return F.struct((F.size(F.array_intersect(wanted, around)) / len(template["pairs"])).alias("share"), (-i * BLOCK).alias("at"))
+            return bound(around, lambda x: F.struct((F.size(F.array_intersect(wanted, x)) / len(template["pairs"])).alias("share"), (-i * BLOCK).alias("at")))
         return bound(F.array_max(F.transform(windows, near)), lambda x: F.struct(
             F.lit(template["license"]).alias("license"), x["share"].alias("share"), (-x["at"]).alias("word")))
 
+    def called(pairs: Column) -> Column:
+        """Licences whose names stand in the text, at each place."""
+        def at(i: Column) -> Column:
+            def name(t: Column) -> Column:
+                after = F.slice(pairs, i + F.size(t["pairs"]) + 1, 8)
+                return F.struct(F.when(t["license"].contains("GPL") & F.arrays_overlap(after, endings), F.concat(t["license"], F.lit("-or-later")))
+                                .otherwise(t["license"]).alias("license"), F.lit(1.0).alias("share"), i.alias("word"))
+            return F.transform(F.filter(known, lambda t: F.slice(pairs, i + 1, F.size(t["pairs"])) == t["pairs"]), name)
+        places = F.filter(F.transform(pairs, lambda p, i: F.when(p.isin(firsts), i)), lambda i: i.isNotNull())
+        return F.when(F.exists(pairs, lambda p: p.isin(firsts)), F.flatten(F.transform(places, at))).otherwise(none)
+
+    def one_each(hits: Column) -> Column:
+        """The best place of each licence, without those that a licence for later versions covers."""
+        left = F.filter(hits, lambda x: ~F.exists(hits, lambda y: (y["license"] == F.concat(x["license"], F.lit("-or-later")))
+                                                  & (F.abs(y["word"] - x["word"]) <= 4 * BLOCK)))
+        return bound(left, lambda all_: F.transform(F.array_distinct(F.transform(all_, lambda x: x["license"])), lambda name: bound(
+            F.array_max(F.transform(F.filter(all_, lambda x: x["license"] == name), lambda x: F.struct(x["share"].alias("share"), (-x["word"]).alias("at")))),
+            lambda x: F.struct(name.alias("license"), x["share"].alias("share"), (-x["at"]).alias("word")))))
+
     def found(pairs: Column) -> Column:
         windows = bound(_blocks(pairs, bands), retrieved)
-        return bound(windows, lambda w: F.when(F.size(w) > 0, F.array(*[best(t, pairs, w) for t in templates])))
+        noticed = bound(windows, lambda w: F.when(F.size(w) > 0, F.filter(F.array(*[best(t, pairs, w) for t in templates]), lambda x: x["share"] >= share))
+                        .otherwise(none))
+        return bound(F.concat(noticed, called(pairs)) if named else noticed, lambda hits: F.when(F.size(hits) > 0, one_each(hits)))
 
     # The outer form keeps Spark from computing the whole expression once more to filter on it.
     return (docs.select("doc_id", F.explode_outer(bound(_pairs(F.col("text")), found)).alias("x"))
-            .where(F.col("x.share") >= share).select("doc_id", "x.license", "x.share", "x.word"))
+            .where(F.col("x.license").isNotNull()).select("doc_id", "x.license", "x.share", "x.word"))
