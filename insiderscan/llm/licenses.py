@@ -12,17 +12,28 @@ from pyspark.sql import functions as F
 
 from insiderscan.llm.fingerprints import bound
 
+_GNU = ("redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software "
+        "Foundation, either version {} of the License, or (at your option) any later version")
+_CC = "licensed under a Creative Commons Attribution-{} 4.0 International License"
+
 #: Wording by which common licences are declared, or the opening of their text.
 NOTICES = {
+    "AGPL-3.0-or-later": _GNU.format("Affero General", "3"),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
            "the following conditions are met",
     "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC-BY-NC-ND-4.0": _CC.format("NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _CC.format("NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _CC.format("NoDerivatives"),
+    "CC-BY-SA-4.0": _CC.format("ShareAlike"),
+    "GPL-2.0": "licensed under the GNU General Public License, version 2",
+    "GPL-2.0-or-later": _GNU.format("General", "2"),
     "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL-3.0-or-later": "redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-                        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "GPL-3.0-or-later": _GNU.format("General", "3"),
+    "LGPL-2.1-or-later": _GNU.format("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": _GNU.format("Lesser General", "3"),
     "MIT": "Released under the MIT License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                 "documentation files",
@@ -93,12 +104,19 @@ def _literal(values) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<bigint>")
 
 
+def _telling(template, templates: list) -> list[int]:
+    """Word pairs that tell a notice from those of other licences which share at least half of its pairs."""
+    own = set(template["pairs"])
+    alike = [set(t["pairs"]) for t in templates if t["license"] != template["license"] and 2 * len(own & set(t["pairs"])) >= len(own)]
+    return [p for p in template["pairs"] if any(p not in other for other in alike)]
+
+
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, share: float = 0.9, bands: int = 10,
                   names: dict[str, list[str]] | None = None) -> DataFrame:
     """Licence notices of each document: ``doc_id, license, share, word``.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. A notice is found where at least ``share`` of its word pairs
-    lie close together, or where one of the licence's ``names`` stands,
+    lie close together, among them all that tell it from similar notices, or where one of the licence's ``names`` stands,
     whatever the letter case, punctuation and line breaks. ``word`` is about where, counted in words.
     Each document and licence gives one row, for the place with the highest share, the first if several have it. Texts
     that are null, empty or shorter than two words hold none. Windows have 8 word pairs and start every 4. With 10 bands
@@ -128,11 +146,12 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, share:
 
     def best(template, pairs: Column, windows: Column) -> Column:
         """The highest share of the template's pairs near one of the windows."""
-        wanted, n = _literal(template["pairs"]), template["n"]
+        wanted, n, telling = _literal(template["pairs"]), template["n"], _literal(_telling(template, templates))
 
         def near(i: Column) -> Column:
             around = F.slice(pairs, F.greatest(F.lit(0), i * BLOCK - n) + 1, 2 * BLOCK + 2 * n)
-            return bound(around, lambda x: F.struct((F.size(F.array_intersect(wanted, x)) / len(template["pairs"])).alias("share"), (-i * BLOCK).alias("at")))
+            return bound(around, lambda x: F.struct(F.when(F.size(F.array_except(telling, x)) == 0, F.size(F.array_intersect(wanted, x)) / len(
+                template["pairs"])).otherwise(0.0).alias("share"), (-i * BLOCK).alias("at")))
         return bound(F.array_max(F.transform(windows, near)), lambda x: F.struct(
             F.lit(template["license"]).alias("license"), x["share"].alias("share"), (-x["at"]).alias("word")))
 
