@@ -19,8 +19,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return neardup.keep_one(docs, neardup.near_duplicates(docs))
+    """Keep one document of each group whose five-word shingles are at least 80 % alike."""
+    return neardup.keep_one(docs, neardup.near_duplicates(docs, threshold=0.8))
 
 
 def pseudonymous(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

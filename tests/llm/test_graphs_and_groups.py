@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from insiderscan.llm import fingerprints, neardup, topk
 from insiderscan.llm.components import connected_components
 
@@ -59,6 +60,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted({*root.values()})
 
 
+def test_training_corpus_keeps_one_of_documents_80_percent_alike(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles; the second text has 82 of them
+    rows = [(1, " ".join(words)), (2, " ".join(words[:86])), (3, " ".join(["other", *words[:3], "text", *words[60:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [1, 3]
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert neardup.near_duplicates(empty).count() == 0
