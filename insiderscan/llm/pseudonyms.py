@@ -24,11 +24,16 @@ FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 200 * 365
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
-    r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}([.-])\d{3}\4\d{4}(?!\d)|(?<!\w)\+\d{8,15}(?!\d))"
+    r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}([ .-])\d{3}\4\d{4}(?!\d)|(?<!\w)\+\d{8,15}(?!\d)"
+    # With a country code: 8 to 15 digits in groups. +1 has ten more, so that a number after it isn't taken along.
+    r"|(?<!\w)\+1[ .-]\d{3}[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\+\d(?:(?:[ .-]|[ .-]?\(|\)[ .-]?)?\d){7,14}(?!\d)"
+    r"|(?<![\w.-])(?:\d{3} \d\d|\d\d \d{3}) \d\d \d\d(?! ?\d))"
     r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d)"
     r"|(?<![\w-])(?P<security>\d{3}-\d\d-\d{4})(?![\w-])"
     r"|(?<!\w)(?P<account>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))(?!\w)"
-    r"|(?<!\d)(?P<card>\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{13,19})(?!\d)"
+    r"|(?<!\d)(?P<card>\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{6}(?P=gap)\d{5})|\d{13,19})(?!\d)"
+    # A national number after its leading zero, which stays.
+    r"|(?<![\w.,/-])0(?P<national>\d(?:[ ./-]?\d){7,9})(?!\w)"
     # A credential without quotes has a digit, as "password: forgotten" holds none.
     r"|(?i:(?:token|secret|password|passwd|api_?key)\b\s*[:=]\s*)(?:(?P<quote>[\"'])(?P<quoted>[\w/+=.-]{8,})(?=(?P=quote))"
     r"|(?P<credential>(?=[A-Za-z_/+=-]*\d)[\w/+=-]{8,}))"
@@ -162,7 +167,7 @@ def _credential(text: str, key: bytes, back: bool) -> str:
 
 
 _REPLACE: dict[str, Callable[[str, bytes, bool], str | None]] = {
-    "email": _email, "address": _address, "phone": _phone, "date": _date, "card": _card,
+    "email": _email, "address": _address, "phone": _phone, "national": _phone, "date": _date, "card": _card,
     "security": _security, "account": _account, "quoted": _credential, "credential": _credential, "key_id": _credential}
 
 
