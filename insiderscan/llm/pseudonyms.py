@@ -28,7 +28,7 @@ PATTERN = re.compile(
     # With a country code: 8 to 15 digits in groups. +1 has ten more, so that a number after it isn't taken along.
     r"|(?<!\w)\+1[ .-]\d{3}[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\+\d(?:(?:[ .-]|[ .-]?\(|\)[ .-]?)?\d){7,14}(?!\d)"
     r"|(?<![\w.-])(?:\d{3} \d\d|\d\d \d{3}) \d\d \d\d(?! ?\d))"
-    r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d)"
+    r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d)"
     r"|(?<![\w-])(?P<security>\d{3}-\d\d-\d{4})(?![\w-])"
     r"|(?<!\w)(?P<account>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))(?!\w)"
     r"|(?<!\d)(?P<card>\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{6}(?P=gap)\d{5})|\d{13,19})(?!\d)"
@@ -111,14 +111,20 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
 def _date(text: str, key: bytes, back: bool) -> str | None:
     mark = re.search(r"\D", text)[0]
     parts = [int(x) for x in text.split(mark)]
-    order = {"-": (0, 1, 2), ".": (2, 1, 0), "/": (2, 0, 1)}[mark]  # where year, month and day stand
+    # Where year, month and day stand. With slashes, the day comes first only where it can't be a month.
+    day_first = mark == "/" and 12 < parts[0] <= 31
+    order = (0, 1, 2) if text[:4].isdigit() else (2, 1, 0) if mark == "." or day_first else (2, 0, 1)
     try:
         day = dt.date(*(parts[i] for i in order)).toordinal() - FIRST_DAY
     except ValueError:
         return None
     if not 0 <= day < DAYS:
         return None
-    new = dt.date.fromordinal(FIRST_DAY + permute(day, DAYS, key, "date", back))
+    while True:
+        day = permute(day, DAYS, key, "date", back)
+        new = dt.date.fromordinal(FIRST_DAY + day)
+        if not day_first or new.day > 12:  # else it would be undone as month/day/year
+            break
     out = dict(zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}")))
     return mark.join(out[i] for i in range(3))
 
