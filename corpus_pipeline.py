@@ -1,4 +1,4 @@
-"""A training corpus from raw documents: known languages, no near duplicates, no personal data, then batches.
+"""A training corpus from raw documents: with a language label, no near duplicates, no personal data, then batches.
 
 Each stage takes the session, its predecessor's documents and the folder of tables. All but the last return documents
 with the same columns. ``run`` writes each result to the shared folder and hands it to the next stage.
@@ -14,7 +14,7 @@ from insiderscan.llm.storage import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; one without a language label gets the predicted one."""
+    """Drop documents without a letter; one without a language label gets the predicted one."""
     return language.with_known_language(docs, language.train(docs))
 
 
