@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insiderscan.llm import language, licenses, neardup, packing, pieces, pseudonyms, topk, warc
+from insiderscan.llm import language, lexical, licenses, neardup, packing, pieces, pseudonyms, simhash, topk, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,13 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled subword ids of all documents, with the vocabulary in the folder that TOKENIZER_DIR names."""
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode_documents(_table(spark, data_dir, "documents"), vocabulary)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and groups of those that differ in at most three bits."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, to find texts that leak it into a corpus."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
