@@ -5,8 +5,8 @@ are cut into blocks. Two fingerprints that differ in at most ``distance`` bits a
 blocks, so each fingerprint is listed under every choice of that many fewer blocks, and close ones meet in a list.
 
 Equal fingerprints form one class first, so thousands of copies are one entry of a list. The members of a list are
-compared with its first one. Only lists whose members then still lie in different components are compared
-in full, in tiles of bounded size.
+compared with its first one. Only lists with members that are not close to it are compared in full, in tiles of
+bounded size.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderscan.llm.components import connected_components
@@ -77,10 +77,8 @@ def near_duplicates(docs: DataFrame, distance: int = 3, blocks: int = 6, tile_ro
     lists = stored(_lists(classes, block_masks(distance, blocks)), "fingerprint-lists")
 
     near = F.bit_count(F.col("mark").bitwiseXOR(F.col("first.mark"))) <= distance
-    roots = connected_components(lists.where(near).select(F.col("node").alias("a"), F.col("first.node").alias("b")))
-    rest = stored(_links_across(lists, roots, distance, tile_rows), "links")
-    if not rest.isEmpty():
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(rest))
+    links = lists.where(near & (F.col("node") != F.col("first.node"))).select(F.col("node").alias("a"), F.col("first.node").alias("b"))
+    roots = connected_components(links.unionAll(_links_within(lists, near, distance, tile_rows)))
     placed = classes.join(roots, "node", "left").select("mark", F.coalesce("root", "node").alias("component_id"))
     return marked.join(placed, "mark").select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -94,19 +92,18 @@ def _lists(classes: DataFrame, masks: list[int]) -> DataFrame:
     return entries.join(shared, "list").select("list", "members", "node", "mark", "first")
 
 
-def _links_across(lists: DataFrame, roots: DataFrame, distance: int, tile_rows: int) -> DataFrame:
-    """Links between fingerprints of one list that are still in different components.
+def _links_within(lists: DataFrame, near: Column, distance: int, tile_rows: int) -> DataFrame:
+    """Links within the lists of three fingerprints or more that are not all close to the first one.
 
     A list is cut into parts, and each two parts meet in one group of about ``2 * tile_rows`` fingerprints.
     """
-    placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = (placed.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.first("members").alias("members"))
-             .where("members > 2 and low <> high").select("list", F.ceil(F.col("members") / tile_rows).cast("int").alias("parts")))
-    tiled = (placed.select("list", "node", "mark").join(mixed, "list")
+    loose = (lists.where((F.col("members") > 2) & ~near).groupBy("list").agg(F.first("members").alias("members"))
+             .select("list", F.ceil(F.col("members") / tile_rows).cast("int").alias("parts")))
+    tiled = (lists.select("list", "node", "mark").join(loose, "list")
              .withColumn("part", F.pmod(F.xxhash64("mark"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(F.xxhash64("list", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "node", "mark"))
-    return tiled.groupBy("tile").applyInArrow(lambda tile: _links_in(tile, distance), "a long, b long").distinct()
+    return tiled.groupBy("tile").applyInArrow(lambda tile: _links_in(tile, distance), "a long, b long")
 
 
 def _links_in(tile: pa.Table, distance: int) -> pa.Table:
