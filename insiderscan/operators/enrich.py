@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -184,46 +185,54 @@ class BackfillResult:
 
 
 def backfill_until_stable(txns: DataFrame, quotes: DataFrame, as_of, batch: int | None = ROUND_BATCH,
-                          days: int = 1) -> BackfillResult:
+                          days: int = 1, rounds_per_fetch: int = 256) -> BackfillResult:
     """Repeat enrichment rounds until a round leaves the recent pending count unchanged.
 
-    One round takes the ``batch`` pending rows with the highest id, keeps the
-    recent ones, and back-fills every volume-0 row of their symbols that have a
-    quote. Rather than rewriting the table each round, the loop tracks the set
-    of symbols enriched so far -- a small DataFrame checkpointed each round --
-    over a materialised working set of pending rows; the table is rewritten
-    once at the end. ``batch=None`` lifts the limit (one semi-join round).
+    One round takes the ``batch`` pending rows with the highest id, keeps the recent ones, and back-fills every
+    volume-0 row of their symbols that have a quote. A round depends only on the newest rows still pending, so the
+    newest ``rounds_per_fetch * batch`` are fetched together, a fixed number, and rounds are replayed on them until
+    fewer than ``batch`` are left. The table is rewritten once at the end. ``batch=None`` takes all pending rows at once.
     """
     quotes = quotes.select("symbol", "average_volume", "market_cap")
-    q_sym = materialize(
-        quotes.select(F.col("symbol").alias("sym"), (F.col("average_volume") != 0).alias("resolves")), "quote-symbols")
-    work = keyed_join(
-        pending_rows(txns).select("id", "date", normalize_symbol("symbol").alias("sym")),
-        q_sym, on=["sym"], how="left")
-    work = materialize(work.select("id", "date", "sym", F.coalesce("resolves", F.lit(False)).alias("resolves")))
-    spark = txns.sparkSession
-    done = spark.createDataFrame([], "sym string")
-
-    def still_pending(enriched: DataFrame) -> DataFrame:
-        return work.join(enriched.join(q_sym.where("resolves"), "sym", "left_semi"), "sym", "left_anti")
-
-    def recent_count(enriched: DataFrame) -> int:
-        return still_pending(enriched).where(is_recent(as_of, days)).count()
-
-    before = recent_count(done)
-    result = BackfillResult(table=txns, pending_before=before)
-    current = before
-    while True:
-        pending = still_pending(done)
-        picked = newest_rows(pending, batch) if batch is not None else pending
-        symbols = (filter_recent(picked, as_of, days).select("sym").distinct()
-                   .join(q_sym, "sym", "left_semi"))
-        done = materialize(done.unionByName(symbols).distinct(), small=True)
-        after = recent_count(done)
-        result.pending_after_round.append(after)
-        if after == current:
-            break
-        current = after
-    enriched_quotes = quotes.join(done.withColumnRenamed("sym", "symbol"), "symbol", "left_semi")
-    result.table = backfill_quotes(txns, enriched_quotes)
+    known = quotes.select(F.col("symbol").alias("sym"), (F.col("average_volume") != 0).alias("resolves"))
+    work = materialize(keyed_join(
+        pending_rows(txns).select("id", is_recent(as_of, days).alias("recent"), normalize_symbol("symbol").alias("sym")),
+        known, on=["sym"], how="left"))
+    waiting = materialize(work.where("recent and resolves").groupBy("sym").agg(F.count("*").alias("waiting")))
+    result = BackfillResult(table=txns, pending_before=work.where("recent").count())
+    if batch is None:
+        done = work.where("recent and resolves is not null").select("sym").distinct()
+        left = result.pending_before - (waiting.agg(F.sum("waiting")).first()[0] or 0)
+        result.pending_after_round = [left] if left == result.pending_before else [left, left]
+    else:
+        done, pending, stable = txns.sparkSession.createDataFrame([], "sym string, resolves boolean"), result.pending_before, False
+        while not stable:
+            size = batch * rounds_per_fetch
+            newest = newest_rows(work.join(done.where("resolves"), "sym", "left_anti"), size).join(waiting, "sym", "left").collect()
+            newest.sort(key=lambda row: -row.id)
+            counts, filled, stable = replay_rounds(newest, batch, pending, len(newest) < size)
+            result.pending_after_round += counts
+            pending = counts[-1]
+            done = materialize(done.unionByName(txns.sparkSession.createDataFrame([*filled.items()], done.schema)), small=True)
+    result.table = backfill_quotes(txns, quotes.join(done.select(F.col("sym").alias("symbol")), "symbol", "left_semi"))
     return result
+
+
+def replay_rounds(rows: list, batch: int, pending: int, all_fetched: bool) -> tuple[list[int], dict[str, bool], bool]:
+    """Enrichment rounds on the newest pending ``rows``, highest id first, for as long as these suffice.
+
+    Returns the recent pending count after each round, the symbols filled with whether that settles them, and
+    whether the last round changed nothing.
+    """
+    counts: list[int] = []
+    filled: dict[str, bool] = {}
+    while True:
+        picked = list(islice((row for row in rows if not filled.get(row.sym)), batch))
+        if len(picked) < batch and not all_fetched:
+            return counts, filled, False
+        found = {row.sym: row for row in picked if row.recent and row.resolves is not None}
+        filled.update((sym, row.resolves) for sym, row in found.items())
+        counts.append(pending - sum(row.waiting for row in found.values() if row.resolves))
+        if counts[-1] == pending:
+            return counts, filled, True
+        pending = counts[-1]

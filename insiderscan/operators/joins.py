@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from insiderscan.session import new_output_path
 
@@ -36,3 +37,26 @@ def keyed_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     only_left = how.removeprefix("left").strip("_") in ("semi", "anti")
     order = list(left.columns) + ([] if only_left else [c for c in right.columns if c not in on])
     return left.join(right, on=on, how=how).select(*order)
+
+
+def mark_probable(rows: DataFrame, keys: DataFrame, on: str, words: int = 1 << 20) -> DataFrame:
+    """``rows`` with ``_probable``: whether ``on`` is probably among ``keys``. It always is for those that are.
+
+    The keys are packed into a Bloom filter of at most ``words`` words of 64 bits, of which each key sets up to three in
+    one word. However many keys there are, the filter is small enough to broadcast, so ``rows`` stay in their scan splits.
+    With five million keys, about one in a hundred other rows is marked; an exact join afterwards settles those.
+    """
+    key = f"xxhash64(`{on}`)"
+    bits = " | ".join(f"shiftleft(1L, cast(shiftright({key}, {at}) & 63 as int))" for at in (0, 6, 12))
+    place = f"pmod(shiftright({key}, 18), {words})"
+    packed = keys.select(F.expr(place).alias("_word"), F.expr(bits).alias("_key")).groupBy("_word").agg(F.bit_or("_key").alias("_bits"))
+    marked = rows.join(F.broadcast(packed), F.expr(place) == F.col("_word"), "left")
+    return marked.select(*rows.columns, F.expr(f"coalesce((_bits & ({bits})) = ({bits}), false)").alias("_probable"))
+
+
+def probable_matches(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Those ``rows`` whose ``on`` is probably among ``keys``: none that is gets lost, few others stay.
+
+    For rows too wide to shuffle, before costly work on each.
+    """
+    return mark_probable(rows, keys, on).where("_probable").drop("_probable")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from insiderscan.operators.joins import materialize, keyed_join
 from insiderscan.schemas import TXN_COLUMNS
+from insiderscan.sources import versions
 
 
 def sequence_numbers(df: DataFrame, order: Sequence[str], name: str = "seq", start: int = 1,
@@ -79,6 +80,31 @@ def reject_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str
     return accepted, bad
 
 
+# Folders that the index of stored keys is split into, by a hash of the filing's URL.
+KEY_BUCKETS = 128
+
+
+def _bucket(url: str = "url"):
+    return F.pmod(F.xxhash64(url), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
+
+
+def stored_keys_near(new: DataFrame, stored: DataFrame, index: str) -> DataFrame:
+    """Keys of ``stored`` that may clash with ``new``, read from only those buckets of an index that hold its filings.
+
+    The index lies in the folder ``index``, one for each largest id of ``stored``, and is written when it is first
+    asked for. So a stored table that hasn't grown is scanned once, however many batches come.
+    """
+    spark = new.sparkSession
+    path = f"{index}/upto-{max_id(stored)}"
+    version = versions.newest_version(spark, path)
+    if version is None:
+        keys = stored.select("url", "txn_pos", _bucket())
+        version = versions.add_version(keys.repartition("bucket"), path, partition_by=["bucket"])
+    touched = [row.bucket for row in new.select(_bucket()).distinct().collect()]
+    return (spark.read.schema("url string, txn_pos int, bucket int").parquet(versions.version_folder(path, version))
+            .where(F.col("bucket").isin(touched)).select("url", "txn_pos"))
+
+
 def mark_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str] = ("url", "txn_pos"),
                    batch_key: Sequence[str] = ("url",)) -> DataFrame:
     """``new`` with ``accepted``: false for every row of a rejected batch."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark import Accumulator, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,8 +111,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def scan_pages(pages: DataFrame, extracts: Sequence, keep: Sequence[str] = PAGE_KEEP,
-               html_column: str = "html") -> DataFrame:
-    """Parse every page once and add one column per extract; ``html`` is dropped."""
+               html_column: str = "html", parsed: Accumulator | None = None) -> DataFrame:
+    """Parse every page once and add one column per extract; ``html`` is dropped.
+
+    ``parsed`` counts the pages as tasks parse them, those parsed again after a failure too.
+    """
     keep = [k for k in keep if k in pages.columns and k != html_column]
     names = [e.name for e in extracts]
     if len(set(names)) != len(names) or set(names) & set(keep):
@@ -122,8 +125,13 @@ def scan_pages(pages: DataFrame, extracts: Sequence, keep: Sequence[str] = PAGE_
                           + [T.StructField(e.name, e.spark_type()) for e in extracts])
     specs = [e.spec() for e in extracts]
 
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
     def run(batches):
-        return scan_batches(batches, html_column, keep, specs, names)
+        return scan_batches(batches if parsed is None else counted(batches), html_column, keep, specs, names)
 
     return src.mapInArrow(run, schema)
 

@@ -33,6 +33,9 @@ FOOTNOTE_LABEL = "Footnote Id"
 FOOTNOTE_PRICE_LABEL = "@attributes Id"
 CONTINUATION_LABEL = "Value"
 
+# Faults that keep a filing from loading.
+UNREADABLE = ["leading_value", "no_section", "short_list"]
+
 
 def _window(key: str):
     return Window.partitionBy(key).orderBy("pos")

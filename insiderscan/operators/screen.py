@@ -15,11 +15,12 @@ ever holds a whole (date, symbol) group in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from insiderscan.operators.joins import keyed_join, materialize
+from insiderscan.operators.joins import keyed_join, mark_probable, materialize
 from insiderscan.schemas import SIGNAL_KEYS, TXN_COLUMNS
 
 # Default thresholds of the screen.
@@ -40,13 +41,16 @@ def enriched_rows(txns: DataFrame) -> DataFrame:
 def new_rows(df: DataFrame, seen: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``df`` that equal no row of ``seen`` in every shared column, NULL equal to NULL.
 
-    A left anti-join on null-safe equality of all columns; repeated left rows
-    stay and repeated seen rows remove nothing extra.
+    Repeated left rows stay and repeated seen rows remove nothing extra. Each row has a hash of its columns. Rows
+    whose hash does not occur among the seen ones are new without further ado; only the others are shuffled and compared.
     """
     cols = list(columns) if columns is not None else [c for c in df.columns if c in seen.columns]
-    s = seen.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
-    cond = [df[c].eqNullSafe(s[f"_s_{c}"]) for c in cols]
-    return df.join(s, on=cond, how="left_anti")
+    s = seen.select(*[F.col(c).cast(df.schema[c].dataType).alias(f"_s_{c}") for c in cols])
+    hashes = s.select(F.xxhash64(*s.columns).alias("_row"))
+    marked = mark_probable(df.withColumn("_row", F.xxhash64(*cols)), hashes, "_row").drop("_row")
+    alike, new = (marked.where(c).drop("_probable") for c in ("_probable", "not _probable"))
+    cond = [alike[c].eqNullSafe(s[f"_s_{c}"]) for c in cols]
+    return new.unionByName(alike.join(s, on=cond, how="left_anti"))
 
 
 def drop_null_code(df: DataFrame) -> DataFrame:
@@ -151,6 +155,26 @@ def screen_cluster_buys(txns: DataFrame, seen: DataFrame | None = None, min_volu
     return kept.select(*[c for c in TXN_COLUMNS if c in kept.columns])
 
 
+def changed_groups(before: DataFrame, after: DataFrame, kept: DataFrame) -> DataFrame:
+    """The (date, symbol) groups that a screen of ``after`` may judge differently than the last one, of ``before``.
+
+    These are the groups with rows that are not alike in both tables, and those from which the last screen ``kept`` rows,
+    as such rows no longer count.
+    """
+    changed = [new_rows(after, before), new_rows(before, after), kept]
+    return reduce(DataFrame.unionAll, [rows.select(*DAY) for rows in changed]).distinct()
+
+
+def screen_changes(txns: DataFrame, seen: DataFrame, changed: DataFrame, **thresholds) -> DataFrame:
+    """``screen_cluster_buys`` over the ``changed`` groups alone.
+
+    All other groups would give what they gave in the last screen, whose kept rows are among ``seen``: nothing. So a
+    daily screen compares and counts the groups of that day's rows, not all history.
+    """
+    in_groups = [keyed_join(rows, changed, on=DAY, how="left_semi") for rows in (txns, seen)]
+    return screen_cluster_buys(*in_groups, **thresholds)
+
+
 def signal_keys(screened: DataFrame) -> DataFrame:
     """Distinct four-column signal keys; keys with a NULL part are dropped."""
     return screened.select(*SIGNAL_KEYS).dropna().distinct()

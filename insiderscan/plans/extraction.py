@@ -10,25 +10,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderscan.functions.text import ascii_only
 from insiderscan.operators import fields as FS
-from insiderscan.operators import ledger as L
 from insiderscan.operators import manifest as M
 from insiderscan.operators import pages as P
 from insiderscan.operators import records as R
-from insiderscan.operators.joins import materialize, keyed_join
+from insiderscan.operators.joins import keyed_join, materialize, probable_matches
 from insiderscan.schemas import EXTRACTED_COLUMNS
-from insiderscan.session import new_output_path
-from insiderscan.sources import sinks, textfiles
 from insiderscan.sources.tables import read_table
 
 # Base of relative filing links on listing pages.
 FILINGS_BASE_URL = "https://filings.example"
-# Run date under which consumed manifest lines are archived.
-RUN_DATE = "2023-12-29"
 
 # The filing field spec: page URL, form constant, symbol by label, published date element.
 FILING_FIELDS = (
@@ -124,60 +120,58 @@ def _manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "manifest_lines")
 
 
-def pages_for(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetched pages of the wanted URLs, as parsed rows.
+def wanted_scans(pages: DataFrame, wanted: DataFrame, extracts, parsed: Accumulator | None = None) -> DataFrame:
+    """Parsed pages of the wanted URLs.
 
-    Call this after the pages are parsed: the join may shuffle its rows, and
-    extracted values are far smaller than raw HTML.
+    A filter of fixed size drops nearly all other pages where they are read, so they are never parsed, and no HTML is
+    shuffled. The exact join comes after the parse, when rows are small. ``parsed`` counts the pages that were parsed.
     """
-    return keyed_join(pages, wanted.select("url").distinct(), on=["url"], how="left_semi")
+    scanned = P.scan_pages(probable_matches(pages, wanted, "url"), extracts, parsed=parsed)
+    return keyed_join(scanned, wanted.select("url").distinct(), on=["url"], how="left_semi")
 
 
-def marked_filing_pages(pages: DataFrame) -> DataFrame:
-    """Filing pages with their readiness flag only (one light parse)."""
-    return P.scan_pages(pages, [P.FILING_MARKER])
+def _ready_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = M.wanted_urls(_manifest_lines(spark, data_dir))
+    return M.ready_pages(wanted, wanted_scans(_filing_pages(spark, data_dir), wanted, [P.FILING_MARKER]))
 
 
 def ready_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wanted filing URL: the chosen attempt's page id and whether it is ready."""
-    wanted = M.wanted_urls(_manifest_lines(spark, data_dir))
-    pages = pages_for(marked_filing_pages(_filing_pages(spark, data_dir)), wanted)
-    return M.ready_pages(wanted, pages).select("url", "page_id", "ready")
+    return _ready_pages(spark, data_dir).select("url", "page_id", "ready")
 
 
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wanted filing URLs with no page (absent) or only unready attempts, for the next crawl."""
-    wanted = M.wanted_urls(_manifest_lines(spark, data_dir))
-    pages = pages_for(marked_filing_pages(_filing_pages(spark, data_dir)), wanted)
-    return M.refetch_list(M.ready_pages(wanted, pages))
+    return M.refetch_list(_ready_pages(spark, data_dir))
 
 
 @dataclass
 class Extraction:
-    """Outputs of the extract job: the transactions, and what needs attention (malformed
-    manifest lines, URLs to fetch again, filings whose grid could not be read). ``records`` has
-    one row for each wanted URL that was fetched."""
+    """Outputs of the extract job: the wanted URLs, the transactions, and what needs attention (URLs to fetch
+    again, filings whose grid could not be read). ``records`` has one row for each wanted URL that was fetched."""
+    wanted: DataFrame
     transactions: DataFrame
-    malformed_lines: DataFrame
     refetch: DataFrame
     rejected_records: DataFrame
     records: DataFrame
 
 
-def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str = "all",
-                    materialize_records: bool = False) -> Extraction:
-    """Manifest entries plus fetched filing pages -> one typed row per reported transaction.
+def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str = "all", materialize_records: bool = False,
+                    parsed: Accumulator | None = None) -> Extraction:
+    """Extract the filings that manifest lines name for ``proc_date``, a date as text or ``'all'``."""
+    entries = M.filter_proc_date(M.well_formed(M.parse_manifest(manifest_lines)), proc_date)
+    return extract_wanted(entries.groupBy("url").agg(F.min("line_id").alias("seq")), pages, materialize_records, parsed)
+
 
-    Each distinct URL is parsed once, from its first ready attempt (else its
-    last attempt, parsed anyway); rows are keyed by ``(url, txn_pos)``. When
-    several outputs are consumed (rows, rejections, refetch list), set
+def extract_wanted(wanted: DataFrame, pages: DataFrame, materialize_records: bool = False,
+                   parsed: Accumulator | None = None) -> Extraction:
+    """Wanted URLs (``url``, and ``seq`` for their order) plus fetched pages -> one typed row per reported transaction.
+
+    Each URL is read from its first ready attempt (else its last attempt, parsed anyway); rows are keyed by
+    ``(url, txn_pos)``. When several outputs are consumed (rows, rejections, refetch list), set
     ``materialize_records`` so the parse is not repeated for each.
     """
-    parsed = M.parse_manifest(manifest_lines)
-    entries = M.filter_proc_date(M.well_formed(parsed), proc_date)
-    wanted = entries.groupBy("url").agg(F.min("line_id").alias("seq"))
-    scanned = pages_for(P.scan_pages(pages, RECORD_EXTRACTS), wanted)
-    chosen = M.choose_attempt(scanned)
+    chosen = M.choose_attempt(wanted_scans(pages, wanted, RECORD_EXTRACTS, parsed))
     records = R.filing_records(chosen, key="url", page_columns=("url", "page_id", "ready", "attempts"))
     if materialize_records:
         records = materialize(records)
@@ -186,12 +180,11 @@ def extract_filings(manifest_lines: DataFrame, pages: DataFrame, proc_date: str
         wanted.select("url").join(records.select("url", "page_id", "ready", "attempts"), "url", "left")
         .select("url", "page_id", F.coalesce("ready", F.lit(False)).alias("ready"),
                 F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
-    rejected = records.where(F.col("fault").isNotNull()).select("url", "page_id", F.col("fault").alias("reason"))
     return Extraction(
+        wanted=wanted,
         transactions=rows.join(wanted, "url").select(*EXTRACTED_COLUMNS, "page_id", "seq"),
-        malformed_lines=parsed.where(F.col("error").isNotNull()),
         refetch=refetch,
-        rejected_records=rejected,
+        rejected_records=records.where(F.col("fault").isNotNull()).select("url", "page_id", F.col("fault").alias("reason")),
         records=records,
     )
 
@@ -212,7 +205,7 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _manifest_lines(spark, data_dir)
     entries = M.well_formed(M.parse_manifest(lines)).select("date", "url").distinct()
     records = extract_filings(lines, _filing_pages(spark, data_dir)).records
-    unread = F.col("fault").isin("leading_value", "no_section", "short_list")
+    unread = F.col("fault").isin(R.UNREADABLE)
     states = records.select(
         "url", F.when(~F.col("ready"), "unready").when(unread, "rejected").otherwise("extracted").alias("state"),
         F.greatest(F.lit(1), F.size("shares")).alias("rows"))
@@ -223,55 +216,3 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                  *[F.count_if(state == s).alias(s) for s in ("absent", "unready", "rejected", "extracted")],
                  F.coalesce(F.sum(F.when(state == "extracted", F.col("rows"))), F.lit(0)).alias("transactions"),
                  F.count("stored").alias("stored")))
-
-
-@dataclass
-class AppendReport:
-    """Outcome of a batch load: rows appended, filings rejected, and where things were written."""
-    appended: DataFrame
-    rejected_filings: DataFrame
-    refetch: DataFrame
-    malformed_lines: DataFrame
-    rejected_records: DataFrame
-    table_path: str
-    archive_path: str
-    rows_written: int
-
-
-def append_extracted(extracted: DataFrame, stored: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame, int]:
-    """Append extracted filings not clashing with ``stored`` keys; new ids follow the stored maximum.
-
-    Returns the appended rows (read back), the rejected filings and the row count.
-    """
-    accepted, bad = L.reject_conflicts(extracted, stored.select("url", "txn_pos"))
-    with_ids = L.assign_ids(accepted, L.max_id(stored), ["seq", "txn_pos"])
-    result = sinks.append_table(L.as_stored(with_ids), table_path)
-    appended = extracted.sparkSession.read.parquet(table_path)
-    return appended, bad, result.rows_written
-
-
-def append_new_transactions_job(manifest_lines: DataFrame, pages: DataFrame, stored: DataFrame,
-                                table_path: str, archive_path: str, run_date: str = RUN_DATE,
-                                refetch_path: str | None = None, rejections_path: str | None = None) -> AppendReport:
-    """Batch load: extract, reject clashing filings whole, append with new ids and archive the consumed
-    manifest lines. ``refetch_path`` takes the URLs to fetch again, ``rejections_path`` the filings that
-    could not be read, with the reason."""
-    ext = extract_filings(manifest_lines, pages, "all", materialize_records=True)
-    appended, bad, written = append_extracted(ext.transactions, stored, table_path)
-    sinks.archive_manifest(manifest_lines, archive_path, run_date)
-    if refetch_path:
-        textfiles.write_url_list(ext.refetch, refetch_path)
-    if rejections_path:
-        sinks.append_table(ext.rejected_records, rejections_path)
-    return AppendReport(appended, bad, ext.refetch, ext.malformed_lines, ext.rejected_records, table_path, archive_path, written)
-
-
-def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch load into a new additions folder of the stored table; returns the appended rows."""
-    report = append_new_transactions_job(
-        _manifest_lines(spark, data_dir), _filing_pages(spark, data_dir),
-        read_table(spark, data_dir, "insider_txns"),
-        new_output_path(spark, "txns-appended"), new_output_path(spark, "manifest-archive"),
-        refetch_path=new_output_path(spark, "filing-refetch"),
-        rejections_path=new_output_path(spark, "filing-rejections"))
-    return report.appended.select(*EXTRACTED_COLUMNS, "market_cap", "average_volume")

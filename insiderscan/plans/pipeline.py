@@ -17,12 +17,14 @@ from insiderscan.operators import screen as S
 from insiderscan.operators.joins import materialize
 from insiderscan.plans.discovery import discover
 from insiderscan.plans.enrichment import feed_quotes
-from insiderscan.plans.extraction import AppendReport, append_new_transactions_job, extract_filings
+from insiderscan.plans.extraction import extract_filings
+from insiderscan.plans.loading import LoadReport, load_filings
 from insiderscan.plans.quotes import page_quotes, pages_to_quotes_df
 from insiderscan.plans.screening import ScreenRun, run_screen
 from insiderscan.schemas import TXN_COLUMNS
 from insiderscan.session import new_output_path
 from insiderscan.sources import sinks
+from insiderscan.sources.loads import LoadStore
 from insiderscan.sources.tables import read_table
 
 # The per-group replay runs in Python workers; it travels by value, so executors need no install.
@@ -155,24 +157,21 @@ def replay_signal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class DailyRun:
     """Outcome of a daily run: the load, the back-filled table, and the screen."""
-    load: AppendReport
+    load: LoadReport
     table: DataFrame
     screen: ScreenRun
 
 
 def daily_run(manifest_lines: DataFrame, pages: DataFrame, stored: DataFrame, quotes: DataFrame,
-              screened: DataFrame, base: str) -> DailyRun:
-    """Load new filings, back-fill market data, then screen old and loaded rows together.
+              screened: DataFrame, store: LoadStore, base: str, proc_date: str = "all") -> DailyRun:
+    """Load the new filings of ``proc_date``, back-fill market data, then screen old and loaded rows together.
 
-    Everything is written to new folders under ``base``: appended rows, archive, refetch list, rejections,
-    the whole back-filled ``table``, and the kept rows and signal keys. A second run over the tables that the
-    first one wrote loads nothing and keeps nothing.
+    The load goes to ``store``, which remembers the manifest lines used up. The whole back-filled ``table``, the kept
+    rows and the signal keys go to new folders under ``base``. A second run over the tables that the first one wrote
+    parses no page, loads nothing and keeps nothing.
     """
     base = base.rstrip("/")
-    load = append_new_transactions_job(
-        manifest_lines, pages, stored, f"{base}/appended", f"{base}/archive",
-        refetch_path=f"{base}/refetch", rejections_path=f"{base}/rejections")
-    sinks.append_table(load.rejected_filings, f"{base}/conflicts")
+    load = load_filings(manifest_lines, pages, stored, store, proc_date)
     whole = stored.unionByName(load.appended)
     table = sinks.write_snapshot(E.backfill_quotes(whole, quotes).select(*TXN_COLUMNS), "txns-daily", path=f"{base}/table")
     return DailyRun(load, table, run_screen(table, f"{base}/screened", f"{base}/signals", earlier=screened))
@@ -182,5 +181,6 @@ def load_then_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily run over the folder's tables; the kept rows, and whether this run loaded them."""
     stored = read_table(spark, data_dir, "insider_txns")
     run = daily_run(read_table(spark, data_dir, "manifest_lines"), read_table(spark, data_dir, "filing_pages"), stored,
-                    feed_quotes(spark, data_dir), read_table(spark, data_dir, "screened_txns"), new_output_path(spark, "daily"))
+                    feed_quotes(spark, data_dir), read_table(spark, data_dir, "screened_txns"),
+                    LoadStore(spark, new_output_path(spark, "loads")), new_output_path(spark, "daily"))
     return run.screen.kept.select(*[c for c in TXN_COLUMNS if c != "id"], (F.col("id") > L.max_id(stored)).alias("loaded"))

@@ -53,6 +53,14 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Used manifest lines, as they were.
+ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("run_date", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 QUOTE_FEED_SCHEMA = T.StructType([
     T.StructField("quote_id", T.LongType()),
     T.StructField("symbol", T.StringType()),

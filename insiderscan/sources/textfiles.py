@@ -8,12 +8,11 @@ order, which is the append order the crawl relies on.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderscan.operators.manifest import MANIFEST_SEPARATOR
+from insiderscan.sources import versions
 
 
 def write_manifest(entries: DataFrame, path: str, sep: str = MANIFEST_SEPARATOR) -> None:
@@ -22,27 +21,21 @@ def write_manifest(entries: DataFrame, path: str, sep: str = MANIFEST_SEPARATOR)
      .write.mode("append").text(path))
 
 
-def write_url_list(urls: DataFrame, path: str, column: str = "url") -> str:
+def write_url_list(urls: DataFrame, path: str, column: str = "url") -> None:
     """Replace the URL list at ``path`` with one URL per line, in no set order.
 
-    The list is versioned: each write adds ``version=<n>`` under ``path`` and
-    readers (``read_url_list_version``) see only the newest version, so the
-    earlier content is gone for them without any file being deleted. An empty
-    list is one blank line, which readers skip. Returns the new version's folder.
+    Each write adds a version, and ``read_url_list_version`` opens only the newest, so the earlier content is
+    gone for readers without any file being deleted.
     """
-    folder = f"{path.rstrip('/')}/version={time.time_ns()}"
-    lines = urls.select(F.col(column).alias("value"))
-    if lines.isEmpty():
-        lines = urls.sparkSession.range(1).select(F.lit("").alias("value"))
-    lines.write.mode("errorifexists").text(folder)
-    return folder
+    versions.add_version(urls.select(F.col(column).alias("value")), path, "text")
 
 
 def read_url_list_version(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the newest version of the URL list at ``path`` (``line``)."""
-    versions = spark.read.text(path).select(F.col("value").alias("line"), F.col("version"))
-    newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(newest, "version", "left_semi").where("line <> ''").select("line")
+    """Lines of the newest version of the URL list at ``path`` (``line``); no row where there is none."""
+    newest = versions.newest_version(spark, path)
+    if newest is None:
+        return spark.createDataFrame([], "line string")
+    return read_text(spark, versions.version_folder(path, newest)).where("line <> ''")
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Streaming ingest: newly arrived manifest files become appended stored transactions.
 
-Each micro-batch extracts the filings its manifest lines name (one parse per
-candidate page), rejects whole filings whose keys exist in the stored table or
-in rows appended by earlier micro-batches, numbers the accepted rows after
-the largest id so far, appends them as its own log partition and archives its
-consumed lines. A replayed micro-batch reads only earlier partitions, so it
-recomputes exactly the rows it wrote before and overwrites them: nothing is
-appended twice.
+The URLs seen so far are keyed stream state, so each filing is taken once and a micro-batch never reads what earlier
+ones wrote. Three more things keep its work to its own filings: only their pages are parsed, only their buckets of the
+index of stored keys are read, and each micro-batch has a range of ids of its own. Filings whose page is not there
+yet are handed on from one micro-batch to the next until it is.
+
+A micro-batch replayed after a stop writes its rows again as a new write, and readers keep the latest
+write of each batch: nothing is appended twice.
 """
 
 from __future__ import annotations
@@ -17,54 +17,60 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderscan.operators import ledger as L
-from insiderscan.operators.joins import keyed_join
-from insiderscan.operators.manifest import wanted_urls
-from insiderscan.plans.extraction import extract_filings
+from insiderscan.operators import manifest as M
+from insiderscan.plans.extraction import extract_wanted
 from insiderscan.schemas import EXTRACTED_COLUMNS, TXN_SCHEMA
+from insiderscan.sources import versions
 from insiderscan.streaming.logs import read_log, write_batch
 
 REJECTED_COLUMNS = ["url", "reason"]
 UNREADABLE_SCHEMA = "url string, page_id bigint, reason string"
-
-
-def pages_around(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The range of ``pages`` by id that holds all pages of the ``wanted`` URLs.
-
-    Only the narrow columns are read to find it; the range then reaches the scan of the HTML. Ids follow
-    fetch order, so the pages of newly listed filings lie close together.
-    """
-    found = keyed_join(pages.select("url", "page_id"), wanted.select("url"), on=["url"], how="left_semi")
-    low, high = found.agg(F.min("page_id"), F.max("page_id")).first()
-    return pages.where(F.col("page_id").between(low, high))
+# Ids that one micro-batch may give out.
+IDS_PER_BATCH = 1 << 40
 
 
 def start_ingest(lines: DataFrame, pages: DataFrame, stored: DataFrame, base: str, checkpoint: str,
                  run_date: str, available_now: bool = True) -> StreamingQuery:
-    """Consume manifest line files once each; appended rows go to ``<base>/appended``."""
+    """Consume manifest line files once each; appended rows go to ``<base>/appended``.
+
+    A second stream archives the lines as they are, with ``error`` set on malformed ones. It follows the same files
+    with its own checkpoint. The query returned is that of the filings.
+    """
     spark = lines.sparkSession
-    appended_path = f"{base}/appended"
-    stored_keys = stored.select("url", "txn_pos")
     stored_max = L.max_id(stored)
 
+    def triggered(stream: DataFrame, name: str):
+        writer = stream.writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}{name}")
+        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 minutes")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_log(spark, appended_path, TXN_SCHEMA, before=batch_id)
-        ext = extract_filings(batch, pages_around(pages, wanted_urls(batch)), "all", materialize_records=True)
-        existing = stored_keys.unionByName(earlier.select("url", "txn_pos"))
-        accepted, bad = L.reject_conflicts(ext.transactions, existing)
-        start = max(stored_max, L.max_id(earlier))
-        rows = L.as_stored(L.assign_ids(accepted, start, ["seq", "txn_pos"]))
-        write_batch(rows, appended_path, batch_id)
+        waiting = _waiting(spark, base, batch_id - 1)
+        found = extract_wanted(batch.select("url", F.col("line_id").alias("seq")).unionByName(waiting), pages, materialize_records=True)
+        accepted, bad = L.reject_conflicts(found.transactions, L.stored_keys_near(found.transactions, stored, f"{base}/stored-keys"))
+        rows = L.as_stored(L.assign_ids(accepted, stored_max + batch_id * IDS_PER_BATCH, ["seq", "txn_pos"]))
+        write_batch(rows, f"{base}/appended", batch_id)
         write_batch(bad.select(*REJECTED_COLUMNS), f"{base}/rejected", batch_id)
-        write_batch(ext.refetch, f"{base}/refetch", batch_id)
-        write_batch(ext.rejected_records, f"{base}/unreadable", batch_id)
-        write_batch(ext.malformed_lines.select("line_id", "file_name", "line_no", "line", "error"),
-                    f"{base}/quarantine", batch_id)
-        write_batch(batch.select(F.lit(run_date).alias("run_date"), "file_name", "line_no", "line"),
-                    f"{base}/archive", batch_id)
-
-    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 minutes")
-    return writer.start()
+        write_batch(found.refetch, f"{base}/refetch", batch_id)
+        write_batch(found.rejected_records, f"{base}/unreadable", batch_id)
+        versions.add_version(found.wanted.join(found.records, "url", "left_anti"), f"{base}/waiting/{batch_id}")
+
+    parsed = M.parse_manifest(lines)
+    archive = triggered(parsed.select(F.lit(run_date).alias("run_date"), "line_id", "file_name", "line_no", "line", "error"), "-archive")
+    archiving = archive.format("parquet").partitionBy("run_date").start(f"{base}/archive")
+    filings = M.well_formed(parsed).select("url", "line_id").dropDuplicates(["url"])
+    query = triggered(filings, "").foreachBatch(process).start()
+    if available_now:
+        archiving.awaitTermination()
+    return query
+
+
+def _waiting(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
+    """Filings whose page was not there in the micro-batch ``batch_id``."""
+    path = f"{base}/waiting/{batch_id}"
+    newest = versions.newest_version(spark, path)
+    if newest is None:
+        return spark.createDataFrame([], "url string, seq long")
+    return spark.read.schema("url string, seq long").parquet(versions.version_folder(path, newest))
 
 
 def appended_rows(spark: SparkSession, base: str) -> DataFrame:

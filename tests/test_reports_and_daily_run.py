@@ -9,6 +9,7 @@ from insiderscan.operators import enrich, screen
 from insiderscan.plans import discovery, enrichment, extraction, pipeline, quotes
 from insiderscan.schemas import LINE_SCHEMA
 from insiderscan.session import new_output_path
+from insiderscan.sources.loads import LoadStore
 from insiderscan.streaming import ingest
 from insiderscan.streaming.logs import table_stream
 from tests.pages import GOLDEN_GRID, grid_page, page_table
@@ -85,24 +86,13 @@ def test_full_enrichment_then_one_screen(spark, sf0001):
 def test_daily_run_and_its_repetition(spark, sf0001):
     lines, pages, stored, seen = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet"))
                                   for t in ("manifest_lines", "filing_pages", "insider_txns", "screened_txns"))
-    feed = enrichment.feed_quotes(spark, sf0001)
-    first = pipeline.daily_run(lines, pages, stored, feed, seen, new_output_path(spark, "daily"))
-    kept = first.screen.kept
-    assert first.load.rows_written > 0 and first.table.count() == stored.count() + first.load.rows_written
+    feed, loads = enrichment.feed_quotes(spark, sf0001), new_output_path(spark, "loads")
+    first = pipeline.daily_run(lines, pages, stored, feed, seen, LoadStore(spark, loads), new_output_path(spark, "daily"))
+    kept, loaded = first.screen.kept, first.load.appended.count()
+    assert loaded > 0 and first.load.pages_parsed > 0 and first.table.count() == stored.count() + loaded
     assert sorted(r.id for r in kept.collect()) == kept_plainly(first.table, seen)
-    again = pipeline.daily_run(lines, pages, first.table, feed, seen.unionByName(kept), new_output_path(spark, "daily"))
-    assert (again.load.rows_written, again.screen.kept.count()) == (0, 0)
-
-
-def test_ingest_reads_only_the_pages_around_wanted_ones(spark, sf0001, capsys):
-    pages = spark.read.parquet(os.path.join(sf0001, "filing_pages.parquet"))
-    rows = sorted(pages.select("page_id", "url").collect())
-    near = ingest.pages_around(pages, spark.createDataFrame([(rows[5].url,), (rows[9].url,)], "url string"))
-    ids = {r.page_id for r in near.collect()}
-    assert {r.page_id for r in rows if r.url in (rows[5].url, rows[9].url)} <= ids and len(ids) < len(rows)
-    near.explain("formatted")
-    assert "GreaterThanOrEqual(page_id" in capsys.readouterr().out
-    assert ingest.pages_around(pages, spark.createDataFrame([("none",)], "url string")).count() == 0
+    again = pipeline.daily_run(lines, pages, first.table, feed, seen.unionByName(kept), LoadStore(spark, loads), new_output_path(spark, "daily"))
+    assert (again.load.pages_parsed, again.load.appended.count(), again.screen.kept.count()) == (0, 0, 0)
 
 
 def test_ingested_filings_reach_the_screen(spark, sf0001):

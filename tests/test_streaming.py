@@ -6,9 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from insiderscan.operators import enrich as E
-from insiderscan.plans.extraction import append_new_transactions_job
+from insiderscan.plans.loading import load_filings
 from insiderscan.schemas import LINE_SCHEMA, PAGE_SCHEMA, QUOTE_FEED_SCHEMA
 from insiderscan.session import new_output_path
+from insiderscan.sources.loads import LoadStore
 from insiderscan.streaming import filing_stream as FSM
 from insiderscan.streaming import ingest
 from insiderscan.streaming import manifest_stream as MS
@@ -108,7 +109,7 @@ def test_ingest_restart_appends_nothing_twice(spark, sf0001):
     start()
     start()
     streamed = ingest.appended_rows(spark, base)
-    batch = append_new_transactions_job(lines, pages, stored, new_output_path(spark, "t"), new_output_path(spark, "a"))
+    batch = load_filings(lines, pages, stored, LoadStore(spark, new_output_path(spark, "loads")))
     cols = ["url", "txn_pos", "date", "symbol", "number_of_shares", "acquired_or_disposed"]
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.appended.select(*cols).collect()))
     assert streamed.select("url", "txn_pos").distinct().count() == streamed.count()
