@@ -1,314 +1,80 @@
-"""Small HTML tree helper used inside Spark tasks.
+"""Elements of HTML pages, read inside Spark tasks with the standard library's parser.
 
-Spark has no HTML reader, so each page is parsed once inside a ``mapInArrow``
-task. This module only builds a light element tree -- one regular-expression
-scan over the page, with elements indexed by tag as they are created -- and
-answers the selector questions the extraction jobs ask (find elements by tag
-and attribute, by sole text, by href). Everything after the raw texts --
-stripping, joining, splitting, typing -- runs as native Spark expressions.
+Spark has no HTML reader. This step gives a page's text once, and for each element of the asked tags its asked attributes
+and the part of that text which it holds. Finding elements, and all that follows, is done with Spark expressions.
 
-Tree rules (those of the standard library's ``html.parser`` tokenizer): tag
-and attribute names are lower-cased, character references are decoded in text
-and attribute values, void elements (``br``, ``img`` ...) and ``<x/>`` never
-hold children, an end tag closes the nearest open element of that name and is
-ignored when none is open, comments and declarations are dropped, adjacent
-text is one text node, ``script``/``style`` content is raw text kept out of
-the text of their ancestors.
+Elements without content (``br``, ``img`` ...) hold nothing. An end tag closes the nearest open element of its name, and
+is ignored where none is open. Text in scripts, styles and templates is not part of the page's text.
 """
 
 from __future__ import annotations
 
-import re
-from html import unescape
-
-# HTML void elements: they never take children, with or without "/>".
-VOID_TAGS = frozenset(
-    "area base br col embed hr img input keygen link meta param source track wbr".split()
-)
-# Elements whose text is not page text.
-HIDDEN_TEXT_TAGS = frozenset(("script", "style", "template"))
-
-
-class Element:
-    """One element: tag name, attributes and ordered children (elements or strings)."""
-
-    __slots__ = ("tag", "attrs", "children")
-
-    def __init__(self, tag: str, attrs: dict[str, str]):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list = []
-
-    def iter(self):
-        """All descendant elements in document order (pre-order), self excluded."""
-        stack = list(reversed(self.children))
-        while stack:
-            node = stack.pop()
-            if isinstance(node, Element):
-                yield node
-                if node.children:
-                    stack.extend(reversed(node.children))
-
-    def text(self) -> str:
-        """All descendant text joined with nothing in between."""
-        parts: list[str] = []
-        stack = list(reversed(self.children))
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                parts.append(node)
-            elif node.tag not in HIDDEN_TEXT_TAGS and node.children:
-                stack.extend(reversed(node.children))
-        return "".join(parts)
-
-    def sole_text(self) -> str | None:
-        """The element's text when its content is exactly one text node, else None."""
-        if len(self.children) == 1 and isinstance(self.children[0], str):
-            return self.children[0]
-        return None
-
-
-class Document(Element):
-    """The root of a parsed page, with every element indexed by tag in document order."""
-
-    __slots__ = ("by_tag",)
-
-    def __init__(self):
-        super().__init__("[document]", {})
-        self.by_tag: dict[str, list[Element]] = {}
-
-
-# One scan over the page: comments, declarations, processing instructions, end tags
-# (group 1: name) and start tags (group 2: name, group 3: raw attributes).
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<![^>]*>?"
-    r"|<\?[^>]*>?"
-    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>",
-    re.S,
-)
-_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-# Elements whose content is raw text up to their end tag.
-RAW_TEXT_TAGS = ("script", "style")
-
-
-def _attributes(raw: str, cache: dict) -> dict[str, str]:
-    """Attribute dict of a start tag's raw attribute text (memoised: pages repeat the same few)."""
-    found = cache.get(raw)
-    if found is not None:
-        return found
-    attrs = {}
-    for m in _ATTR.finditer(raw):
-        name, dq, sq, bare = m.groups()
-        value = dq if dq is not None else sq if sq is not None else bare if bare is not None else ""
-        if "&" in value:
-            value = unescape(value)
-        attrs[name.lower()] = value
-    if len(cache) < 4096:
-        cache[raw] = attrs
-    return attrs
-
-
-def parse(html: str | None) -> Document:
-    """Parse a whole page into an element tree; malformed markup never raises."""
-    doc = Document()
-    if not html:
-        return doc
-    stack: list[Element] = [doc]
-    index = doc.by_tag
-    cache: dict = {}
-    pos, n = 0, len(html)
-    for m in _TOKEN.finditer(html):
-        start = m.start()
-        if start < pos:
-            continue
-        if start > pos:
-            text = html[pos:start]
-            if "&" in text:
-                text = unescape(text)
-            kids = stack[-1].children
-            if kids and isinstance(kids[-1], str):
-                kids[-1] += text
-            else:
-                kids.append(text)
-        pos = m.end()
-        end_name, start_name, raw = m.group(1, 2, 3)
-        if end_name is not None:
-            tag = end_name.lower()
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
-        elif start_name is not None:
-            tag = start_name.lower()
-            node = Element(tag, _attributes(raw, cache) if raw else {})
-            stack[-1].children.append(node)
-            bucket = index.get(tag)
-            if bucket is None:
-                index[tag] = [node]
-            else:
-                bucket.append(node)
-            if tag in RAW_TEXT_TAGS:
-                close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
-                stop = close.start() if close else n
-                if stop > pos:
-                    node.children.append(html[pos:stop])
-                pos = close.end() if close else n
-            elif tag not in VOID_TAGS and not (raw and raw.rstrip().endswith("/")):
-                stack.append(node)
-    if pos < n:
-        text = html[pos:]
-        if "&" in text:
-            text = unescape(text)
-        kids = stack[-1].children
-        if kids and isinstance(kids[-1], str):
-            kids[-1] += text
-        else:
-            kids.append(text)
-    return doc
-
-
-def attr_matches(el: Element, key: str, value: str) -> bool:
-    """Attribute test. ``class`` is multi-valued: one token, or the whole token list, matches.
-
-    A blank key means no attribute test.
-    """
-    if not key:
-        return True
-    got = el.attrs.get(key)
-    if got is None:
-        return False
-    if key == "class":
-        tokens = got.split()
-        return value in tokens or " ".join(tokens) == value
-    return got == value
-
-
-def find_all(root: Element, tag: str, key: str = "", value: str = "",
-             pattern: str = "", href: str = "") -> list[Element]:
-    """Elements of ``tag`` in document order.
-
-    ``href`` (a regex searched in the href attribute) overrides the other tests;
-    otherwise ``pattern`` (a regex searched in the element's sole text) and the
-    attribute test must both hold.
-    """
-    tag = tag.lower()
-    candidates = root.by_tag.get(tag, []) if isinstance(root, Document) else \
-        [el for el in root.iter() if el.tag == tag]
-    if href:
-        rx = re.compile(href)
-        return [el for el in candidates if "href" in el.attrs and rx.search(el.attrs["href"])]
-    rx = re.compile(pattern) if pattern else None
-    out = []
-    for el in candidates:
-        if not attr_matches(el, key, value):
-            continue
-        if rx is not None:
-            text = el.sole_text()
-            if text is None or not rx.search(text):
-                continue
-        out.append(el)
-    return out
-
-
-def grid_rows(root: Element, row_class: str = "divTr", cell_class: str = "divTd") -> list[tuple[str, str | None]]:
-    """Label/value grid: for each row ``div``, raw texts of its first and second cell ``div``."""
-    rows = []
-    for row in find_all(root, "div", "class", row_class):
-        cells = find_all(row, "div", "class", cell_class)
-        if not cells:
-            continue
-        rows.append((cells[0].text(), cells[1].text() if len(cells) > 1 else None))
-    return rows
-
-
-def first_table(root: Element, tag: str = "table", key: str = "class", value: str = "table"):
-    """Headers, data rows and first links of the first matching table, or None when absent.
-
-    Headers are the raw ``th`` texts of the table's first row, data rows the raw
-    ``td`` texts of every later row that has ``td`` cells, links the first href of
-    every ``td`` holding an anchor with an href, in document order.
-    """
-    tables = find_all(root, tag, key, value)
-    if not tables:
-        return None
-    table = tables[0]
-    trs = [el for el in table.iter() if el.tag == "tr"]
-    headers: list[str] = []
-    rows: list[list[str]] = []
-    if trs:
-        headers = [el.text() for el in trs[0].iter() if el.tag == "th"]
-        for tr in trs[1:]:
-            tds = [el for el in tr.iter() if el.tag == "td"]
-            if tds:
-                rows.append([el.text() for el in tds])
-    links = []
-    for td in (el for el in table.iter() if el.tag == "td"):
-        for a in td.iter():
-            if a.tag == "a" and "href" in a.attrs:
-                links.append(a.attrs["href"])
-                break
-    return headers, rows, links
-
-
-# ---------------------------------------------------------------------------
-# One pass over a batch of pages: every requested extract from a single parse.
-#
-# An extract is a plain tuple so that it travels to Python workers as data:
-#   ("select", tag, key, value, pattern, href) -> raw texts of matching elements
-#   ("grid", row_class, cell_class)             -> (label, value) raw cell texts
-#   ("table", tag, key, value)                  -> (headers, rows, links) or None
-#   ("present", tag, key, value)                -> whether any element matches
-
-
-def evaluate(root: Element, extract: tuple):
-    """Answer one extract on a parsed page."""
-    kind = extract[0]
-    if kind == "select":
-        _, tag, key, value, pattern, href = extract
-        return [el.text() for el in find_all(root, tag, key, value, pattern, href)]
-    if kind == "grid":
-        return [{"label": label, "value": value} for label, value in grid_rows(root, extract[1], extract[2])]
-    if kind == "table":
-        found = first_table(root, extract[1], extract[2], extract[3])
-        if found is None:
-            return None
-        headers, rows, links = found
-        return {"headers": headers, "rows": rows, "links": links}
-    if kind == "present":
-        return bool(find_all(root, extract[1], extract[2], extract[3]))
-    raise ValueError(f"unknown extract kind {kind!r}")
-
-
-def arrow_type(extract: tuple, string_type):
-    """Arrow type of one extract's answers."""
-    import pyarrow as pa
-
-    kind = extract[0]
-    if kind == "select":
-        return pa.list_(string_type)
-    if kind == "grid":
-        return pa.list_(pa.struct([("label", string_type), ("value", string_type)]))
-    if kind == "table":
-        return pa.struct([("headers", pa.list_(string_type)),
-                          ("rows", pa.list_(pa.list_(string_type))),
-                          ("links", pa.list_(string_type))])
-    return pa.bool_()
-
-
-def scan_batches(batches, html_column: str, keep: list, extracts: list, names: list):
-    """``mapInArrow`` body: parse each page once and emit the kept columns plus every extract."""
-    import pyarrow as pa
-
-    for batch in batches:
-        html_values = batch.column(batch.schema.get_field_index(html_column))
-        string_type = html_values.type
-        results = [[] for _ in extracts]
-        for html in html_values.to_pylist():
-            root = parse(html)
-            for slot, extract in zip(results, extracts):
-                slot.append(evaluate(root, extract))
-        arrays = [batch.column(batch.schema.get_field_index(k)) for k in keep]
-        arrays += [pa.array(vals, type=arrow_type(ex, string_type)) for vals, ex in zip(results, extracts)]
-        yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + list(names))
+from html.parser import HTMLParser
+
+VOID_TAGS = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
+HIDDEN_TAGS = frozenset(("script", "style", "template"))
+
+# An element: its tag and attributes; where its text starts and ends; its place among the listed elements and that of the
+# last one inside it; whether all it holds is one piece of text.
+ELEMENT = "struct<tag: string, attributes: array<string>, start: int, end: int, place: int, last: int, only_text: boolean>"
+
+
+class PageReader(HTMLParser):
+    def __init__(self, tags: list[str], attributes: list[str]):
+        super().__init__(convert_charrefs=True)
+        self._tags, self._attributes = frozenset(tags), attributes
+
+    def read(self, html: str | None) -> tuple[str, list[dict]]:
+        """The page's text and its listed elements in document order; malformed markup never raises."""
+        self.reset()
+        self._texts: list[str] = []
+        self._length = self._hidden = 0
+        self._found: list[dict] = []
+        self._open: list[list] = [["", {}, 0, False]]  # tag, element, pieces in it, whether the last one is text
+        self.feed(html or "")
+        self.close()
+        self._leave(0)
+        return "".join(self._texts), self._found
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._open[-1][2:] = self._open[-1][2] + 1, False
+        element: dict = {}
+        if tag in self._tags:
+            given = {name: value or "" for name, value in attrs}
+            if "class" in given:
+                given["class"] = " ".join(given["class"].split())
+            element = {"tag": tag, "attributes": [given.get(name) for name in self._attributes],
+                       "start": self._length, "place": len(self._found)}
+            self._found.append(element)
+        self._open.append([tag, element, 0, False])
+        self._hidden += tag in HIDDEN_TAGS
+        if tag in VOID_TAGS:
+            self._leave(len(self._open) - 1)
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS:
+            self._leave(len(self._open) - 1)
+
+    def handle_endtag(self, tag: str) -> None:
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth][0] == tag:
+                return self._leave(depth)
+
+    def handle_data(self, data: str) -> None:
+        if not self._open[-1][3]:
+            self._open[-1][2:] = self._open[-1][2] + 1, True
+        if not self._hidden:
+            self._texts.append(data)
+            self._length += len(data)
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed, so they aren't counted."""
+        return j
+
+    def _leave(self, depth: int) -> None:
+        """Close the open elements from ``depth`` on."""
+        for tag, element, pieces, text_last in self._open[depth:]:
+            self._hidden -= tag in HIDDEN_TAGS
+            element.update(end=self._length, last=len(self._found) - 1, only_text=pieces == 1 and text_last)
+        del self._open[depth:]

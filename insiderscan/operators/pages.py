@@ -1,12 +1,11 @@
 """HTML extraction over a table of fetched pages.
 
-``scan_pages`` is the only Python step: one ``mapInArrow`` pass parses each
-page once and returns every requested extract as arrays. The operators below
-turn those arrays into rows with native ``posexplode``/``transform`` and apply
-the clean-up rules as Column expressions.
+``scan_pages`` reads each page once in a ``mapInArrow`` pass, which lists its elements of the needed tags. Selectors, grids
+and tables are then Spark expressions over that list, and the operators below turn them into rows with ``posexplode`` and
+apply the clean-up rules.
 
-Only the page columns an extract needs are sent to Python (the projection is
-applied before the pass), so Parquet prunes every other column at the scan.
+Only the page columns an extract needs are sent to Python (the projection is applied before the pass), so Parquet prunes
+every other column at the scan.
 """
 
 from __future__ import annotations
@@ -14,18 +13,58 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import Accumulator, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insiderscan.functions import markup
-from insiderscan.functions.markup import scan_batches
 from insiderscan.functions.text import strip_text
 
 # The helper travels to Python workers by value, so executors need no install.
 cloudpickle.register_pickle_by_value(markup)
 
+ELEMENTS = pa.list_(pa.struct([
+    ("tag", pa.string()), ("attributes", pa.list_(pa.string())), ("start", pa.int32()), ("end", pa.int32()),
+    ("place", pa.int32()), ("last", pa.int32()), ("only_text", pa.bool_())]))
+
+
+class Page:
+    """The columns of a read page as expressions: its text, its elements, and which attributes these carry."""
+
+    def __init__(self, attributes: Sequence[str]):
+        self.text, self.elements, self._attributes = F.col("_text"), F.col("_elements"), list(attributes)
+
+    def text_of(self, element: Column) -> Column:
+        return self.text.substr(element["start"] + 1, element["end"] - element["start"])
+
+    def attribute(self, element: Column, name: str) -> Column:
+        return F.get(element["attributes"], F.lit(self._attributes.index(name)))
+
+    def inside(self, element: Column) -> Column:
+        """All elements within ``element``, in document order."""
+        return F.slice(self.elements, element["place"] + 2, element["last"] - element["place"])
+
+    def find(self, elements: Column, tag: str, key: str = "", value: str = "", pattern: str = "", href: str = "") -> Column:
+        """Those ``elements`` of ``tag`` that pass the tests.
+
+        ``href``, a regex searched in that attribute, overrides the other tests. Otherwise the attribute ``key``, if any,
+        must have ``value`` (for ``class``, as one of its tokens or as a whole), and ``pattern``, a regex, must be found in an
+        element that holds nothing but text.
+        """
+        def passes(element: Column) -> Column:
+            test = element["tag"] == tag.lower()
+            if href:
+                return test & self.attribute(element, "href").rlike(href)
+            if key == "class" and " " not in value:
+                test &= F.concat(F.lit(" "), self.attribute(element, key), F.lit(" ")).contains(f" {value} ")
+            elif key:
+                test &= self.attribute(element, key) == value
+            return test & element["only_text"] & self.text_of(element).rlike(pattern) if pattern else test
+
+        return F.filter(elements, passes)
+
 
 @dataclass(frozen=True)
 class Select:
@@ -37,11 +76,11 @@ class Select:
     pattern: str = ""
     href: str = ""
 
-    def spec(self):
-        return ("select", self.tag, self.key, self.value, self.pattern, self.href)
+    def needs(self) -> tuple[set[str], set[str]]:
+        return {self.tag.lower()}, {"href"} if self.href else {self.key} - {""}
 
-    def spark_type(self):
-        return T.ArrayType(T.StringType())
+    def column(self, page: Page) -> Column:
+        return F.transform(page.find(page.elements, self.tag, self.key, self.value, self.pattern, self.href), page.text_of)
 
 
 @dataclass(frozen=True)
@@ -51,31 +90,42 @@ class Grid:
     row_class: str = "divTr"
     cell_class: str = "divTd"
 
-    def spec(self):
-        return ("grid", self.row_class, self.cell_class)
+    def needs(self) -> tuple[set[str], set[str]]:
+        return {"div"}, {"class"}
 
-    def spark_type(self):
-        return T.ArrayType(T.StructType([T.StructField("label", T.StringType()),
-                                         T.StructField("value", T.StringType())]))
+    def column(self, page: Page) -> Column:
+        rows = page.find(page.elements, "div", "class", self.row_class)
+        cells = F.transform(rows, lambda row: page.find(page.inside(row), "div", "class", self.cell_class))
+        return F.transform(F.filter(cells, lambda c: F.size(c) > 0), lambda c: F.struct(
+            page.text_of(F.get(c, F.lit(0))).alias("label"), page.text_of(F.get(c, F.lit(1))).alias("value")))
 
 
 @dataclass(frozen=True)
 class Table:
-    """First matching table: header texts, data-row cell texts and first link per cell."""
+    """First matching table: header texts, data-row cell texts and first link per cell; null without one.
+
+    Headers are the ``th`` texts of the first row, data rows the ``td`` texts of every later row that has some.
+    """
     name: str
     tag: str = "table"
     key: str = "class"
     value: str = "table"
 
-    def spec(self):
-        return ("table", self.tag, self.key, self.value)
+    def needs(self) -> tuple[set[str], set[str]]:
+        return {self.tag.lower(), "tr", "th", "td", "a"}, {"href", self.key} - {""}
 
-    def spark_type(self):
-        return T.StructType([
-            T.StructField("headers", T.ArrayType(T.StringType())),
-            T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
-            T.StructField("links", T.ArrayType(T.StringType())),
-        ])
+    def column(self, page: Page) -> Column:
+        table = F.get(page.find(page.elements, self.tag, self.key, self.value), F.lit(0))
+        inside = page.inside(table)
+        rows = page.find(inside, "tr")
+        headers = F.transform(page.find(page.inside(F.get(rows, F.lit(0))), "th"), page.text_of)
+        cells = F.transform(F.slice(rows, F.lit(2), F.size(rows)), lambda row: page.find(page.inside(row), "td"))
+        links = F.transform(page.find(inside, "td"), lambda cell: page.attribute(
+            F.get(page.find(page.inside(cell), "a", href="^"), F.lit(0)), "href"))
+        return F.when(table.isNotNull(), F.struct(
+            F.coalesce(headers, F.array().cast("array<string>")).alias("headers"),
+            F.transform(F.filter(cells, lambda c: F.size(c) > 0), lambda c: F.transform(c, page.text_of)).alias("rows"),
+            F.filter(links, lambda link: link.isNotNull()).alias("links")))
 
 
 @dataclass(frozen=True)
@@ -86,11 +136,11 @@ class Present:
     key: str = ""
     value: str = ""
 
-    def spec(self):
-        return ("present", self.tag, self.key, self.value)
+    def needs(self) -> tuple[set[str], set[str]]:
+        return {self.tag.lower()}, {self.key} - {""}
 
-    def spark_type(self):
-        return T.BooleanType()
+    def column(self, page: Page) -> Column:
+        return F.size(page.find(page.elements, self.tag, self.key, self.value)) > 0
 
 
 # Readiness markers of the three page kinds.
@@ -120,20 +170,22 @@ def scan_pages(pages: DataFrame, extracts: Sequence, keep: Sequence[str] = PAGE_
     names = [e.name for e in extracts]
     if len(set(names)) != len(names) or set(names) & set(keep):
         raise ValueError(f"extract names must be unique and differ from kept columns: {names}")
+    needs = [e.needs() for e in extracts]
+    tags, attributes = (sorted(set().union(*(n[i] for n in needs))) for i in (0, 1))
     src = spread(pages.select(*keep, html_column))
-    schema = T.StructType([src.schema[k] for k in keep]
-                          + [T.StructField(e.name, e.spark_type()) for e in extracts])
-    specs = [e.spec() for e in extracts]
+    fields = T.StructType([src.schema[k] for k in keep]).add("_text", "string").add("_elements", T.DataType.fromDDL(f"array<{markup.ELEMENT}>"))
 
-    def counted(batches):
+    def read(batches):
+        reader = markup.PageReader(tags, attributes)
         for batch in batches:
-            parsed.add(batch.num_rows)
-            yield batch
-
-    def run(batches):
-        return scan_batches(batches if parsed is None else counted(batches), html_column, keep, specs, names)
-
-    return src.mapInArrow(run, schema)
+            if parsed is not None:
+                parsed.add(batch.num_rows)
+            texts, elements = zip(*map(reader.read, batch.column(len(keep)).to_pylist())) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(texts, pa.string()), pa.array(elements, ELEMENTS)],
+                                             [*keep, "_text", "_elements"])
+
+    page = Page(attributes)
+    return src.mapInArrow(read, fields).select(*keep, *[e.column(page).alias(e.name) for e in extracts])
 
 
 def _explode_texts(scanned: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

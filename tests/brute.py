@@ -1,25 +1,23 @@
 """Plain-Python versions of the page jobs, written directly from their rules, row by row.
 
-They share only the HTML tree helper with the library; everything after the
-parse (stripping, label walk, lists, alignment, typing, choice of attempt)
-is independent code, used as a brute-force check on small tables.
+They share no code with the library and check it on small tables.
 """
 
 import datetime as dt
 import re
 from decimal import Decimal, InvalidOperation
 
-from insiderscan.functions import markup
+from tests import reference_tree
 
 HEADINGS = ["Non Derivative Transaction", "Derivative Transaction", "Non Derivative Holding", "Derivative Holding"]
 
 
 def grid(html):
-    return [(a.strip(), None if b is None else b.strip()) for a, b in markup.grid_rows(markup.parse(html))]
+    return [(a.strip(), None if b is None else b.strip()) for a, b in reference_tree.grid_rows(reference_tree.parse(html))]
 
 
 def published(html):
-    texts = [e.text().strip() for e in markup.find_all(markup.parse(html), "abbr", "class", "published")]
+    texts = [e.text().strip() for e in reference_tree.find_all(reference_tree.parse(html), "abbr", "class", "published")]
     out = ""
     for t in texts:
         out = t if out == "" else out + "\n" + t
@@ -105,7 +103,7 @@ def transactions(html):
 
 
 def is_ready(html):
-    return bool(markup.find_all(markup.parse(html), "abbr", "class", "published"))
+    return bool(reference_tree.find_all(reference_tree.parse(html), "abbr", "class", "published"))
 
 
 def choose(attempts):
@@ -115,7 +113,7 @@ def choose(attempts):
 
 
 def quote(html, whole_class="symbol-name bc-show-for-landscape"):
-    root = markup.parse(html)
+    root = reference_tree.parse(html)
 
     def joined(els):
         out = ""
@@ -124,13 +122,13 @@ def quote(html, whole_class="symbol-name bc-show-for-landscape"):
             out = t if out == "" else out + "\n" + t
         return out
 
-    sym_text = joined(markup.find_all(root, "div", "class", whole_class))
+    sym_text = joined(reference_tree.find_all(root, "div", "class", whole_class))
     parts = sym_text.split("(")
     sym = parts[1].strip() if len(parts) > 1 else ""
     sym = "".join(ch for ch in sym.replace(")", "") if ord(ch) < 128)
-    vol = joined(markup.find_all(root, "span", "data-ng-class", "highlightValue('averageVolume')")).replace(",", "")
+    vol = joined(reference_tree.find_all(root, "span", "data-ng-class", "highlightValue('averageVolume')")).replace(",", "")
     vol = "".join(ch for ch in vol if ord(ch) < 128)
-    cap_parts = joined(markup.find_all(root, "div", "class", "small-12 large-6 column")).split(" ")
+    cap_parts = joined(reference_tree.find_all(root, "div", "class", "small-12 large-6 column")).split(" ")
     cap = cap_parts[5].strip() if len(cap_parts) > 5 else ""
     cap = "".join(ch for ch in cap.replace(",", "") if ord(ch) < 128)
     if not re.fullmatch(r"[+-]?\d+", vol) or not re.fullmatch(r"[+-]?\d+", cap):

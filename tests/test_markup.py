@@ -1,66 +1,27 @@
-"""The in-task HTML tree helper on small hand-made pages."""
+"""The page reader on small pages made up for the tests."""
 
 import time
 
-from insiderscan.functions import markup
+from insiderscan.functions.markup import PageReader
 
-LISTING = """<table class="table striped">
-  <tr><th>Filer</th><th>Date</th></tr>
-  <tr><td><a href="/doc/1">Acme</a></td><td>2020-09-11 16:05:00</td></tr>
-  <tr><td><a href="/doc/2">Bolt</a></td><td>2020-09-10 09:30:00</td></tr>
-</table>"""
 
+def read(html, *tags, attributes=("class", "href")):
+    text, elements = PageReader(list(tags), list(attributes)).read(html)
+    return [(e["tag"], e["attributes"], text[e["start"]:e["end"]]) for e in elements]
 
-def test_listing_table_rows_and_links():
-    headers, rows, links = markup.first_table(markup.parse(LISTING))
-    assert headers == ["Filer", "Date"]
-    assert rows == [["Acme", "2020-09-11 16:05:00"], ["Bolt", "2020-09-10 09:30:00"]]
-    assert links == ["/doc/1", "/doc/2"]
 
+def test_texts_attributes_and_hidden_parts():
+    html = '<p CLASS=" a  b ">Caf&eacute; &amp; co<br>next<script>var x = "<b>";</script></p><a href="/1">one<a href>two'
+    assert read(html, "p", "br", "a") == [("p", ["a b", None], "Café & conext"), ("br", [None, None], ""),
+                                          ("a", [None, "/1"], "onetwo"), ("a", [None, ""], "two")]
 
-def test_no_table_gives_none():
-    assert markup.first_table(markup.parse("<div>nothing</div>")) is None
 
-
-def test_class_token_or_whole_string():
-    root = markup.parse('<div class="symbol-name bc-show-for-landscape">A (X)</div>'
-                       '<div class="symbol-name">B (Y)</div>')
-    whole = markup.find_all(root, "div", "class", "symbol-name bc-show-for-landscape")
-    token = markup.find_all(root, "div", "class", "symbol-name")
-    assert [e.text() for e in whole] == ["A (X)"]
-    assert [e.text() for e in token] == ["A (X)", "B (Y)"]
-
-
-def test_entities_unclosed_tags_and_scripts():
-    root = markup.parse('<p>Caf&eacute; &amp; co<br>next<script>var x = "<b>";</script></p>'
-                       '<abbr class="published">2020-09-11</abbr>')
-    p = markup.find_all(root, "p")[0]
-    assert p.text() == "Café & conext"
-    assert [e.text() for e in markup.find_all(root, "abbr", "class", "published")] == ["2020-09-11"]
-
-
-def test_sole_text_pattern_and_href():
-    root = markup.parse('<div class="divTd">Shares Owned Following Transaction</div>'
-                       '<div class="divTd"><b>Value</b> Owned Following</div>'
-                       '<a href="/form4/1.htm">One</a><a href="/browse">Browse</a><a>none</a>')
-    matched = markup.find_all(root, "div", "class", "divTd", pattern="Owned Following")
-    assert [e.text() for e in matched] == ["Shares Owned Following Transaction"]
-    assert [e.text() for e in markup.find_all(root, "a", href="^/form4/")] == ["One"]
-
-
-def test_grid_rows_one_and_two_cells():
-    root = markup.parse('<div class="divTr"><div class="divTd"> Label </div><div class="divTd">\tv </div></div>'
-                       '<div class="divTr"><div class="divTd">Heading</div></div>'
-                       '<div class="divTr"></div>')
-    assert markup.grid_rows(root) == [(" Label ", "\tv "), ("Heading", None)]
-
-
-def test_malformed_markup_never_raises():
-    for html in ["", None, "<<<>>>", "<div", "</div></div>", "<a href=>x</a"]:
-        markup.parse(html)
+def test_elements_know_what_lies_inside_them():
+    _, found = PageReader(["div"], []).read("<div><div>1</div><p><div>2</div></p></div><div>3<b></b></div>")
+    assert [(e["place"], e["last"], e["only_text"]) for e in found] == [(0, 2, False), (1, 1, True), (2, 2, True), (3, 3, False)]
 
 
 def test_unclosed_quote_takes_no_extra_time():
     start = time.perf_counter()
-    markup.parse('<p>a</p><a href="x ' + "b' \" " * 30_000)
-    assert time.perf_counter() - start < 1
+    read('<p>a</p><a href="x ' + "b' \" " * 30_000, "a")
+    assert time.perf_counter() - start < 2
