@@ -11,7 +11,9 @@ import datetime as dt
 import hashlib
 import math
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from pyspark.sql import DataFrame
 ROUNDS = 8
 _CHARACTERS = {"digits": "0123456789", "hex": "abcdef", "HEX": "ABCDEF", "lower": "abcdefghijklmnopqrstuvwxyz",
                "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+# Country calling codes of one and two digits; all others have three.
+_COUNTRY_CODE = re.compile(r"(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}))?")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 200 * 365
 
 PATTERN = re.compile(
@@ -97,7 +101,7 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _phone(text: str, key: bytes, back: bool) -> str:
-    head = re.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]  # a separate country code stays
+    head = _COUNTRY_CODE.match(text)[0]  # the country code stays, so a number has one pseudonym with and without it
     return head + _symbols(text[len(head):], _CHARACTERS["digits"], key, "phone", back)
 
 
@@ -120,19 +124,28 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
         return None
     if not 0 <= day < DAYS:
         return None
-    while True:
+    late = parts[order[2]] > 12
+    while True:  # until the day is as clearly a day as before, so that every order of writing can be undone
         day = permute(day, DAYS, key, "date", back)
         new = dt.date.fromordinal(FIRST_DAY + day)
-        if not day_first or new.day > 12:  # else it would be undone as month/day/year
+        if (new.day > 12) == late:
             break
     out = dict(zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}")))
     return mark.join(out[i] for i in range(3))
 
 
+@cache
+def _letters(block: int, kind: str) -> str:
+    """The characters of one kind, such as small letters, in a block of 256: mostly those of one script. ASCII is left out."""
+    return "".join(c for c in map(chr, range(max(128, block << 8), (block + 1) << 8)) if unicodedata.category(c) == kind)
+
+
 def _email(text: str, key: bytes, back: bool) -> str:
     name, domain = text.split("@")
     for kind in ("lower", "upper", "digits"):
         name = _symbols(name, _CHARACTERS[kind], key, "email-" + kind, back)
+    for block, kind in sorted({(ord(c) >> 8, unicodedata.category(c)) for c in name if c > "\x7f"}):
+        name = _symbols(name, _letters(block, kind), key, f"email-{block}-{kind}", back)
     return f"{name}@{domain}"
 
 
@@ -194,8 +207,10 @@ def pseudonymize(docs: DataFrame, key: bytes, column: str = "text", count_column
 
     ``count_column`` names a column to add with the number of replaced values. A null text
     stays null and counts 0. Numbers that fail their check (a card's last digit, a day of the calendar, a part of an
-    address above 255) are no personal data and stay.
+    address above 255) are no personal data and stay. ``docs`` must not have a ``count_column`` yet.
     """
+    if count_column in docs.columns:
+        raise ValueError(f"there is a column {count_column} already")
     schema = docs.schema if count_column is None else docs.select("*").schema.add(count_column, "long")
     at = docs.columns.index(column)
 
