@@ -1,10 +1,10 @@
 """Extract transactions from filing pages as fetched pages stream in.
 
-Per filing URL only its first ready attempt counts, whatever order attempts
-arrive in: each micro-batch parses its own pages once, keeps the best ready
-attempt per URL, and logs it only when it beats every attempt logged for that
-URL before. The result table takes, per URL, the rows of its best logged
-attempt, so a better attempt arriving late replaces an earlier one.
+Per filing URL only its first ready attempt counts, whatever order attempts arrive in. The best attempt so far is
+stream state: each page is parsed once, when it arrives, and a micro-batch passes on only the URLs for which it brought a
+better attempt. The result table takes, per URL, the rows of its best logged attempt.
+
+The state holds one parsed grid per URL. For many URLs, keep it on disk with Spark's RocksDB state store.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from insiderscan.operators import pages as P
 from insiderscan.operators import records as R
-from insiderscan.operators.joins import materialize, keyed_join
-from insiderscan.operators.manifest import choose_attempt
+from insiderscan.operators.joins import materialize
 from insiderscan.schemas import PAGE_SCHEMA, SHARES_TYPE
 from insiderscan.session import new_output_path
-from insiderscan.streaming.logs import read_log, table_stream, write_batch
+from insiderscan.streaming.logs import first_per_key, read_log, table_stream, write_batch
 
 RECORD_EXTRACTS = (
     P.FILING_MARKER,
@@ -49,33 +48,22 @@ ROW_SCHEMA = T.StructType([
 ])
 
 
-def _order():
-    return F.struct("attempt", "fetched_at", "page_id")
-
-
 def start_filing_extract(pages: DataFrame, base: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run the streaming extract; logs ``choices``, ``rows`` and ``quarantine`` under ``base``."""
-    spark = pages.sparkSession
-    choices_path, rows_path, quarantine_path = f"{base}/choices", f"{base}/rows", f"{base}/quarantine"
+    scanned = P.scan_pages(pages, RECORD_EXTRACTS).where("ready")
+    best = first_per_key(scanned, "url", F.struct("attempt", "fetched_at", "page_id"),
+                         *[F.col(c) for c in ("page_id", "attempt", "fetched_at", "published", "grid")])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        scanned = P.scan_pages(batch, RECORD_EXTRACTS).where(F.col("ready"))
-        best = choose_attempt(scanned).drop("attempts")
-        prior = read_log(spark, choices_path, CHOICE_SCHEMA, before=batch_id)
-        beaten = (keyed_join(prior.select("url", _order().alias("_prior")),
-                                 best.select("url", _order().alias("_new")),
-                                 on=["url"], how="inner")
-                  .where(F.col("_prior") <= F.col("_new")).select("url"))
-        fresh = best.join(beaten, "url", "left_anti")
         # One parse per batch: the records feed three writes, so they are materialised once.
-        records = materialize(R.filing_records(fresh, key="url", page_columns=CHOICE_SCHEMA.names))
+        records = materialize(R.filing_records(batch, key="url", page_columns=CHOICE_SCHEMA.names))
         rows = R.project_transactions(R.explode_aligned(records, keys=("url", "page_id")), keys=("page_id",))
-        write_batch(records.select(*CHOICE_SCHEMA.names), choices_path, batch_id)
-        write_batch(rows.select(*ROW_SCHEMA.names), rows_path, batch_id)
+        write_batch(records.select(*CHOICE_SCHEMA.names), f"{base}/choices", batch_id)
+        write_batch(rows.select(*ROW_SCHEMA.names), f"{base}/rows", batch_id)
         rejected = records.where(F.col("fault").isNotNull()).select("url", "page_id", F.col("fault").alias("reason"))
-        write_batch(rejected, quarantine_path, batch_id)
+        write_batch(rejected, f"{base}/quarantine", batch_id)
 
-    writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = best.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

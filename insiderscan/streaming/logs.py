@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,3 +50,15 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int |
         df = df.where(F.col("batch_id") < before)
     latest = df.groupBy("batch_id").agg(F.max("write_id").alias("write_id"))
     return df.join(latest, ["batch_id", "write_id"], "left_semi").drop("write_id")
+
+
+def first_per_key(stream: DataFrame, key: str, order: Column, *kept: Column) -> DataFrame:
+    """Per ``key`` the row that comes first in ``order``, of all rows streamed so far, for output in update mode.
+
+    A streaming aggregation keeps that row as state. Spark would emit each key that a micro-batch touches; of those
+    only the ones remain whose first row came in with this micro-batch. ``kept`` are the columns to keep beside ``key``.
+    """
+    # All rows of a micro-batch have its time, which a replay after a stop repeats.
+    timed = stream.select(key, order.alias("_order"), F.struct(*kept).alias("_row"), F.current_timestamp().alias("_came"))
+    first = timed.groupBy(key).agg(F.min_by(F.struct("_row", "_came"), "_order").alias("_first"), F.max("_came").alias("_now"))
+    return first.where("_first._came = _now").select(key, "_first._row.*")

@@ -8,11 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderscan.functions.text import WHITESPACE_CHARS, strip_text
-from insiderscan.operators.joins import keyed_join
 from insiderscan.operators.manifest import parse_manifest
 from insiderscan.schemas import LINE_SCHEMA
 from insiderscan.session import new_output_path
-from insiderscan.streaming.logs import read_log, table_stream, write_batch
+from insiderscan.streaming.logs import first_per_key, read_log, table_stream, write_batch
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("entry", T.StringType()),
@@ -23,30 +22,22 @@ ENTRY_SCHEMA = T.StructType([
 ])
 
 
-def batch_entries(lines: DataFrame) -> DataFrame:
-    """Distinct stripped, non-blank lines of a batch with their smallest line_id, parsed."""
-    entries = (lines.select(strip_text("line").alias("entry"), "line_id")
-               .where(F.col("entry") != "")
-               .groupBy("entry").agg(F.min("line_id").alias("first_line_id")))
-    return parse_manifest(entries, line="entry").select("entry", "first_line_id", "date", "url", "error")
-
-
 def start_manifest_entries(lines: DataFrame, out_path: str, quarantine_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Emit each manifest entry once, the first time it is seen; malformed ones also go to quarantine."""
-    spark = lines.sparkSession
+    """Emit each distinct stripped, non-blank line with its smallest line id; malformed ones also go to quarantine.
+
+    The smallest line id per entry is stream state, so a micro-batch works on its own entries, however many came before.
+    An entry that comes again is emitted again only if its line id is smaller, and the table then keeps that one.
+    """
+    entries = lines.select(strip_text("line").alias("entry"), "line_id").where("entry <> ''")
+    first = first_per_key(entries, "entry", F.col("line_id"), F.col("line_id").alias("first_line_id"))
+    emitted = parse_manifest(first, line="entry").select("entry", "first_line_id", "date", "url", "error")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = batch_entries(batch)
-        # An entry seen again with a smaller line id is logged again; the table keeps the smallest.
-        seen = read_log(spark, out_path, ENTRY_SCHEMA, before=batch_id).select("entry", F.col("first_line_id").alias("known"))
-        known = keyed_join(seen, new.select("entry"), on=["entry"], how="left_semi").groupBy("entry").agg(F.min("known").alias("known"))
-        emitted = (new.join(known, "entry", "left").where("known is null or first_line_id < known").select(new.columns))
-        write_batch(emitted, out_path, batch_id)
-        write_batch(emitted.where(F.col("error").isNotNull()).select("entry", "first_line_id", "error"),
-                    quarantine_path, batch_id)
+        write_batch(batch, out_path, batch_id)
+        write_batch(batch.where(F.col("error").isNotNull()).select("entry", "first_line_id", "error"), quarantine_path, batch_id)
 
-    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = emitted.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
