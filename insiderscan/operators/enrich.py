@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from insiderscan.functions.text import normalize_symbol, plain_integer, strip_text
 from insiderscan.operators.joins import materialize, keyed_join
-from insiderscan.schemas import TXN_COLUMNS
 
 # Quote pages are addressed by lower-case symbol under this prefix.
 QUOTE_URL_PREFIX = "https://quotes.example/stocks/quote/"
