@@ -65,11 +65,11 @@ def features(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, rows_per_language: int = 1000, buckets: int = 1 << 15, seed: int = 7, **fit) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of ``docs``; ``doc_id`` only orders the sample.
+    """Learn from ``text`` and ``lang`` of ``docs``; ``doc_id`` only helps to draw the sample.
 
     Document frequencies cover every row that has a language and a letter in its text. The weights are fitted on
-    at most ``rows_per_language`` texts of each language, a fifth of which only set the temperature. Without any
-    labelled text the model knows no language.
+    at most ``rows_per_language`` texts of each language, a fifth of which only set the temperature. Rows that repeat
+    an id and a text count once in that sample. Without any labelled text the model knows no language.
     """
     known = docs.select("doc_id", "text", "lang").where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
 
@@ -88,9 +88,17 @@ def train(docs: DataFrame, rows_per_language: int = 1000, buckets: int = 1 << 15
     df = frequency.reindex(range(buckets), fill_value=0).to_numpy(float)
     idf = np.log((1 + rows) / (1 + df)) + 1
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= rows_per_language).select("doc_id", "lang", "place").dropDuplicates(["doc_id"]))
+    # A row's draw is its place among all numbers from 0 to 1, so the smallest draws are a random sample. Only draws below
+    # a bound, which about 1.5 times the wanted rows pass however many there are, go on to be ranked.
+    key = F.xxhash64(F.lit(seed), "doc_id", "text")
+    drawn = known.select("lang", "text", key.alias("key"))
+    wanted = 1.5 * (rows_per_language + 10 * rows_per_language ** 0.5 + 50)
+    bounds = drawn.groupBy("lang").agg((wanted / F.approx_count_distinct("key")).alias("bound"))
+    order = Window.partitionBy("lang").orderBy("key", "text")
+    # One bound for each language, of which the model itself holds a column of weights.
+    chosen = (drawn.join(F.broadcast(bounds), "lang").where(F.col("key") / 2.0 ** 64 + 0.5 <= F.col("bound"))
+              .groupBy("lang", "key").agg(F.min("text").alias("text"))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,9 +108,9 @@ def train(docs: DataFrame, rows_per_language: int = 1000, buckets: int = 1 << 15
                 pa.array([y for _, y in found], pa.list_(pa.float32())), batch.column(1), batch.column(2)],
                 ["buckets", "values", "lang", "place"])
 
-    # The sample has a fixed size, so it may go to every executor and to the driver.
-    sample = (known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang", "place")
-              .mapInArrow(vectors, "buckets array<int>, values array<float>, lang string, place int").toArrow())
+    # The sample has a fixed size, so it may go to the driver.
+    sample = chosen.select("text", "lang", "place").mapInArrow(
+        vectors, "buckets array<int>, values array<float>, lang string, place int").toArrow()
     examples = sorted(zip(sample["place"].to_pylist(), sample["lang"].to_pylist(),
                           (np.array(x.as_py(), np.int64) for x in sample["buckets"]),
                           (np.array(x.as_py(), np.float32) for x in sample["values"])), key=lambda e: e[:2])

@@ -30,7 +30,7 @@ def unescape(text: Column) -> Column:
 def linked_turns(turns: DataFrame) -> DataFrame:
     """Conversations by turn (``conv_id, turn, role, text``) as trees of a single branch.
 
-    Rows that repeat a turn all stay, ordered by role and text.
+    Rows that repeat a turn all stay, ordered by role and text. Rows without a ``conv_id`` form one conversation of their own.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     return (turns.select(F.col("conv_id").alias("tree"), F.row_number().over(order).cast("long").alias("id"), "role", "text")
@@ -43,7 +43,7 @@ def format_branches(messages: DataFrame, branches: int = 1, learned_role: str =
     Reads ``tree``, ``id``, ``parent`` (long), ``role``, ``text`` and ``score`` and ignores other columns.
     A null parent, or one that isn't in the tree, makes a root; null roles and texts are empty, null
     scores 0. Of rows that repeat an id the first by parent, role and text counts. Messages whose replies
-    form a circle have no root and so no branch. Branches rank by mean score, then length, then the
+    form a circle have no root and so no branch. A null ``tree`` is a tree like any other. Branches rank by mean score, then length, then the
     smaller leaf id.
 
     Returns ``tree``, ``branch`` (from 1), ``leaf``, ``score``, ``n_turns``, ``formatted`` and
@@ -53,7 +53,7 @@ def format_branches(messages: DataFrame, branches: int = 1, learned_role: str =
     whole = (messages.groupBy("tree", "id").agg(F.min(F.struct(
         "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("score", F.lit(0.0)).alias("score"))).alias("m"))
-        .where("id is not null").select(F.coalesce("tree", F.lit(None).cast("long")).alias("tree"), "id", "m.*").checkpoint())
+        .where("id is not null").select(F.struct("tree").alias("tree"), "id", "m.*").checkpoint())  # joins match nulls within a struct
     steps, ends = _ancestors(whole)
     leaves = ends.join(whole.select("tree", F.col("parent").alias("id")), ["tree", "id"], "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc("mean"), F.desc("depth"), "id")
@@ -72,7 +72,7 @@ def format_branches(messages: DataFrame, branches: int = 1, learned_role: str =
                     (F.col("role") == learned_role).alias("learned"))
     return (turns.groupBy("tree", "branch", "leaf", F.col("mean").alias("score"))
             .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-            .select("tree", "branch", "leaf", "score", F.size("turns").cast("long").alias("n_turns"),
+            .select("tree.tree", "branch", "leaf", "score", F.size("turns").cast("long").alias("n_turns"),
                     F.array_join("turns.line", "").alias("formatted"),
                     F.transform(F.filter("turns", lambda t: t.learned),
                                 lambda t: F.struct(t.turn.alias("turn"), t.start.alias("start"), t.length.alias("length")))

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product over integer vectors.
 
-Every query meets every candidate, in tiles of bounded size. Within a tile each coordinate is a term with
-its postings: a query adds its weight times the postings of each of its terms to one array of scores.
-The best of each tile are merged per query.
+Every query meets every candidate, in tiles of bounded size. Within a tile each coordinate is a term whose postings
+name the candidates that hold it. Term by term, a block of queries scatters its weights times the postings into dense
+arrays of scores. The best of each tile are merged per query.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def quantized(vector: Column, scale: int = 64) -> Column:
 
 
 def top_products(candidates: DataFrame, queries: DataFrame, k: int = 20, tile_rows: int = 1 << 14,
-                 tile_queries: int = 1 << 10) -> DataFrame:
+                 tile_queries: int = 1 << 12) -> DataFrame:
     """The ``k`` best candidates of each query: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` (long) and ``weights`` (array of long). Rows with a null in either take no part,
@@ -66,17 +66,15 @@ def _best_in_tile(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         postings, weights = _matrix(candidates["weights"], width).T, _matrix(queries["weights"], width)
         largest = float(np.abs(postings).max(initial=0)) * float(np.abs(weights).max(initial=0)) * width
         kind = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64  # all exact
-        postings, weights = np.ascontiguousarray(postings, kind), weights.astype(kind)
-        dense = (postings != 0).mean(axis=1) > 0.1
-        rare = [(t, np.flatnonzero(postings[t])) for t in np.flatnonzero(~dense)]
+        weights = weights.astype(kind)
+        terms = [(t, at, postings[t, at].astype(kind)[:, None]) for t, at in enumerate(map(np.flatnonzero, postings)) if len(at)]
         for start in range(0, len(own), 64):
             part = weights[start:start + 64]
-            scores = part[:, dense] @ postings[dense]
-            for term, at in rare:
-                asking = np.flatnonzero(part[:, term])
-                if len(asking) and len(at):
-                    scores[np.ix_(asking, at)] += part[asking, term][:, None] * postings[term, at]
-            for query, row in zip(own[start:start + 64], scores):
+            scores = np.zeros((len(ids), len(part)), kind)  # a candidate's scores lie together, so each posting is one short run
+            for term, at, values in terms:
+                if part[:, term].any():
+                    scores[at] += values * part[:, term]
+            for query, row in zip(own[start:start + 64], np.ascontiguousarray(scores.T)):
                 found.append(select_best(query, ids, row, k))
     columns = [np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found) if found else ((), (), ()))]
     return pa.table([pa.array(c.astype(np.int64)) for c in columns], ["query_id", "vec_id", "score"])

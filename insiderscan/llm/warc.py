@@ -40,16 +40,18 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     """Write one record per row of ``pages`` and return the list of archives (``path, records, size``).
 
     Reads ``page_id`` (long), ``url`` and ``html`` and ignores other columns; a null html is an empty payload, a
-    null url leaves its header out. Of equal payloads of at least ``smallest_revisit`` bytes, the row with the
-    largest id is the response. The dictionary is built from the first 64 kB of ``sample_rows`` pages.
-    A new archive begins after ``archive_bytes`` of records. Each attempt of a task writes files of its own, and only
-    those of finished tasks are listed, so a repeated task never leaves a record twice.
+    null url leaves its header out, and a null id becomes a random record id. Of equal payloads of at least
+    ``smallest_revisit`` bytes, the row with the largest id is the response; where all ids are null, each is one.
+    The dictionary is built from the first 64 kB of ``sample_rows`` pages. A new archive begins after ``archive_bytes``
+    of records. Each attempt of a task writes files of its own, and only those of finished tasks are listed, so a
+    repeated task never leaves a record twice.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     digest = F.sha1(F.encode("html", "UTF-8"))
     narrow = rows.select("page_id", digest.alias("digest"), F.octet_length("html").alias("bytes")).where(F.col("bytes") >= smallest_revisit)
     first = narrow.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = stored(narrow.join(first, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+    again = stored(narrow.join(first, "digest").where("refers_to is not null and not page_id <=> refers_to")
+                   .select(F.col("page_id").alias("again"), F.col("digest").alias("equal"), "refers_to").distinct(), "revisits")
 
     # The sample has a fixed number of rows.
     some = rows.select("page_id").orderBy(F.xxhash64("page_id")).limit(sample_rows).distinct()
@@ -85,21 +87,22 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
         yield pa.RecordBatch.from_pylist([dict(zip(("path", "records", "size"), d)) for d in done],
                                          pa.schema([("path", pa.string()), ("records", pa.int64()), ("size", pa.int64())]))
 
-    marked = rows.withColumn("digest", digest).join(again, ["page_id", "digest"], "left")
+    marked = rows.withColumn("digest", digest).join(again, F.col("page_id").eqNullSafe(F.col("again")) & (F.col("digest") == F.col("equal")), "left")
     return stored(marked.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(write, WRITTEN), "archives")
 
 
-def _record(kind: str, page: int, url: str | None, date: str, payload: bytes, body: bytes, more: str = "") -> bytes:
+def _record(kind: str, page: int | None, url: str | None, date: str, payload: bytes, body: bytes, more: str = "") -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     sha1 = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    name = uuid.uuid4().urn if page is None else f"urn:page:{page}"
     target = "" if url is None else "WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) + "\r\n"
-    head = (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:{page}>\r\nWARC-Date: {date}\r\n{target}{more}"
+    head = (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\nWARC-Date: {date}\r\n{target}{more}"
             f"WARC-Payload-Digest: sha1:{sha1}\r\nContent-Type: application/http;msgtype=response\r\n"
             f"Content-Length: {len(http) + len(body)}\r\n\r\n")
     return head.encode("utf-8", "surrogatepass") + http + body + b"\r\n\r\n"
 
 
-def _response(page: int, url: str | None, payload: bytes, date: str, _=None) -> tuple[bytes, str]:
+def _response(page: int | None, url: str | None, payload: bytes, date: str, _=None) -> tuple[bytes, str]:
     return _record("response", page, url, date, payload, payload), "response"
 
 
@@ -141,7 +144,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """One row per record of the listed archives.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) are those of the full payload, also for a revisit, which
-    holds none. A stored payload that doesn't match its digest fails the job.
+    holds none; ``page_id`` is null where the page had none. A stored payload that doesn't match its digest fails the job.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -161,11 +164,15 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, FOUND)
 
 
-def _described(headers: dict[str, str], block: bytes) -> tuple[int, int, str, str, int | None]:
+def _described(headers: dict[str, str], block: bytes) -> tuple[int | None, int, str, str, int | None]:
     http, _, payload = block.partition(b"\r\n\r\n")
     length = int(re.search(rb"Content-Length: (\d+)", http)[1])
     digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    page = lambda field: int(headers[field].strip("<>").rsplit(":", 1)[1])
+
+    def page(field: str) -> int | None:
+        name = headers[field].strip("<>")
+        return int(name.removeprefix("urn:page:")) if name.startswith("urn:page:") else None
+
     if headers["WARC-Type"] == "revisit":
         return page("WARC-Record-ID"), length, digest, "revisit", page("WARC-Refers-To")
     if hashlib.sha1(payload).hexdigest() != digest:

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -96,9 +97,10 @@ def test_fingerprints_estimate_and_merge(spark):
     assert merged == sorted({v for r in parts.collect() for v in r.f})[:128]
 
 
-def test_top_products_match_all_pairs(spark):
+@pytest.mark.parametrize("values", [[-3, 0, 0, 0, 2, 9], [-3, -1, 2, 9]], ids=["sparse", "dense"])
+def test_top_products_match_all_pairs(spark, values):
     rng = random.Random(5)
-    rows = [(i, [rng.choice([-3, 0, 0, 0, 2, 9]) for _ in range(6)]) for i in range(150)]
+    rows = [(i, [rng.choice(values) for _ in range(6)]) for i in range(150)]
     odd = [(200, None), (201, [1, None]), (None, [1, 1]), (203, [9]), (204, [2 ** 40] * 6)]
     table = spark.createDataFrame(rows + odd[:1] + odd[2:], "vec_id long, weights array<long>")
     known = dict(rows + odd[3:])
