@@ -25,6 +25,20 @@ def pseudonym_key() -> bytes:
     return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"TOKENIZER_DIR must name the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+@cache
+def token_ranks() -> dict[bytes, int]:
+    """The vocabulary in which texts are packed, a byte-level one for many languages."""
+    return packing.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones; the other third is held out."""
     docs = _table(spark, data_dir, "documents")
@@ -34,8 +48,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training batches of all documents, in length buckets with the least padding."""
-    return packing.pack(_table(spark, data_dir, "documents"), packing.count_tokens(F.col("text")))
+    """Training batches of all documents' tokens, in length buckets with the least padding."""
+    return packing.pack(packing.tokenize(_table(spark, data_dir, "documents"), token_ranks()))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +80,8 @@ def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampled subword ids of all documents, with the vocabulary in the folder that TOKENIZER_DIR names."""
-    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Sampled subword ids of all documents."""
+    vocabulary = pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     return pieces.encode_documents(_table(spark, data_dir, "documents"), vocabulary)
 
 
