@@ -29,8 +29,8 @@ def pseudonymous(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training batches."""
-    return packing.pack(docs, packing.count_tokens(F.col("text")))
+    """Place the documents' tokens in training batches."""
+    return packing.pack(packing.tokenize(docs, jobs.token_ranks()))
 
 
 STAGES = [("language", known_languages), ("near duplicates", one_of_each), ("personal data", pseudonymous), ("packing", batches)]
