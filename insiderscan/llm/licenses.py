@@ -1,7 +1,7 @@
 """Licence notices in documents, with DataFrame functions only.
 
-Every text is read in overlapping windows. MinHash values of a window's word pairs retrieve notices, and the exact share
-of a notice's word pairs near the window decides. Licences that are only named, as in "under the MIT License", have too
+Every text is read in overlapping windows. MinHash values of a window's word pairs retrieve the notices that hold them too,
+and the exact share of such a notice's word pairs near the window decides. Licences that are only named, as in "under the MIT License", have too
 few word pairs for that; their names are compared word by word. All of this happens within a row, so nothing is shuffled.
 """
 
@@ -15,6 +15,7 @@ from insiderscan.llm.fingerprints import bound
 _GNU = ("redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software "
         "Foundation, either version {} of the License, or (at your option) any later version")
 _CC = "licensed under a Creative Commons Attribution-{} 4.0 International License"
+_CC3 = "licensed under a Creative Commons Attribution-{} 3.0 Unported License"
 
 #: Wording by which common licences are declared, or the opening of their text.
 NOTICES = {
@@ -22,22 +23,31 @@ NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
            "the following conditions are met",
+    "BSL-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+               "accompanying documentation covered by this license",
+    "CC-BY-3.0": "licensed under a Creative Commons Attribution 3.0 Unported License",
     "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-NC-ND-4.0": _CC.format("NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-3.0": _CC3.format("NonCommercial-ShareAlike"),
     "CC-BY-NC-SA-4.0": _CC.format("NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _CC.format("NoDerivatives"),
+    "CC-BY-SA-3.0": _CC3.format("ShareAlike"),
     "CC-BY-SA-4.0": _CC.format("ShareAlike"),
+    "CC0-1.0": "has waived all copyright and related or neighboring rights to this work",
     "GPL-2.0": "licensed under the GNU General Public License, version 2",
     "GPL-2.0-or-later": _GNU.format("General", "2"),
     "GPL-3.0": "licensed under the GNU General Public License, version 3",
     "GPL-3.0-or-later": _GNU.format("General", "3"),
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+           "provided that the above copyright notice and this permission notice appear in all copies",
     "LGPL-2.1-or-later": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0-or-later": _GNU.format("Lesser General", "3"),
     "MIT": "Released under the MIT License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                 "documentation files",
     "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 BLOCK = 4
 
@@ -52,10 +62,14 @@ def _names() -> dict[str, list[str]]:
         "BSD": [f"{x} BSD {y}" for x in ("the", "a", "under") for y in ("License", "Licence", "style license")] + ["License: BSD"],
         "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
         "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"],
+        "BSL-1.0": ["Boost Software License", "BSL 1.0"],
+        "CC0-1.0": ["CC0 1.0", "under CC0", "Creative Commons Zero"],
+        "ISC": ["ISC License", "ISC Licence", "License: ISC", "Identifier: ISC"],
         # A name of one word needs a neighbour; "mit" alone is a common German word.
         "MIT": ["MIT License", "MIT Licence", "der MIT-Lizenz", "License: MIT", "Licence MIT", "licencia MIT", "Identifier: MIT",
                 "licensed under MIT", "released under MIT", "MIT licensed"],
         "MPL-2.0": versions(["MPL", "Mozilla Public License"], "2"),
+        "Unlicense": ["the Unlicense", "License: Unlicense", "Identifier: Unlicense"],
     }
     for short, long, number in (("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "2.1"),
                                 ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")):
@@ -64,8 +78,9 @@ def _names() -> dict[str, list[str]]:
             f"{x} {short}v{number}" for x in ("under", "the", "GNU", "License:", "Licence", "licencia", "der")]
     spelled = {"NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share-Alike"), "ND": ("NoDerivatives", "NoDerivs")}
     for terms in ([], ["SA"], ["NC"], ["ND"], ["NC", "SA"], ["NC", "ND"]):
-        short = "-".join(["CC-BY", *terms, "4.0"])
-        names[short] = [short, *{" ".join(["Creative Commons Attribution", *(spelled[t][i] for t in terms), "4.0"]) for i in (0, 1)}]
+        for number in ("3.0", "4.0"):
+            short = "-".join(["CC-BY", *terms, number])
+            names[short] = [short, *{" ".join(["Creative Commons Attribution", *(spelled[t][i] for t in terms), number]) for i in (0, 1)}]
     return names
 
 
@@ -136,24 +151,29 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, share:
     firsts = sorted({t["all"][0] for t in named})
     endings = _literal(t["all"][0] for t in later)
     known = F.array(*[F.struct(F.lit(t["license"]).alias("license"), _literal(t["all"]).alias("pairs")) for t in named])
+    wordings = F.array(*[F.struct(
+        F.lit(t["license"]).alias("license"), _literal(t["pairs"]).alias("pairs"), _literal(_telling(t, templates)).alias("telling"),
+        _literal(sorted({*t["keys"]})).alias("keys"), F.lit(t["n"]).alias("n")) for t in templates])
     none = F.array().cast("array<struct<license:string,share:double,word:int>>")
 
-    def retrieved(blocks: Column) -> Column:
-        """Numbers of the windows that share a value with a template."""
-        return F.filter(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(blocks) - 1)), lambda i: F.exists(
-            F.zip_with(F.get(blocks, i), F.coalesce(F.get(blocks, i + 1), F.get(blocks, i)), lambda a, b: F.least(a, b)),
-            lambda k: k.isin(keys)))
-
-    def best(template, pairs: Column, windows: Column) -> Column:
-        """The highest share of the template's pairs near one of the windows."""
-        wanted, n, telling = _literal(template["pairs"]), template["n"], _literal(_telling(template, templates))
-
-        def near(i: Column) -> Column:
-            around = F.slice(pairs, F.greatest(F.lit(0), i * BLOCK - n) + 1, 2 * BLOCK + 2 * n)
-            return bound(around, lambda x: F.struct(F.when(F.size(F.array_except(telling, x)) == 0, F.size(F.array_intersect(wanted, x)) / len(
-                template["pairs"])).otherwise(0.0).alias("share"), (-i * BLOCK).alias("at")))
-        return bound(F.array_max(F.transform(windows, near)), lambda x: F.struct(
-            F.lit(template["license"]).alias("license"), x["share"].alias("share"), (-x["at"]).alias("word")))
+    def least(blocks: Column, i: Column) -> Column:
+        """The smallest values of window ``i``, which two blocks make up."""
+        return F.zip_with(F.get(blocks, i), F.coalesce(F.get(blocks, i + 1), F.get(blocks, i)), lambda a, b: F.least(a, b))
+
+    def near(template: Column, pairs: Column, i: Column) -> Column:
+        """The share of a notice's pairs that lie around window ``i``; 0 if one is missing that tells it from similar notices."""
+        around = F.slice(pairs, F.greatest(F.lit(0), i * BLOCK - template["n"]) + 1, 2 * BLOCK + 2 * template["n"])
+        share = bound(around, lambda x: F.when(F.size(F.array_except(template["telling"], x)) == 0, F.size(
+            F.array_intersect(template["pairs"], x)) / F.size(template["pairs"])).otherwise(0.0))
+        return F.struct(template["license"].alias("license"), share.alias("share"), (i * BLOCK).alias("word"))
+
+    def noticed(pairs: Column, blocks: Column) -> Column:
+        """Notices near the windows that share a value with them; no other notice is compared."""
+        windows = F.filter(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(blocks) - 1)),
+                           lambda i: F.exists(least(blocks, i), lambda k: k.isin(keys)))
+        hits = F.flatten(F.transform(windows, lambda i: bound(least(blocks, i), lambda values: F.transform(
+            F.filter(wordings, lambda t: F.arrays_overlap(t["keys"], values)), lambda t: near(t, pairs, i)))))
+        return F.filter(hits, lambda x: x["share"] >= share)
 
     def called(pairs: Column) -> Column:
         """Licences whose names stand in the text, at each place."""
@@ -175,10 +195,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, share:
             lambda x: F.struct(name.alias("license"), x["share"].alias("share"), (-x["at"]).alias("word")))))
 
     def found(pairs: Column) -> Column:
-        windows = bound(_blocks(pairs, bands), retrieved)
-        noticed = bound(windows, lambda w: F.when(F.size(w) > 0, F.filter(F.array(*[best(t, pairs, w) for t in templates]), lambda x: x["share"] >= share))
-                        .otherwise(none))
-        return bound(F.concat(noticed, called(pairs)) if named else noticed, lambda hits: F.when(F.size(hits) > 0, one_each(hits)))
+        hits = bound(_blocks(pairs, bands), lambda blocks: noticed(pairs, blocks))
+        return bound(F.concat(hits, called(pairs)) if named else hits, lambda all_: F.when(F.size(all_) > 0, one_each(all_)))
 
     # The outer form keeps Spark from computing the whole expression once more to filter on it.
     return (docs.select("doc_id", F.explode_outer(bound(_pairs(F.col("text")), found)).alias("x"))

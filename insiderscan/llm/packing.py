@@ -98,8 +98,8 @@ def pack(tokenized: DataFrame, longest: int = 2048, buckets: int = 16, budget: i
     budget = max(budget, longest)
     tokens = F.coalesce("tokens", F.array().cast("array<int>"))
     last = F.floor(F.greatest(F.lit(0), F.size(tokens) - 1) / longest).cast("int")
-    cut = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
-        i.alias("piece"), F.slice(tokens, i * longest + 1, longest).alias("tokens")))
+    cut = F.when(last == 0, F.array(F.struct(F.lit(0).alias("piece"), tokens.alias("tokens")))).otherwise(  # most texts need no copy
+        F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("piece"), F.slice(tokens, i * longest + 1, longest).alias("tokens"))))
     pieces = stored(tokenized.select("doc_id", F.inline(cut)).withColumn("length", F.size("tokens")), "pieces")
     # At most ``longest`` rows.
     counts = pieces.groupBy("length").count().toPandas()
