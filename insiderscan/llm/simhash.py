@@ -89,7 +89,8 @@ def _lists(classes: DataFrame, masks: list[int]) -> DataFrame:
     entries = classes.select("node", "mark", F.explode(keys).alias("list"))
     shared = (entries.groupBy("list").agg(F.count("*").alias("members"), F.min(F.struct("node", "mark")).alias("first"))
               .where("members > 1"))
-    return entries.join(shared, "list").select("list", "members", "node", "mark", "first")
+    # Far more lists than the size of the stored fingerprints lets Spark expect, so neither side may be sent to all tasks.
+    return entries.join(shared.hint("merge"), "list").select("list", "members", "node", "mark", "first")
 
 
 def _links_within(lists: DataFrame, near: Column, distance: int, tile_rows: int) -> DataFrame:
@@ -99,7 +100,7 @@ def _links_within(lists: DataFrame, near: Column, distance: int, tile_rows: int)
     """
     loose = (lists.where((F.col("members") > 2) & ~near).groupBy("list").agg(F.first("members").alias("members"))
              .select("list", F.ceil(F.col("members") / tile_rows).cast("int").alias("parts")))
-    tiled = (lists.select("list", "node", "mark").join(loose, "list")
+    tiled = (lists.select("list", "node", "mark").join(loose.hint("merge"), "list")
              .withColumn("part", F.pmod(F.xxhash64("mark"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(F.xxhash64("list", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "node", "mark"))

@@ -121,3 +121,9 @@ def test_search_matches_a_full_ranking(spark):
 def test_a_long_text_is_counted_in_pieces():
     text = "ab é1 " * 400_000
     assert lexical.term_counts(text) == {b"ab": 400_000, "é1".encode(): 400_000}
+
+
+def test_fingerprint_lists_are_never_sent_to_all_tasks(spark):
+    classes = spark.range(1000).selectExpr("id as node", "xxhash64(id) as mark")
+    plan = simhash._lists(classes, simhash.block_masks(3, 6))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
