@@ -180,9 +180,10 @@ def scan_pages(pages: DataFrame, extracts: Sequence, keep: Sequence[str] = PAGE_
         for batch in batches:
             if parsed is not None:
                 parsed.add(batch.num_rows)
-            texts, elements = zip(*map(reader.read, batch.column(len(keep)).to_pylist())) if batch.num_rows else ((), ())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(texts, pa.string()), pa.array(elements, ELEMENTS)],
-                                             [*keep, "_text", "_elements"])
+            for part in markup.parts(batch, len(keep)):
+                texts, elements = zip(*(reader.read(html.as_py()) for html in part.column(len(keep))))
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], pa.array(texts, pa.string()), pa.array(elements, ELEMENTS)],
+                                                 [*keep, "_text", "_elements"])
 
     page = Page(attributes)
     return src.mapInArrow(read, fields).select(*keep, *[e.column(page).alias(e.name) for e in extracts])

@@ -2,6 +2,9 @@
 
 import time
 
+import pyarrow as pa
+
+from insiderscan.functions import markup
 from insiderscan.functions.markup import PageReader
 
 
@@ -25,3 +28,9 @@ def test_unclosed_quote_takes_no_extra_time():
     start = time.perf_counter()
     read('<p>a</p><a href="x ' + "b' \" " * 30_000, "a")
     assert time.perf_counter() - start < 2
+
+
+def test_batches_are_cut_by_the_length_of_their_texts():
+    batch = pa.RecordBatch.from_pydict({"id": range(7), "html": ["aaaa", None, "aa", "a" * 50, "", "a", None]})
+    assert [part.column(0).to_pylist() for part in markup.parts(batch, 1, size=6)] == [[0, 1, 2], [3], [4, 5, 6]]
+    assert not list(markup.parts(batch.slice(0, 0), 1))
