@@ -26,17 +26,20 @@ def materialize(df: DataFrame, label: str = "stage", small: bool = False) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keyed_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def keyed_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", large: bool = False) -> DataFrame:
     """Equi-join that keeps the left side's column order, followed by the right side's other columns.
 
     One issuer can hold a large share of all rows. Spark broadcasts the right side when its measured size
     is below ``spark.sql.autoBroadcastJoinThreshold``; otherwise adaptive execution splits the shuffle
     partitions that a hot key makes too large. No key is copied unless its partition is measured as skewed.
+
+    Set ``large`` where the right side grows with the data. Spark judges stored tables by their compressed files, and would
+    take one for small that fills the memory of every task once it is unpacked.
     """
     on = list(on)
     only_left = how.removeprefix("left").strip("_") in ("semi", "anti")
     order = list(left.columns) + ([] if only_left else [c for c in right.columns if c not in on])
-    return left.join(right, on=on, how=how).select(*order)
+    return left.join(right.hint("merge") if large else right, on=on, how=how).select(*order)
 
 
 def mark_probable(rows: DataFrame, keys: DataFrame, on: str, words: int = 1 << 20) -> DataFrame:

@@ -3,17 +3,17 @@
 A filing page's grid is an ordered list of (label, value) rows whose meaning
 depends on earlier rows: section headings apply to the rows below them, a
 ``Value`` row continues the previous label, a footnote id after a share count
-stands for the price. These operators resolve that order with window
-functions partitioned by the page key and ordered by grid position, then
-gather per-page lists with one aggregation on the same key, so the grid rows
-are shuffled at most once.
+stands for the price. Over a table of grid rows, operators resolve that order
+with window functions partitioned by the page key and ordered by grid position.
+Records are made from whole pages, so there each grid is resolved in its own
+array, and its rows are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insiderscan.functions.text import ascii_only, join_texts, plain_decimal, regex_escape, strip_text
@@ -41,11 +41,22 @@ def _window(key: str):
     return Window.partitionBy(key).orderBy("pos")
 
 
+def _heading(label: Column) -> Column:
+    """The section that a heading starts; NULL for other labels."""
+    return F.when(label.isin(SECTION_HEADINGS), F.regexp_replace(label, " ", "_"))
+
+
+def _own_key(label: Column, previous: Column) -> Column:
+    """The key that a row has by its own label, given the previous one; NULL where it continues the row above."""
+    key = (F.when((label == FOOTNOTE_PRICE_LABEL) & (previous == SHARES_LABEL), PRICE_LABEL)
+           .when(label == OWNED_ALIAS, OWNED_LABEL).otherwise(label))
+    return F.when(label != CONTINUATION_LABEL, key)
+
+
 def carry_section(rows: DataFrame, key: str = "page_id") -> DataFrame:
     """Tag every grid row with the latest heading at or before it (spaces as ``_``), NULL before any."""
-    heading = F.when(F.col("label").isin(SECTION_HEADINGS), F.regexp_replace("label", " ", "_"))
     w = _window(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("section", F.last(heading, ignorenulls=True).over(w))
+    return rows.withColumn("section", F.last(_heading(F.col("label")), ignorenulls=True).over(w))
 
 
 def resolve_labels(rows: DataFrame, key: str = "page_id") -> DataFrame:
@@ -61,13 +72,9 @@ def resolve_labels(rows: DataFrame, key: str = "page_id") -> DataFrame:
     kept = rows.where(F.col("label").isNull() | (F.col("label") != FOOTNOTE_LABEL))
     before = _window(key).rowsBetween(Window.unboundedPreceding, -1)
     whole = _window(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_value = F.col("label") == CONTINUATION_LABEL
-    prev_label = F.last(F.when(~is_value, F.col("label")), ignorenulls=True).over(before)
-    base = (F.when((F.col("label") == FOOTNOTE_PRICE_LABEL) & (F.col("_prev_label") == SHARES_LABEL), PRICE_LABEL)
-            .when(F.col("label") == OWNED_ALIAS, OWNED_LABEL)
-            .otherwise(F.col("label")))
+    prev_label = F.last(F.when(F.col("label") != CONTINUATION_LABEL, F.col("label")), ignorenulls=True).over(before)
     resolved = (kept.withColumn("_prev_label", prev_label)
-                .withColumn("_base", F.when(~is_value, base))
+                .withColumn("_base", _own_key(F.col("label"), F.col("_prev_label")))
                 .withColumn("key_label", F.coalesce(
                     F.col("_base"), F.last("_base", ignorenulls=True).over(before))))
     return (resolved
@@ -76,9 +83,26 @@ def resolve_labels(rows: DataFrame, key: str = "page_id") -> DataFrame:
             .drop("_prev_label", "_base"))
 
 
-def resolved_rows(rows: DataFrame, key: str = "page_id") -> DataFrame:
-    """Sections and effective keys together (one shuffle and sort on the page key)."""
-    return resolve_labels(carry_section(rows, key), key)
+def resolved_grid(cells: Column) -> Column:
+    """Sections and effective keys of one page's stripped grid: its rows with a value as ``key, section, value``.
+
+    By the rules of ``carry_section`` and ``resolve_labels``, for a grid without footnote markers.
+    """
+    def step(state: Column, cell: Column) -> Column:
+        label = cell["label"]
+        section = F.coalesce(_heading(label), state["section"])
+        key = F.coalesce(_own_key(label, state["previous"]), state["key"])
+        found = F.array_append(state["found"], F.struct(key.alias("key"), section.alias("section"), cell["value"].alias("value")))
+        return F.struct(
+            section.alias("section"),
+            F.coalesce(F.when(label != CONTINUATION_LABEL, label), state["previous"]).alias("previous"),
+            key.alias("key"),
+            F.when(cell["value"].isNotNull(), found).otherwise(state["found"]).alias("found"))
+
+    nothing = F.lit(None).cast("string")
+    start = F.struct(nothing.alias("section"), nothing.alias("previous"), nothing.alias("key"),
+                     F.array().cast("array<struct<key: string, section: string, value: string>>").alias("found"))
+    return F.aggregate(cells, start, step, lambda state: state["found"])
 
 
 def collect_by_label(rows: DataFrame, key: str = "page_id") -> DataFrame:
@@ -95,12 +119,6 @@ def collect_by_label(rows: DataFrame, key: str = "page_id") -> DataFrame:
             .agg(F.map_from_entries(F.collect_list(entry)).alias("values_by_label")))
 
 
-def _values_of(label: str, with_section: bool = False):
-    hit = (F.col("key_label") == label) & F.col("value").isNotNull()
-    fields = [F.col("pos"), F.col("value")] + ([F.col("section")] if with_section else [])
-    return F.array_sort(F.collect_list(F.when(hit, F.struct(*fields))))
-
-
 def filing_records(scanned: DataFrame, key: str = "page_id",
                    page_columns: Sequence[str] = ("page_id", "url"),
                    grid: str = "grid", published: str = "published") -> DataFrame:
@@ -115,21 +133,19 @@ def filing_records(scanned: DataFrame, key: str = "page_id",
     ``short_list``, which all keep it from loading, or ``no_shares``, which loads as one blank row.
     """
     page_columns = list(dict.fromkeys([key, *page_columns]))
-    pub_text = ascii_only(join_texts(F.col(published)))
-    rows = (scanned.select(*page_columns, pub_text.alias("published"),
-                           F.posexplode_outer(grid).alias("pos", "cell"))
-            .select(*page_columns, "published", F.col("pos").cast("int").alias("pos"),
-                    strip_text("cell.label").alias("label"), strip_text("cell.value").alias("value")))
-    resolved = resolved_rows(rows, key)
-    shares = _values_of(SHARES_LABEL, with_section=True)
-    agg = (resolved.groupBy(*page_columns, "published").agg(
-        shares.alias("_shares"),
-        _values_of(PRICE_LABEL).alias("_prices"),
-        _values_of(CODE_LABEL).alias("_codes"),
-        _values_of(OWNED_LABEL).alias("_owned"),
-        _values_of(SYMBOL_LABEL).alias("_symbol"),
-        F.coalesce(F.max("page_rejected"), F.lit(False)).alias("_rejected"),
-    ))
+    cells = F.transform(F.coalesce(grid, F.array()), lambda c: F.struct(strip_text(c["label"]).alias("label"), strip_text(c["value"]).alias("value")))
+    pages = scanned.select(*page_columns, ascii_only(join_texts(F.col(published))).alias("published"), cells.alias("_cells"))
+    pages = pages.withColumn("_cells", F.filter("_cells", lambda c: c["label"].isNull() | (c["label"] != FOOTNOTE_LABEL)))
+    # Only a ``Value`` row with no label above it has no key.
+    first_label = F.get(F.filter("_cells", lambda c: c["label"].isNotNull()), F.lit(0))["label"]
+    pages = pages.select(*page_columns, "published", resolved_grid(F.col("_cells")).alias("_found"),
+                         F.coalesce(first_label == CONTINUATION_LABEL, F.lit(False)).alias("_rejected"))
+
+    def rows_of(label: str) -> Column:
+        return F.filter("_found", lambda row: row["key"] == label)
+
+    lists = {"_shares": SHARES_LABEL, "_prices": PRICE_LABEL, "_codes": CODE_LABEL, "_owned": OWNED_LABEL, "_symbol": SYMBOL_LABEL}
+    records = pages.select(*page_columns, "published", "_rejected", *[rows_of(label).alias(name) for name, label in lists.items()])
     orphan = F.exists("_shares", lambda s: s["section"].isNull())
     bad = F.col("_rejected") | orphan
 
@@ -139,7 +155,7 @@ def filing_records(scanned: DataFrame, key: str = "page_id",
     def vals(c):
         return F.transform(c, lambda s: s["value"])
 
-    return agg.select(
+    return records.select(
         *page_columns, "published",
         F.when(F.col("_rejected"), F.lit("")).otherwise(F.array_join(vals("_symbol"), "|")).alias("symbol"),
         F.when(~bad, vals("_shares")).alias("shares"),

@@ -1,13 +1,13 @@
 """Extract jobs over fetched filing pages: grid rows, field specs, records and typed transactions.
 
 The end-to-end job (``filings_to_transactions``) parses each candidate page
-once, picks one attempt per wanted URL, and resolves the grid with windows
-keyed by URL -- the same key the attempt choice is partitioned on, so the
-grid rows are not shuffled again.
+once, makes its record in the same step, and picks one attempt per wanted URL.
+Only records are shuffled, never grids.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import Accumulator
@@ -120,14 +120,16 @@ def _manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "manifest_lines")
 
 
-def wanted_scans(pages: DataFrame, wanted: DataFrame, extracts, parsed: Accumulator | None = None) -> DataFrame:
+def wanted_scans(pages: DataFrame, wanted: DataFrame, extracts, parsed: Accumulator | None = None,
+                 reduce: Callable[[DataFrame], DataFrame] = lambda scanned: scanned) -> DataFrame:
     """Parsed pages of the wanted URLs.
 
     A filter of fixed size drops nearly all other pages where they are read, so they are never parsed, and no HTML is
-    shuffled. The exact join comes after the parse, when rows are small. ``parsed`` counts the pages that were parsed.
+    shuffled. The exact join comes after the parse and after ``reduce``, a step on single pages that makes their rows small.
+    ``parsed`` counts the pages that were parsed.
     """
-    scanned = P.scan_pages(probable_matches(pages, wanted, "url"), extracts, parsed=parsed)
-    return keyed_join(scanned, wanted.select("url").distinct(), on=["url"], how="left_semi")
+    scanned = reduce(P.scan_pages(probable_matches(pages, wanted, "url"), extracts, parsed=parsed))
+    return keyed_join(scanned, wanted.select("url").distinct(), on=["url"], how="left_semi", large=True)
 
 
 def _ready_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,18 +173,19 @@ def extract_wanted(wanted: DataFrame, pages: DataFrame, materialize_records: boo
     ``(url, txn_pos)``. When several outputs are consumed (rows, rejections, refetch list), set
     ``materialize_records`` so the parse is not repeated for each.
     """
-    chosen = M.choose_attempt(wanted_scans(pages, wanted, RECORD_EXTRACTS, parsed))
-    records = R.filing_records(chosen, key="url", page_columns=("url", "page_id", "ready", "attempts"))
+    attempts = wanted_scans(pages, wanted, RECORD_EXTRACTS, parsed,
+                            lambda scanned: R.filing_records(scanned, key="url", page_columns=("ready", *P.PAGE_KEEP)))
+    records = M.choose_attempt(attempts).drop("attempt", "fetched_at")
     if materialize_records:
         records = materialize(records)
     rows = R.project_transactions(R.explode_aligned(records, keys=("url", "page_id")), keys=("page_id",))
     refetch = M.refetch_list(
-        wanted.select("url").join(records.select("url", "page_id", "ready", "attempts"), "url", "left")
+        keyed_join(wanted.select("url"), records.select("url", "page_id", "ready", "attempts"), ["url"], "left", large=True)
         .select("url", "page_id", F.coalesce("ready", F.lit(False)).alias("ready"),
                 F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
     return Extraction(
         wanted=wanted,
-        transactions=rows.join(wanted, "url").select(*EXTRACTED_COLUMNS, "page_id", "seq"),
+        transactions=keyed_join(rows, wanted, ["url"], large=True).select(*EXTRACTED_COLUMNS, "page_id", "seq"),
         refetch=refetch,
         rejected_records=records.where(F.col("fault").isNotNull()).select("url", "page_id", F.col("fault").alias("reason")),
         records=records,
@@ -211,7 +214,7 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.greatest(F.lit(1), F.size("shares")).alias("rows"))
     stored = read_table(spark, data_dir, "insider_txns", ["url"]).distinct().withColumn("stored", F.lit(True))
     state = F.coalesce("state", F.lit("absent"))
-    return (entries.join(states, "url", "left").join(stored, "url", "left").groupBy("date")
+    return (entries.join(states.hint("merge"), "url", "left").join(stored.hint("merge"), "url", "left").groupBy("date")
             .agg(F.count("*").alias("listed"),
                  *[F.count_if(state == s).alias(s) for s in ("absent", "unready", "rejected", "extracted")],
                  F.coalesce(F.sum(F.when(state == "extracted", F.col("rows"))), F.lit(0)).alias("transactions"),

@@ -36,3 +36,12 @@ def test_extraction_reads_only_needed_page_columns(spark, sf001):
     text = plan_text(df)
     assert "ReadSchema: struct<page_id:bigint,html:string>" in text
     assert os.path.exists(os.path.join(sf001, "filing_pages.parquet"))
+
+
+def test_records_are_made_without_moving_grid_rows(spark, sf001):
+    text = plan_text(X.filing_records(spark, sf001))
+    assert not any(step in text for step in ("Exchange", "Sort", "Window"))
+
+
+def test_only_the_filter_of_wanted_urls_is_sent_to_all_tasks(spark, sf001):
+    assert plan_text(X.filings_to_transactions(spark, sf001)).count("BroadcastExchange") == 1
