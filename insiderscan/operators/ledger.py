@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insiderscan.operators.joins import materialize, keyed_join
+from insiderscan.operators.joins import keyed_join, materialize, probable_matches
 from insiderscan.schemas import TXN_COLUMNS
 from insiderscan.sources import versions
 
@@ -56,12 +56,13 @@ def conflicting_batches(new: DataFrame, existing_keys: DataFrame, key: Sequence[
                         batch_key: Sequence[str] = ("url",)) -> DataFrame:
     """Batches of ``new`` with a key already present in ``existing_keys`` or repeated within the batch.
 
-    The new keys are the small side: they are measured and broadcast so the
-    existing table is scanned, never shuffled.
+    A filter of fixed size drops nearly all other existing keys where they are
+    read, so that only those near the new ones are shuffled.
     """
     key, batch_key = list(key), list(batch_key)
     new_keys = new.select(*key).dropDuplicates()
-    clash = keyed_join(existing_keys.select(*key), new_keys, on=key, how="left_semi")
+    near = probable_matches(existing_keys.select(*key), new_keys, key[0])
+    clash = keyed_join(near, new_keys, on=key, how="left_semi", large=True)
     repeated = new.groupBy(*key).count().where(F.col("count") > 1)
     return (clash.select(*batch_key).withColumn("reason", F.lit("existing_key"))
             .unionByName(repeated.select(*batch_key).withColumn("reason", F.lit("repeated_key")))
@@ -76,7 +77,7 @@ def reject_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str
     or repeats inside it; accepted and rejected rows add up to ``new``.
     """
     bad = materialize(conflicting_batches(new, existing_keys, key, batch_key), small=True)
-    accepted = keyed_join(new, bad.select(*batch_key), on=list(batch_key), how="left_anti")
+    accepted = keyed_join(new, bad.select(*batch_key), on=list(batch_key), how="left_anti", large=True)
     return accepted, bad
 
 
@@ -110,7 +111,7 @@ def mark_conflicts(new: DataFrame, existing_keys: DataFrame, key: Sequence[str]
     """``new`` with ``accepted``: false for every row of a rejected batch."""
     bad = materialize(conflicting_batches(new, existing_keys, key, batch_key), small=True).select(
         *batch_key, F.lit(True).alias("_bad"))
-    marked = keyed_join(new, bad, on=list(batch_key), how="left")
+    marked = keyed_join(new, bad, on=list(batch_key), how="left", large=True)
     return marked.withColumn("accepted", F.col("_bad").isNull()).drop("_bad")
 
 

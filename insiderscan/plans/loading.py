@@ -49,7 +49,8 @@ def filing_outcomes(found: Extraction, conflicts: DataFrame) -> DataFrame:
                                    F.greatest(F.lit(1), F.size("shares")).cast("bigint").alias("rows"))
     outcome = (F.when(F.col("page_id").isNull(), "absent").when(F.col("unread"), "rejected")
                .when(F.col("reason").isNotNull(), "conflict").otherwise("loaded"))
-    return (found.wanted.select("url").join(records, "url", "left").join(conflicts.select("url", "reason"), "url", "left")
+    return (found.wanted.select("url").join(records.hint("merge"), "url", "left")
+            .join(conflicts.select("url", "reason").hint("merge"), "url", "left")
             .select("url", "page_id", outcome.alias("outcome"),
                     F.when(F.col("unread"), F.col("fault")).otherwise(F.coalesce("reason", F.when(~F.col("ready"), "unready"))).alias("reason"),
                     F.when(outcome == "loaded", F.col("rows")).otherwise(0).alias("transactions")))
@@ -64,7 +65,7 @@ def load_filings(manifest_lines: DataFrame, pages: DataFrame, stored: DataFrame,
     dates too: they are archived under ``run_date``, and later loads skip them. Only pages of the asked filings are parsed.
     """
     used = store.read("archive", ARCHIVE_SCHEMA).select("file_name", "line_no")
-    lines = manifest_lines.join(used, ["file_name", "line_no"], "left_anti")
+    lines = manifest_lines.join(used.hint("merge"), ["file_name", "line_no"], "left_anti")
     parsed = manifest_lines.sparkSession.sparkContext.accumulator(0)
     found = extract_filings(lines, pages, proc_date, materialize_records=True, parsed=parsed)
     earlier = store.read("transactions", TXN_SCHEMA)

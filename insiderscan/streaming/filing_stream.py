@@ -74,7 +74,7 @@ def extracted_table(spark: SparkSession, base: str) -> DataFrame:
     w = Window.partitionBy("url").orderBy("attempt", "fetched_at", "page_id")
     best = choices.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").select("url", "page_id")
     rows = read_log(spark, f"{base}/rows", ROW_SCHEMA).drop("batch_id")
-    return rows.join(best, ["url", "page_id"], "left_semi")
+    return rows.join(best.hint("merge"), ["url", "page_id"], "left_semi")
 
 
 def stream_filing_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def start_ingest(lines: DataFrame, pages: DataFrame, stored: DataFrame, base: st
         write_batch(bad.select(*REJECTED_COLUMNS), f"{base}/rejected", batch_id)
         write_batch(found.refetch, f"{base}/refetch", batch_id)
         write_batch(found.rejected_records, f"{base}/unreadable", batch_id)
-        versions.add_version(found.wanted.join(found.records, "url", "left_anti"), f"{base}/waiting/{batch_id}")
+        versions.add_version(found.wanted.join(found.records.hint("merge"), "url", "left_anti"), f"{base}/waiting/{batch_id}")
 
     parsed = M.parse_manifest(lines)
     archive = triggered(parsed.select(F.lit(run_date).alias("run_date"), "line_id", "file_name", "line_no", "line", "error"), "-archive")
