@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from insiderscan.operators import ledger as L
 from insiderscan.operators import manifest as M
+from insiderscan.operators.joins import materialize
 from insiderscan.plans.extraction import extract_wanted
 from insiderscan.schemas import EXTRACTED_COLUMNS, TXN_SCHEMA
 from insiderscan.sources import versions
@@ -45,7 +46,9 @@ def start_ingest(lines: DataFrame, pages: DataFrame, stored: DataFrame, base: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         waiting = _waiting(spark, base, batch_id - 1)
-        found = extract_wanted(batch.select("url", F.col("line_id").alias("seq")).unionByName(waiting), pages, materialize_records=True)
+        # Many steps use these filings, and each would go through the stream's state again.
+        wanted = materialize(batch.select("url", F.col("line_id").alias("seq")).unionByName(waiting), "wanted")
+        found = extract_wanted(wanted, pages, materialize_records=True)
         accepted, bad = L.reject_conflicts(found.transactions, L.stored_keys_near(found.transactions, stored, f"{base}/stored-keys"))
         rows = L.as_stored(L.assign_ids(accepted, stored_max + batch_id * IDS_PER_BATCH, ["seq", "txn_pos"]))
         write_batch(rows, f"{base}/appended", batch_id)

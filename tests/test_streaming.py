@@ -6,8 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from insiderscan.operators import enrich as E
+from insiderscan.plans.extraction import extract_wanted
 from insiderscan.plans.loading import load_filings
-from insiderscan.schemas import LINE_SCHEMA, PAGE_SCHEMA, QUOTE_FEED_SCHEMA
+from insiderscan.schemas import LINE_SCHEMA, PAGE_SCHEMA, QUOTE_FEED_SCHEMA, TXN_SCHEMA
 from insiderscan.session import new_output_path
 from insiderscan.sources.loads import LoadStore
 from insiderscan.streaming import filing_stream as FSM
@@ -115,3 +116,17 @@ def test_ingest_restart_appends_nothing_twice(spark, sf0001):
     assert streamed.select("url", "txn_pos").distinct().count() == streamed.count()
     ids = [r.id for r in streamed.collect()]
     assert len(set(ids)) == len(ids) and min(ids) > stored.agg(F.max("id")).first()[0]
+
+
+def test_ingest_stores_the_filings_of_a_micro_batch_before_it_works_on_them(spark, monkeypatch):
+    base = new_output_path(spark, "ingest-reads")
+    lines = [(i, "run-1", i, f"2023-12-15|https://filings.example/f/{i}") for i in range(1, 6)]
+    drop_in(spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string").select(
+        *[F.col(f.name).cast(f.dataType) for f in LINE_SCHEMA]), f"{base}/src")
+    pages = page_table(spark, [(i, f"https://filings.example/f/{i}", grid_page(GOLDEN_GRID)) for i in range(1, 4)])
+    files = []
+    monkeypatch.setattr(ingest, "extract_wanted", lambda wanted, *args, **more: files.append(wanted.inputFiles()) or extract_wanted(wanted, *args, **more))
+    run(ingest.start_ingest(folder_stream(spark, f"{base}/src", LINE_SCHEMA), pages, spark.createDataFrame([], TXN_SCHEMA), base,
+                            f"{base}/ck", "2023-12-29"))
+    assert ingest.appended_rows(spark, base).count() == 6
+    assert files and all(files)
