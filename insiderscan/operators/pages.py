@@ -189,9 +189,17 @@ def scan_pages(pages: DataFrame, extracts: Sequence, keep: Sequence[str] = PAGE_
     return src.mapInArrow(read, fields).select(*keep, *[e.column(page).alias(e.name) for e in extracts])
 
 
+def explode_items(df: DataFrame, keep: Sequence[str], items: Column | str, pos: str, item: str) -> DataFrame:
+    """One row per item of an array, with its position; none where the array is empty or null.
+
+    For arrays that are costly to make. A plain ``posexplode`` or a filter before it makes Spark work each array out twice,
+    once to test it and once for its rows.
+    """
+    return df.select(*keep, F.posexplode_outer(items).alias(pos, item)).where(F.col(pos).isNotNull())
+
+
 def _explode_texts(scanned: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    return (scanned.select(*keys, F.posexplode(column).alias("pos", "text"))
-            .withColumn("pos", F.col("pos").cast("int")))
+    return explode_items(scanned, keys, column, "pos", "text").withColumn("pos", F.col("pos").cast("int"))
 
 
 def select_by_attr(pages: DataFrame, tag: str, key: str, value: str,
@@ -227,7 +235,7 @@ def label_value_rows(pages: DataFrame, row_class: str = "divTr", cell_class: str
 
 def grid_to_rows(scanned: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """Explode a scanned grid column into (keys..., pos, label, value) rows."""
-    return (scanned.select(*keys, F.posexplode(column).alias("pos", "cell"))
+    return (explode_items(scanned, keys, column, "pos", "cell")
             .select(*keys, F.col("pos").cast("int").alias("pos"),
                     strip_text("cell.label").alias("label"),
                     strip_text("cell.value").alias("value")))
@@ -252,9 +260,7 @@ def table_rows(scanned: DataFrame, column: str, keys: Sequence[str]) -> DataFram
     A row with fewer cells than headers lacks the missing keys; extra cells are ignored.
     """
     headers = unique_headers(F.col(f"{column}.headers"))
-    return (scanned.where(F.col(column).isNotNull())
-            .select(*keys, headers.alias("_headers"),
-                    F.posexplode(f"{column}.rows").alias("row_pos", "_cells"))
+    return (explode_items(scanned, [*keys, headers.alias("_headers")], f"{column}.rows", "row_pos", "_cells")
             .select(*keys, F.col("row_pos").cast("int").alias("row_pos"),
                     F.map_from_arrays(
                         F.slice("_headers", 1, F.least(F.size("_headers"), F.size("_cells"))),
@@ -272,8 +278,7 @@ def html_table(pages: DataFrame, tag: str = "table", key: str = "class", value:
 
 def table_link_rows(scanned: DataFrame, column: str, keys: Sequence[str], base_url: str) -> DataFrame:
     """Explode a scanned table's first-per-cell links, prefixed with ``base_url`` verbatim."""
-    return (scanned.where(F.col(column).isNotNull())
-            .select(*keys, F.posexplode(f"{column}.links").alias("link_pos", "_href"))
+    return (explode_items(scanned, keys, f"{column}.links", "link_pos", "_href")
             .select(*keys, F.col("link_pos").cast("int").alias("link_pos"),
                     F.concat(F.lit(base_url), F.col("_href")).alias("link")))
 
@@ -304,10 +309,8 @@ def attach_links(scanned: DataFrame, column: str, keys: Sequence[str],
                                         F.size("_links").alias("links"),
                                         F.lit("unequal_links").alias("reason"))
     width = F.least(F.size("_headers"), F.size("pair.cells"))
-    paired = (tbl.where(equal)
-              .select(*keys, "_headers",
-                      F.posexplode(F.arrays_zip(F.col("_rows").alias("cells"),
-                                                F.col("_links").alias("href"))).alias("row_pos", "pair"))
+    pairs = F.when(equal, F.arrays_zip(F.col("_rows").alias("cells"), F.col("_links").alias("href")))
+    paired = (explode_items(tbl, [*keys, "_headers"], pairs, "row_pos", "pair")
               .select(*keys, F.col("row_pos").cast("int").alias("row_pos"),
                       F.map_from_arrays(F.slice("_headers", 1, width),
                                         F.slice(F.transform("pair.cells", lambda c: strip_text(c)), 1, width)

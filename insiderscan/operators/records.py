@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insiderscan.functions.text import ascii_only, join_texts, plain_decimal, regex_escape, strip_text
+from insiderscan.operators.pages import explode_items
 
 # Section headings of a filing grid, as written on the page.
 SECTION_HEADINGS = ["Non Derivative Transaction", "Derivative Transaction",
@@ -178,14 +179,14 @@ def explode_aligned(records: DataFrame, keys: Sequence[str] = ("page_id",),
     ``short_records``); elements past ``n`` are ignored, so positions align.
     """
     n = F.size("shares")
-    ok = records.where(F.col("error").isNull() & ~short_condition())
+    ok = F.col("error").isNull() & ~short_condition()
     blank = F.array(F.struct(*[F.lit(fill).alias(c) for c in ("section", "shares", "price", "code", "owned")]))
     zipped = F.arrays_zip(
         F.slice("sections", 1, n).alias("section"), F.slice("shares", 1, n).alias("shares"),
         F.slice("prices", 1, n).alias("price"), F.slice("codes", 1, n).alias("code"),
         F.slice("owned", 1, n).alias("owned"))
     carry = [c for c in carry if c not in keys]
-    return (ok.select(*keys, *carry, F.posexplode(F.when(n == 0, blank).otherwise(zipped)).alias("txn_pos", "t"))
+    return (explode_items(records, [*keys, *carry], F.when(ok, F.when(n == 0, blank).otherwise(zipped)), "txn_pos", "t")
             .select(*keys, F.col("txn_pos").cast("int").alias("txn_pos"), *carry,
                     "t.section", "t.shares", "t.price", "t.code", "t.owned"))
 
@@ -217,12 +218,9 @@ def split_tagged(records: DataFrame, keys: Sequence[str] = ("page_id",), sep: st
     blank = F.array(F.struct(F.lit("").alias("type"), F.lit("").alias("shares")))
     pairs = F.transform("_parts", lambda p: F.struct(F.get(p, 0).alias("type"), F.get(p, 1).alias("shares")))
     blanks = F.transform("_parts", lambda p: F.struct(F.lit("").alias("type"), F.lit("").alias("shares")))
-    return (records.where(F.col("error").isNull())
-            .select(*keys, tagged.alias("_tagged"))
-            .withColumn("_parts", parts)
-            .select(*keys, F.posexplode(
-                F.when(F.size("_parts") == 0, blank).when(all_two, pairs).otherwise(blanks)
-            ).alias("txn_pos", "t"))
+    tagged_records = records.select(*keys, F.when(F.col("error").isNull(), tagged).alias("_tagged")).withColumn("_parts", parts)
+    rows = F.when(F.size("_parts") == 0, blank).when(all_two, pairs).when(F.col("_parts").isNotNull(), blanks)
+    return (explode_items(tagged_records, keys, rows, "txn_pos", "t")
             .select(*keys, F.col("txn_pos").cast("int").alias("txn_pos"), "t.type", "t.shares"))
 
 

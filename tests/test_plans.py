@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+
+from insiderscan.plans import discovery as D
 from insiderscan.plans import enrichment as EN
 from insiderscan.plans import extraction as X
 from insiderscan.plans import screening as SC
@@ -45,3 +48,12 @@ def test_records_are_made_without_moving_grid_rows(spark, sf001):
 
 def test_only_the_filter_of_wanted_urls_is_sent_to_all_tasks(spark, sf001):
     assert plan_text(X.filings_to_transactions(spark, sf001)).count("BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize("job", [X.select_by_text, X.ascii_only_names, X.carry_section, X.explode_aligned, X.split_tagged, X.project_transactions,
+                                 D.listing_to_manifest])
+def test_page_arrays_are_worked_out_once(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # A filter between the pages and the rows made of them would work the arrays out a second time.
+    before_rows = plan[plan.index("Generate"):plan.index("MapInArrow")]
+    assert not [line for line in before_rows.splitlines() if "Filter" in line and "_elements" in line]
