@@ -84,7 +84,7 @@ def choose_attempt(pages: DataFrame, ready: str = "ready", url: str = "url") ->
 def ready_pages(wanted: DataFrame, marked: DataFrame, ready: str = "ready") -> DataFrame:
     """For each wanted URL: the chosen page id (first ready attempt, else last, else NULL),
     whether it is ready, and how many attempts were fetched."""
-    chosen = choose_attempt(marked.join(wanted.select("url").hint("merge"), "url", "left_semi"), ready)
+    chosen = choose_attempt(marked, ready)
     return (wanted.select("url").join(chosen.select("url", "page_id", ready, "attempts").hint("merge"), "url", "left")
             .select("url", "page_id", F.coalesce(F.col(ready), F.lit(False)).alias("ready"),
                     F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts")))

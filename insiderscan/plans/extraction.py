@@ -125,8 +125,8 @@ def wanted_scans(pages: DataFrame, wanted: DataFrame, extracts, parsed: Accumula
     """Parsed pages of the wanted URLs.
 
     A filter of fixed size drops nearly all other pages where they are read, so they are never parsed, and no HTML is
-    shuffled. The exact join comes after the parse and after ``reduce``, a step on single pages that makes their rows small.
-    ``parsed`` counts the pages that were parsed.
+    shuffled. The exact join comes after the parse and after ``reduce``, a step on the pages of single URLs that makes their
+    rows few and small. ``parsed`` counts the pages that were parsed.
     """
     scanned = reduce(P.scan_pages(probable_matches(pages, wanted, "url"), extracts, parsed=parsed))
     return keyed_join(scanned, wanted.select("url").distinct(), on=["url"], how="left_semi", large=True)
@@ -134,7 +134,7 @@ def wanted_scans(pages: DataFrame, wanted: DataFrame, extracts, parsed: Accumula
 
 def _ready_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = M.wanted_urls(_manifest_lines(spark, data_dir))
-    return M.ready_pages(wanted, wanted_scans(_filing_pages(spark, data_dir), wanted, [P.FILING_MARKER]))
+    return M.ready_pages(wanted, P.scan_pages(probable_matches(_filing_pages(spark, data_dir), wanted, "url"), [P.FILING_MARKER]))
 
 
 def ready_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +173,11 @@ def extract_wanted(wanted: DataFrame, pages: DataFrame, materialize_records: boo
     ``(url, txn_pos)``. When several outputs are consumed (rows, rejections, refetch list), set
     ``materialize_records`` so the parse is not repeated for each.
     """
-    attempts = wanted_scans(pages, wanted, RECORD_EXTRACTS, parsed,
-                            lambda scanned: R.filing_records(scanned, key="url", page_columns=("ready", *P.PAGE_KEEP)))
-    records = M.choose_attempt(attempts).drop("attempt", "fetched_at")
+    def choose(scanned: DataFrame) -> DataFrame:
+        # This leaves the records sorted by URL, so the join that follows needn't hold them in memory to sort them again.
+        return M.choose_attempt(R.filing_records(scanned, key="url", page_columns=("ready", *P.PAGE_KEEP)))
+
+    records = wanted_scans(pages, wanted, RECORD_EXTRACTS, parsed, choose).drop("attempt", "fetched_at")
     if materialize_records:
         records = materialize(records)
     rows = R.project_transactions(R.explode_aligned(records, keys=("url", "page_id")), keys=("page_id",))

@@ -1,6 +1,7 @@
 """Physical plans: pushdown, pruning, no Python in the screen, one parse per page."""
 
 import os
+import re
 
 import pytest
 
@@ -57,3 +58,9 @@ def test_page_arrays_are_worked_out_once(spark, sf001, job):
     # A filter between the pages and the rows made of them would work the arrays out a second time.
     before_rows = plan[plan.index("Generate"):plan.index("MapInArrow")]
     assert not [line for line in before_rows.splitlines() if "Filter" in line and "_elements" in line]
+
+
+@pytest.mark.parametrize("job", [X.filing_rejections, X.refetch_list])
+def test_page_rows_are_not_sorted_again_for_joins(spark, sf001, job):
+    # The attempts of a URL are chosen in its order, so only the other side of the join is sorted by URL alone.
+    assert len(re.findall(r"Sort \[url#\d+ ASC NULLS FIRST\],", plan_text(job(spark, sf001)))) == 1
