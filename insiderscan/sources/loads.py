@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from insiderscan.sources import versions
+from insiderscan.sources.tables import empty_table
 
 
 class LoadStore:
@@ -28,7 +29,7 @@ class LoadStore:
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """``table`` of all finished loads."""
         if not self.loads:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{load}/{table}" for load in self.loads])
 
     def add(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

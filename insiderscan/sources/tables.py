@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table without rows. Unlike one made of an empty Python list, it starts no Python on executors."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str,
               columns: Sequence[str] | None = None, where: Column | str | None = None,
               partition_column: str | None = "id", lower_bound: int | None = None,

@@ -22,6 +22,7 @@ from insiderscan.operators.joins import materialize
 from insiderscan.plans.extraction import extract_wanted
 from insiderscan.schemas import EXTRACTED_COLUMNS, TXN_SCHEMA
 from insiderscan.sources import versions
+from insiderscan.sources.tables import empty_table
 from insiderscan.streaming.logs import read_log, write_batch
 
 REJECTED_COLUMNS = ["url", "reason"]
@@ -69,11 +70,11 @@ def start_ingest(lines: DataFrame, pages: DataFrame, stored: DataFrame, base: st
 
 def _waiting(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
     """Filings whose page was not there in the micro-batch ``batch_id``."""
-    path = f"{base}/waiting/{batch_id}"
+    path, schema = f"{base}/waiting/{batch_id}", T.StructType.fromDDL("url string, seq long")
     newest = versions.newest_version(spark, path)
     if newest is None:
-        return spark.createDataFrame([], "url string, seq long")
-    return spark.read.schema("url string, seq long").parquet(versions.version_folder(path, newest))
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(versions.version_folder(path, newest))
 
 
 def appended_rows(spark: SparkSession, base: str) -> DataFrame:

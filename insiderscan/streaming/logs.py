@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from insiderscan.sources.tables import empty_table
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int |
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full).drop("write_id")
+        return empty_table(spark, full).drop("write_id")
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     latest = df.groupBy("batch_id").agg(F.max("write_id").alias("write_id"))

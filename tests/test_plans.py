@@ -9,6 +9,9 @@ from insiderscan.plans import discovery as D
 from insiderscan.plans import enrichment as EN
 from insiderscan.plans import extraction as X
 from insiderscan.plans import screening as SC
+from insiderscan.schemas import TXN_SCHEMA
+from insiderscan.sources.loads import LoadStore
+from insiderscan.streaming.logs import read_log
 
 
 def plan_text(df) -> str:
@@ -64,3 +67,10 @@ def test_page_arrays_are_worked_out_once(spark, sf001, job):
 def test_page_rows_are_not_sorted_again_for_joins(spark, sf001, job):
     # The attempts of a URL are chosen in its order, so only the other side of the join is sorted by URL alone.
     assert len(re.findall(r"Sort \[url#\d+ ASC NULLS FIRST\],", plan_text(job(spark, sf001)))) == 1
+
+
+def test_tables_without_rows_start_no_python(spark, tmp_path):
+    store = LoadStore(spark, str(tmp_path))
+    for empty in (store.read("transactions", TXN_SCHEMA), read_log(spark, str(tmp_path / "log"), TXN_SCHEMA)):
+        assert empty.schema.names[:len(TXN_SCHEMA)] == TXN_SCHEMA.names and empty.count() == 0
+        assert "ExistingRDD" not in plan_text(empty)
