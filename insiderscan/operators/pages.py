@@ -25,10 +25,6 @@ from insiderscan.functions.text import strip_text
 # The helper travels to Python workers by value, so executors need no install.
 cloudpickle.register_pickle_by_value(markup)
 
-ELEMENTS = pa.list_(pa.struct([
-    ("tag", pa.string()), ("attributes", pa.list_(pa.string())), ("start", pa.int32()), ("end", pa.int32()),
-    ("place", pa.int32()), ("last", pa.int32()), ("only_text", pa.bool_())]))
-
 
 class Page:
     """The columns of a read page as expressions: its text, its elements, and which attributes these carry."""
@@ -181,9 +177,8 @@ def scan_pages(pages: DataFrame, extracts: Sequence, keep: Sequence[str] = PAGE_
             if parsed is not None:
                 parsed.add(batch.num_rows)
             for part in markup.parts(batch, len(keep)):
-                texts, elements = zip(*(reader.read(html.as_py()) for html in part.column(len(keep))))
-                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], pa.array(texts, pa.string()), pa.array(elements, ELEMENTS)],
-                                                 [*keep, "_text", "_elements"])
+                read_pages = reader.read_all(html.as_py() for html in part.column(len(keep)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *read_pages], [*keep, "_text", "_elements"])
 
     page = Page(attributes)
     return src.mapInArrow(read, fields).select(*keep, *[e.column(page).alias(e.name) for e in extracts])

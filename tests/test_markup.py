@@ -2,6 +2,7 @@
 
 import random
 import time
+import tracemalloc
 
 import pyarrow as pa
 
@@ -59,3 +60,17 @@ def test_batches_are_cut_by_the_length_of_their_texts():
     batch = pa.RecordBatch.from_pydict({"id": range(7), "html": ["aaaa", None, "aa", "a" * 50, "", "a", None]})
     assert [part.column(0).to_pylist() for part in markup.parts(batch, 1, size=6)] == [[0, 1, 2], [3], [4, 5, 6]]
     assert not list(markup.parts(batch.slice(0, 0), 1))
+
+
+def test_elements_are_held_in_few_bytes():
+    page = '<div class="row"><div class="cell">one</div><a href="/1">two &amp; three</a></div>' * 5_000
+    reader = PageReader(["div", "a"], ["class", "href"])
+    tracemalloc.start()
+    try:
+        texts, elements = reader.read_all([page, None, page])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(page) for page in elements] == [15_000, 0, 15_000] and texts[1].as_py() == ""
+    assert elements[2].as_py() == elements[0].as_py() == reader.read(page)[1]
+    assert peak < 150 * 30_000
